@@ -131,25 +131,14 @@ def assert_purchase_times_parse(orders: DataFrame) -> None:
 # --------------------------------------------------------------------------- lake jobs
 
 
-def _counts(spark: SparkSession, root: str, dataset: str, schema: T.StructType) -> DataFrame:
-    df = lake.read_daily_dataset(spark, root, dataset, schema)
-    return df.groupBy(DAY).count().select(F.lit(dataset).alias("dataset"), F.col(DAY), F.col("count").alias("row_count"))
+def manifest_from_counts(counts: DataFrame, since: _dt.date | None = None) -> DataFrame:
+    """Expand per-day counts to every dataset on every order day, zeros included.
 
-
-def manifest(spark: SparkSession, root: str, schemas: Mapping[str, T.StructType], since: _dt.date | None = None) -> DataFrame:
-    """``(dataset, purchase_date, row_count)`` for every dataset on every order day, zeros included.
-
-    Order days are read back from the written ``orders`` dataset; counts come from
-    the committed files themselves, so the manifest describes what readers see.
+    Order days are the days the ``orders`` dataset holds rows for.
     """
-    counts = None
-    for name in DAILY_DATASETS:
-        c = _counts(spark, root, name, schemas[name])
-        counts = c if counts is None else counts.unionByName(c)
-    days = lake.read_daily_dataset(spark, root, "orders", schemas["orders"]).select(DAY).distinct()
     if since is not None:
-        days = days.where(F.col(DAY) >= F.lit(since))
         counts = counts.where(F.col(DAY) >= F.lit(since))
+    days = counts.where(F.col("dataset") == "orders").select(DAY)
     grid = days.select(F.explode(F.array(*[F.lit(n) for n in DAILY_DATASETS])).alias("dataset"), DAY)
     return (
         grid.join(counts, ["dataset", DAY], "left")
@@ -157,6 +146,15 @@ def manifest(spark: SparkSession, root: str, schemas: Mapping[str, T.StructType]
     )
 
 
+def manifest(spark: SparkSession, root: str, since: _dt.date | None = None) -> DataFrame:
+    """``(dataset, purchase_date, row_count)`` for every dataset on every order day, zeros included.
+
+    Counts come from the committed files themselves, read in one scan of the
+    ``purchase_date`` column, so the manifest describes what readers see.
+    """
+    return manifest_from_counts(lake.day_counts(spark, root, DAILY_DATASETS), since)
+
+
 @dataclass
 class RunLedger:
     """Commit markers of one backfill run, keyed by a fingerprint of its inputs.
@@ -238,7 +236,7 @@ def backfill_all_days(
             continue
         lake.write_daily_dataset(plans[name](), root, name)
         ledger.mark(name)
-    return manifest(spark, root, schemas)
+    return manifest(spark, root)
 
 
 def extract_day(
@@ -298,11 +296,10 @@ def incremental_extract(
     cutoff = as_date(cutoff)
     orders = sources["shop_orders"]
     assert_purchase_times_parse(orders)
-    schemas = _dataset_schemas(sources)
     full = build_daily_datasets(sources)
     for name in DAILY_DATASETS:
         lake.overwrite_days(full[name].where(F.col(DAY) >= F.lit(cutoff)), root, name)
-    return manifest(spark, root, schemas, since=cutoff)
+    return manifest(spark, root, since=cutoff)
 
 
 def quarantine_bad_purchase_timestamps(
@@ -342,16 +339,4 @@ def date_first_layout(
     full = build_daily_datasets(sources)
     for name in DAILY_DATASETS:
         lake.write_day_first(full[name], root, name)
-    counts = None
-    for name in DAILY_DATASETS:
-        c = (
-            lake.read_day_first(spark, root, name, full[name].schema)
-            .groupBy(DAY).count()
-            .select(F.lit(name).alias("dataset"), F.col(DAY), F.col("count").alias("row_count"))
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    days = lake.read_day_first(spark, root, "orders", full["orders"].schema).select(DAY).distinct()
-    grid = days.select(F.explode(F.array(*[F.lit(n) for n in DAILY_DATASETS])).alias("dataset"), DAY)
-    return grid.join(counts, ["dataset", DAY], "left").select(
-        "dataset", DAY, F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
-    )
+    return manifest_from_counts(lake.day_first_counts(spark, root))

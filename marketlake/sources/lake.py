@@ -18,6 +18,7 @@ partial files (uncommitted output stays in hidden ``_temporary`` folders).
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 import hashlib
 import os
@@ -73,31 +74,51 @@ def _rebalanced(df: DataFrame, day_col: str = "purchase_date") -> DataFrame:
     return df.hint("rebalance", day_col)
 
 
+@contextlib.contextmanager
+def partitioned_write_settings(spark: SparkSession):
+    """Session settings for the duration of a day-partitioned write.
+
+    Coalescing the rebalanced shuffle would put many small days into one task that
+    then writes their files one after another; without it each day is written by
+    its own task, while oversized days are still split by the rebalance.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
+def _write_partitioned(df: DataFrame, path: str, overwrite: str, columns, compression: str, extra=None) -> None:
+    out = with_partition_columns(_rebalanced(df))
+    for name, value in (extra or {}).items():
+        out = out.withColumn(name, F.lit(value))
+    with partitioned_write_settings(df.sparkSession):
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", overwrite)
+            .option("compression", compression)
+            .partitionBy(*columns)
+            .parquet(path)
+        )
+
+
 def write_daily_dataset(df: DataFrame, root: str, dataset: str, compression: str = "zstd") -> str:
     """Replace a whole dataset: every day is rewritten and days that vanished are removed."""
     path = dataset_path(root, dataset)
-    (
-        with_partition_columns(_rebalanced(df))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("compression", compression)
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    _write_partitioned(df, path, "static", PARTITION_COLUMNS, compression)
     return path
 
 
 def overwrite_days(df: DataFrame, root: str, dataset: str, compression: str = "zstd") -> str:
     """Rewrite only the day folders that ``df`` has rows for; other days stay untouched."""
     path = dataset_path(root, dataset)
-    (
-        with_partition_columns(_rebalanced(df))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", compression)
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    _write_partitioned(df, path, "dynamic", PARTITION_COLUMNS, compression)
     return path
 
 
@@ -134,15 +155,7 @@ def write_snapshot(df: DataFrame, path: str, compression: str = "zstd") -> str:
 
 def write_day_first(df: DataFrame, root: str, dataset: str, compression: str = "zstd") -> str:
     """Write a dataset into the day-first layout, replacing only the (day, dataset) folders it has rows for."""
-    (
-        with_partition_columns(_rebalanced(df))
-        .withColumn("dataset", F.lit(dataset))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", compression)
-        .partitionBy(*DAY_FIRST_COLUMNS)
-        .parquet(root)
-    )
+    _write_partitioned(df, root, "dynamic", DAY_FIRST_COLUMNS, compression, extra={"dataset": dataset})
     return root
 
 
@@ -156,3 +169,34 @@ def read_day_first(spark: SparkSession, root: str, dataset: str, schema: T.Struc
         .option("basePath", root)
         .parquet(f"{root.rstrip('/')}/year=*/month=*/day=*/dataset={dataset}")
     )
+
+
+def day_counts(spark: SparkSession, root: str, datasets) -> DataFrame:
+    """``(dataset, purchase_date, row_count)`` of committed dataset-first files, in one scan.
+
+    Only the ``purchase_date`` column is read; the dataset is taken from each
+    file's path.  Datasets without committed files contribute no rows.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    paths = []
+    for name in datasets:
+        p = jvm.org.apache.hadoop.fs.Path(dataset_path(root, name))
+        if p.getFileSystem(conf).exists(p):
+            paths.append(dataset_path(root, name))
+    schema = T.StructType([T.StructField("purchase_date", T.DateType())])
+    if not paths:
+        return spark.createDataFrame([], "dataset string, purchase_date date, row_count bigint")
+    df = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/year=[^/]*/month=[^/]*/day=[^/]*/[^/]*$", 1)
+    return df.groupBy(name.alias("dataset"), "purchase_date").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def day_first_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``(dataset, purchase_date, row_count)`` of a day-first layout, in one scan."""
+    schema = T.StructType(
+        [T.StructField("purchase_date", T.DateType())]
+        + [T.StructField(c, T.StringType(), True) for c in DAY_FIRST_COLUMNS]
+    )
+    df = spark.read.schema(schema).parquet(root)
+    return df.groupBy("dataset", "purchase_date").agg(F.count(F.lit(1)).alias("row_count"))
