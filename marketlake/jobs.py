@@ -223,3 +223,179 @@ def date_first_layout(spark: SparkSession, source_root: str) -> DataFrame:
 
 def lake_root_for(spark: SparkSession, source_root: str) -> str:
     return lake.lake_root(spark, source_root)
+
+
+# --------------------------------------------------------------------------- relational model
+
+RELATIONAL_SOURCES = (
+    "shop_orders", "order_items", "order_payments", "order_reviews", "buyers", "merchants",
+    "catalog_products", "geo_points", "lead_contacts", "won_deals",
+)
+
+
+def _relational(spark: SparkSession, source_root: str):
+    from .plans import relational as REL
+
+    return REL, _read(spark, source_root, *RELATIONAL_SOURCES), lake_root_for(spark, source_root)
+
+
+def _contract_job(table: str):
+    def job(spark: SparkSession, source_root: str) -> DataFrame:
+        REL, sources, root = _relational(spark, source_root)
+        return REL.load_table(spark, sources, root, table)
+
+    job.__name__ = f"contract_{table}"
+    job.__doc__ = f"Validate and write the {table} table (after its parents); returns its valid rows."
+    return job
+
+
+contract_location = _contract_job("location")
+contract_order_status_type = _contract_job("order_status_type")
+contract_payment_type = _contract_job("payment_type")
+contract_product_category = _contract_job("product_category")
+contract_origin = _contract_job("origin")
+contract_lead_type = _contract_job("lead_type")
+contract_customer = _contract_job("customer")
+contract_seller = _contract_job("seller")
+contract_product = _contract_job("product")
+contract_marketing_qualified_lead = _contract_job("marketing_qualified_lead")
+contract_orders = _contract_job("orders")
+contract_closed_deal = _contract_job("closed_deal")
+contract_order_item = _contract_job("order_item")
+contract_order_payment = _contract_job("order_payment")
+contract_order_review = _contract_job("order_review")
+contract_order_step = _contract_job("order_step")
+contract_review_message = _contract_job("review_message")
+
+
+def validate_relational_model(spark: SparkSession, source_root: str) -> DataFrame:
+    """Load all 17 relational tables; returns input, valid and rejected counts per table."""
+    REL, sources, root = _relational(spark, source_root)
+    return REL.validate_relational_model(spark, sources, root)
+
+
+def rejected_rows_by_rule(spark: SparkSession, source_root: str) -> DataFrame:
+    """Candidates breaking each rule, per relational table."""
+    REL, sources, root = _relational(spark, source_root)
+    return REL.rejected_rows_by_rule(spark, sources, root)
+
+
+def cascade_rejections(spark: SparkSession, source_root: str) -> DataFrame:
+    """Rows valid on their own but lost to a rejected parent, per relational table."""
+    REL, sources, root = _relational(spark, source_root)
+    return REL.cascade_rejections(spark, sources, root)
+
+
+# --------------------------------------------------------------------------- integrity rules on the exports
+
+ORDER_TIMESTAMPS = (
+    "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+    "order_delivered_customer_date", "order_estimated_delivery_date",
+)
+
+
+def conform_types(spark: SparkSession, source_root: str) -> DataFrame:
+    """Order timestamp values that do not convert to the relational timestamp type."""
+    from .operators import integrity as I
+
+    orders = X.read_export(spark, source_root, "shop_orders")
+    return I.conform_types(orders, {c: "timestamp" for c in ORDER_TIMESTAMPS}, ["order_id"])
+
+
+def check_max_length(spark: SparkSession, source_root: str) -> DataFrame:
+    """Buyer cities longer than 50 characters once trailing spaces are dropped."""
+    from .operators import integrity as I
+
+    return I.check_max_length(X.read_export(spark, source_root, "buyers"), "city", 50, ["customer_id", "city"])
+
+
+def check_not_null(spark: SparkSession, source_root: str) -> DataFrame:
+    """Required order-line values that are missing, one row per row and column."""
+    from .operators import integrity as I
+
+    items = X.read_export(spark, source_root, "order_items")
+    required = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"]
+    return I.check_not_null(items, required, ["order_id", "order_item_id"])
+
+
+def check_primary_key(spark: SparkSession, source_root: str) -> DataFrame:
+    """Order export rows whose order_id is null or repeated."""
+    from .operators import integrity as I
+
+    return I.check_primary_key(X.read_export(spark, source_root, "shop_orders"), ["order_id"], ["order_id"])
+
+
+def check_composite_key(spark: SparkSession, source_root: str) -> DataFrame:
+    """Order lines whose (order_id, order_item_id) is null or repeated."""
+    from .operators import integrity as I
+
+    items = X.read_export(spark, source_root, "order_items")
+    return I.check_primary_key(items, ["order_id", "order_item_id"], ["order_id", "order_item_id"])
+
+
+def check_unique(spark: SparkSession, source_root: str) -> DataFrame:
+    """Reviews whose non-null review_id occurs on another review row too."""
+    from .operators import integrity as I
+
+    return I.check_unique(X.read_export(spark, source_root, "order_reviews"), "review_id", ["review_id", "order_id"])
+
+
+def check_foreign_key(spark: SparkSession, source_root: str) -> DataFrame:
+    """Order lines naming a product absent from the catalog."""
+    from .operators import integrity as I
+
+    s = _read(spark, source_root, "order_items", "catalog_products")
+    bad = I.check_foreign_key(s["order_items"], "product_id", s["catalog_products"], "product_id")
+    return bad.select("order_id", "order_item_id", "product_id")
+
+
+def check_lowercase(spark: SparkSession, source_root: str) -> DataFrame:
+    """Geolocation cities and states that are not in lower case."""
+    from .operators import integrity as I
+
+    return I.check_lowercase(X.read_export(spark, source_root, "geo_points"), ["city", "state"], ["location_id"])
+
+
+def check_non_negative(spark: SparkSession, source_root: str) -> DataFrame:
+    """Payment installments and values below zero (money judged after rounding to cents)."""
+    from .operators import integrity as I
+
+    pays = X.read_export(spark, source_root, "order_payments")
+    kinds = {"payment_installments": "int", "payment_value": "money"}
+    return I.check_non_negative(pays, kinds, ["order_id", "payment_sequential"])
+
+
+def check_range(spark: SparkSession, source_root: str) -> DataFrame:
+    """Reviews whose score lies outside 1 to 5."""
+    from .operators import integrity as I
+
+    reviews = X.read_export(spark, source_root, "order_reviews")
+    return I.check_range(reviews, "review_score", 1, 5).select("review_id", "order_id", "review_score")
+
+
+def assign_surrogate_keys(spark: SparkSession, source_root: str) -> DataFrame:
+    """Generated ids 1..n for the distinct payment method codes, in code order."""
+    from .operators.keys import assign_surrogate_keys as assign
+
+    pays = X.read_export(spark, source_root, "order_payments")
+    codes = pays.where(F.col("payment_type").isNotNull()).select(F.col("payment_type").alias("payment_type_code")).distinct()
+    return assign(codes, "payment_type_id", ["payment_type_code"])
+
+
+# --------------------------------------------------------------------------- lookups
+
+
+def publish_lookups(spark: SparkSession, source_root: str) -> DataFrame:
+    """Copy the category translation and geolocation exports to lookup snapshots."""
+    from .plans import lookups
+
+    s = _read(spark, source_root, "category_names", "geo_points")
+    return lookups.publish_lookups(spark, s, lake_root_for(spark, source_root))
+
+
+def flat_snapshot_publish(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish the two lookup snapshots flat under the lake root."""
+    from .plans import lookups
+
+    s = _read(spark, source_root, "category_names", "geo_points")
+    return lookups.publish_lookups(spark, s, lake_root_for(spark, source_root) + "/flat", flat=True)
