@@ -399,3 +399,107 @@ def flat_snapshot_publish(spark: SparkSession, source_root: str) -> DataFrame:
 
     s = _read(spark, source_root, "category_names", "geo_points")
     return lookups.publish_lookups(spark, s, lake_root_for(spark, source_root) + "/flat", flat=True)
+
+
+# --------------------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, source_root: str, name: str) -> tuple[str, str]:
+    root = lake_root_for(spark, source_root) + f"/streams/{name}"
+    return root, root + "/_checkpoints"
+
+
+def _await(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
+
+
+def stream_orders_by_day(spark: SparkSession, source_root: str) -> DataFrame:
+    """Stream the order export into the orders dataset, filed by purchase day."""
+    from .streaming import daily as SD
+    from .streaming.sources import stream_export
+
+    root, ck = _stream_dirs(spark, source_root, "orders_by_day")
+    orders = stream_export(spark, source_root, "shop_orders")
+    dated = SD.orders_by_day_stream(orders)
+    _await([SD.write_partitioned_stream(dated, root + "/orders", ck + "/orders")])
+    return SD.read_sink(spark, root + "/orders", dated.schema).select(*dated.columns)
+
+
+def _stream_children(spark: SparkSession, source_root: str, child: str, dataset: str) -> DataFrame:
+    from .streaming import daily as SD
+    from .streaming.sources import stream_export
+
+    root, ck = _stream_dirs(spark, source_root, f"{child}_by_day")
+    joined = SD.children_by_day_stream(stream_export(spark, source_root, "shop_orders"),
+                                       stream_export(spark, source_root, child))
+    _await([SD.write_partitioned_stream(joined, f"{root}/{dataset}", f"{ck}/{dataset}")])
+    return SD.read_sink(spark, f"{root}/{dataset}", joined.schema).select(*joined.columns)
+
+
+def stream_items_by_day(spark: SparkSession, source_root: str) -> DataFrame:
+    """Stream orders and lines, filing each line under its order's purchase day."""
+    return _stream_children(spark, source_root, "order_items", "order-items")
+
+
+def stream_reviews_by_day(spark: SparkSession, source_root: str) -> DataFrame:
+    """Stream orders and reviews, filing each review under its order's purchase day."""
+    return _stream_children(spark, source_root, "order_reviews", "order-reviews")
+
+
+def stream_first_day_sellers(spark: SparkSession, source_root: str) -> DataFrame:
+    """Keep the sellers dataset current as orders and lines stream in."""
+    from .streaming import daily as SD
+    from .streaming.corrections import FirstDaySellers
+    from .streaming.sources import stream_export
+
+    root, ck = _stream_dirs(spark, source_root, "first_day_sellers")
+    lines = SD.children_by_day_stream(stream_export(spark, source_root, "shop_orders"),
+                                      stream_export(spark, source_root, "order_items"))
+    handler = FirstDaySellers(spark, X.read_export(spark, source_root, "merchants"), root, root + "/_state")
+    q = (lines.select("seller_id", S.DAY).writeStream.foreachBatch(handler)
+         .option("checkpointLocation", ck + "/sellers").trigger(availableNow=True).start())
+    _await([q])
+    return handler.result()
+
+
+def stream_new_entity_counts(spark: SparkSession, source_root: str) -> DataFrame:
+    """Live daily growth dashboard: orders and first-time customers, sellers and products per day."""
+    from .streaming import daily as SD
+    from .streaming.corrections import EntityCounts
+    from .streaming.sources import stream_export
+
+    root, ck = _stream_dirs(spark, source_root, "new_entity_counts")
+    orders = stream_export(spark, source_root, "shop_orders")
+    dated = SD.orders_by_day_stream(orders)
+    lines = SD.children_by_day_stream(orders, stream_export(spark, source_root, "order_items"))
+    facts = dated.select(F.lit("order").alias("entity"), F.lit(None).cast("string").alias("entity_key"), S.DAY) \
+        .unionByName(dated.select(F.lit("customer").alias("entity"), F.col("customer_id").cast("string").alias("entity_key"), S.DAY)) \
+        .unionByName(lines.select(F.lit("seller").alias("entity"), F.col("seller_id").cast("string").alias("entity_key"), S.DAY)) \
+        .unionByName(lines.select(F.lit("product").alias("entity"), F.col("product_id").alias("entity_key"), S.DAY))
+    dims = {"customer": X.read_export(spark, source_root, "buyers"),
+            "seller": X.read_export(spark, source_root, "merchants"),
+            "product": X.read_export(spark, source_root, "catalog_products")}
+    handler = EntityCounts(spark, dims, root + "/dashboard", root + "/_state")
+    q = facts.writeStream.foreachBatch(handler).option("checkpointLocation", ck + "/counts").trigger(availableNow=True).start()
+    _await([q])
+    return handler.result()
+
+
+def stream_validate_orders(spark: SparkSession, source_root: str) -> DataFrame:
+    """Validate streamed order rows into the orders table or quarantine; returns the valid rows."""
+    from .plans import relational as REL
+    from .streaming.corrections import ValidatedOrders
+    from .streaming.sources import stream_export
+
+    root, ck = _stream_dirs(spark, source_root, "validate_orders")
+    statics = _read(spark, source_root, "buyers", "geo_points")
+    checked = REL.validate(statics, ["customer"])
+    customers = REL.valid_rows(checked["customer"], REL.CONTRACTS["customer"]).checkpoint(eager=True)
+    handler = ValidatedOrders(spark, customers, root, root + "/_state")
+    q = (stream_export(spark, source_root, "shop_orders").writeStream.foreachBatch(handler)
+         .option("checkpointLocation", ck + "/orders").trigger(availableNow=True).start())
+    _await([q])
+    return handler.result([c.name for c in REL.CONTRACTS["orders"].columns])
