@@ -503,3 +503,10 @@ def stream_validate_orders(spark: SparkSession, source_root: str) -> DataFrame:
          .option("checkpointLocation", ck + "/orders").trigger(availableNow=True).start())
     _await([q])
     return handler.result([c.name for c in REL.CONTRACTS["orders"].columns])
+
+
+def custom_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """An example user job on the template: sales per seller and purchase day."""
+    from .plans.template import SellerDailySales
+
+    return SellerDailySales(spark, source_root, lake_root_for(spark, source_root)).run()

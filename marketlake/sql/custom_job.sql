@@ -1,0 +1,7 @@
+-- Lines, revenue and freight per seller and purchase day of the lines' orders.
+WITH dated AS (
+  SELECT order_id, CAST(strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS DATE) AS purchase_date
+  FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL)
+SELECT i.seller_id, d.purchase_date, count(*) AS lines, sum(i.price) AS revenue, sum(i.freight_value) AS freight
+FROM order_items i JOIN dated d ON i.order_id = d.order_id
+GROUP BY 1, 2
