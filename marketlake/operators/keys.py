@@ -2,6 +2,8 @@
 
 Rows are range-partitioned and sorted on an order key, numbered within each
 partition, and shifted by the running count of the partitions before them.  The
+numbered rows are checkpointed once (to the session's checkpoint folder), so
+sizes and positions come from the same partitioning.  The
 offsets table has one row per partition, a size bound that does not grow with
 the data, so it is broadcast.  Ids are therefore the rank of each row in the
 order key, counted from one past the largest existing id.
@@ -38,6 +40,10 @@ def assign_surrogate_keys(
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _POS_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     )
+    # Range bounds come from sampling, so the partition sizes and the positions
+    # must be read from one materialised copy; a reliable checkpoint also keeps
+    # the numbering fixed if an executor is lost later.
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))

@@ -351,19 +351,24 @@ def check(contract: Contract, candidates: DataFrame, parents: Mapping[str, DataF
             flags["range"].append(F.coalesce(~converted[c.name].between(lo, hi), F.lit(False)))
     for k in contract.key:
         flags["primary_key"].append(raw[k].isNull())
+    # Row-level rules read the raw candidate values, so they are evaluated in the
+    # same projection that converts them.
+    row_rules = [r for r in RULES if flags[r]]
     out = candidates.select(
         *[converted[c.name].alias(c.name) for c in contract.columns],
         F.struct(*[raw[c.name].alias(c.name) for c in contract.columns]).alias("source"),
+        *[_any(flags[r]).alias(f"_rule_{r}") for r in row_rules],
     )
+    set_rules: dict[str, list] = {r: [F.col(f"_rule_{r}")] for r in row_rules}
     if contract.key:
         keyed = out.select("*", *[F.col(f"source.`{k}`").alias(f"_pk_{k}") for k in contract.key])
         keyed = key_occurrences(keyed, [f"_pk_{k}" for k in contract.key])
         out = keyed.withColumnRenamed("_occ", "_pk_occ").drop(*[f"_pk_{k}" for k in contract.key])
-        flags["primary_key"].append(F.coalesce(F.col("_pk_occ") > 1, F.lit(False)))
+        set_rules.setdefault("primary_key", []).append(F.coalesce(F.col("_pk_occ") > 1, F.lit(False)))
     for u in contract.unique:
         out = out.withColumn(f"_uq_{u}", F.col(f"source.`{u}`"))
         out = key_occurrences(out, [f"_uq_{u}"]).withColumnRenamed("_occ", f"_uq_occ_{u}").drop(f"_uq_{u}")
-        flags["unique"].append(F.coalesce(F.col(f"_uq_occ_{u}") > 1, F.lit(False)))
+        set_rules.setdefault("unique", []).append(F.coalesce(F.col(f"_uq_occ_{u}") > 1, F.lit(False)))
     if parents is not None:
         for i, fk in enumerate(contract.foreign_keys):
             # Valid parent rows have unique keys (shared keys are rejected), so this
@@ -371,9 +376,9 @@ def check(contract: Contract, candidates: DataFrame, parents: Mapping[str, DataF
             keys = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_fk{i}"))
             keys = keys.withColumn(f"_fk_hit{i}", F.lit(True))
             out = out.join(keys, F.col(fk.column) == F.col(f"_fk{i}"), "left").drop(f"_fk{i}")
-            flags["foreign_key"].append(F.col(fk.column).isNotNull() & F.col(f"_fk_hit{i}").isNull())
+            set_rules.setdefault("foreign_key", []).append(F.col(fk.column).isNotNull() & F.col(f"_fk_hit{i}").isNull())
     failed = F.array_compact(F.array(*[
-        F.when(_any(flags[r]), F.lit(r)) for r in RULES if flags[r]
+        F.when(_any(set_rules[r]), F.lit(r)) for r in RULES if r in set_rules
     ]))
     return out.select(*[c.name for c in contract.columns], "source", failed.alias("failed_rules"))
 

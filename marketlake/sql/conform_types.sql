@@ -9,5 +9,5 @@ parts AS (
   SELECT *, regexp_extract(v, '^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$', ['y', 'mo', 'd', 'h', 'mi', 's']) AS p
   FROM vals WHERE v IS NOT NULL)
 SELECT order_id, column_name, v AS bad_value FROM parts
-WHERE p.y = '' OR CAST(p.s AS INTEGER) >= 60 OR CAST(p.mi AS INTEGER) >= 60 OR CAST(p.h AS INTEGER) >= 24
+WHERE p.y = '' OR TRY_CAST(p.s AS INTEGER) >= 60 OR TRY_CAST(p.mi AS INTEGER) >= 60 OR TRY_CAST(p.h AS INTEGER) >= 24
    OR try_strptime(p.y || '-' || lpad(p.mo, 2, '0') || '-' || lpad(p.d, 2, '0'), '%Y-%m-%d') IS NULL
