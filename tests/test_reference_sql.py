@@ -10,9 +10,15 @@ from .conftest import data_dir
 
 SQL = reference_sql()
 
+#: Jobs that write hundreds of day folders; they run on the odd tables only here
+#: (the lake tests cover them on hand-made rows).
+WRITERS = {"backfill_all_days", "resume_backfill", "date_first_layout", "incremental_extract",
+           "quarantine_bad_purchase_timestamps", "stream_orders_by_day", "stream_items_by_day",
+           "stream_reviews_by_day", "stream_first_day_sellers", "stream_new_entity_counts"}
+CASES = [(n, s) for n in sorted(SQL) for s in ("sf0.01", "odd") if not (n in WRITERS and s == "sf0.01")]
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(SQL))
+
+@pytest.mark.parametrize("name, scale", CASES)
 def test_job_matches_reference_sql(spark, name, scale):
     root = data_dir(scale)
     df = getattr(jobs, name)(spark, root)
