@@ -30,7 +30,7 @@ import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,14 +85,34 @@ def items_of_new(orders: DataFrame, items: DataFrame, key: str) -> DataFrame:
     return S.first_seen_rows(child_by_day(orders, items), key)
 
 
-def first_day_records(facts: DataFrame, key: str, dim: DataFrame) -> DataFrame:
+#: Number of slices each (key, day) count is split into, which bounds how many
+#: copies a single aggregated row expands to when the multiplicity is restored.
+COUNT_SLICES = 16
+
+
+def first_day_records(facts: DataFrame, key: str, dim: DataFrame, slices: int = COUNT_SLICES) -> DataFrame:
     """Dimension rows on their key's first day, once per fact row of that day.
 
-    ``facts`` needs only ``key`` and ``purchase_date``; the first-seen step runs on
-    that narrow projection before the dimension join.
+    The facts are pre-aggregated map-side to ``(key, day, slice) -> rows``, with
+    the slice a hash of the whole fact row, so the shuffles carry counts rather
+    than fact rows and a key with a huge share of the facts is spread over its
+    days and slices.  First days come from a window over that small table; the
+    matching counts are joined to the dimension and expanded back to one row per
+    fact.
     """
-    narrow = facts.select(key, DAY)
-    return S.with_dimension(S.first_seen_rows(narrow, key), dim, key)
+    slice_of = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(slices))
+    counts = (
+        facts.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("_k"), F.col(DAY), slice_of.alias("_slice"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    # A key has at most (days x slices) count rows, so this window partition stays
+    # small however many facts the key has, and the facts are read only once.
+    first = F.min(DAY).over(Window.partitionBy("_k"))
+    on_first = counts.withColumn("_first", first).where(F.col(DAY) == F.col("_first")).select("_k", DAY, "_n")
+    joined = dim.join(on_first, dim[key] == F.col("_k"), "inner")
+    expanded = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    return expanded.select(*[dim[f"`{c}`"] for c in dim.columns], F.col(DAY))
 
 
 def build_daily_datasets(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
