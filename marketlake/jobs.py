@@ -117,6 +117,12 @@ def orders_before_day(spark: SparkSession, source_root: str, day: _dt.date | Non
     return S.orders_before_day(orders, day or middle_purchase_day(orders))
 
 
+def orders_on_day(spark: SparkSession, source_root: str, day: _dt.date | None = None) -> DataFrame:
+    """Orders purchased on ``day`` (default: the middle purchase day), columns unchanged."""
+    orders = X.read_export(spark, source_root, "shop_orders")
+    return S.orders_on_day(orders, day or middle_purchase_day(orders))
+
+
 def orders_through_day(spark: SparkSession, source_root: str, day: _dt.date | None = None) -> DataFrame:
     """Orders purchased on or before ``day`` (default: the middle purchase day)."""
     orders = X.read_export(spark, source_root, "shop_orders")

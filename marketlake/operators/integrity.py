@@ -42,7 +42,9 @@ def check_not_null(df: DataFrame, required: Sequence[str], keep: Sequence[str])
 
 
 def key_occurrences(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``df`` rows with ``occurrences``: rows sharing all key values, null when a key part is null.
+    """``df`` rows with ``_occ``: the number of rows sharing all key values when that is more than one.
+
+    ``_occ`` is null for keys that occur once and for rows with a null key part.
 
     Only repeated keys are joined back, so the join side is the (small) set of
     duplicates and adaptive execution can broadcast it.
@@ -50,7 +52,7 @@ def key_occurrences(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    counts = df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_occ"))
+    counts = df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_occ")).where(F.col("_occ") > 1)
     renamed = counts.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_occ")
     cond = None
     for k in keys:
@@ -68,7 +70,7 @@ def check_primary_key(df: DataFrame, keys: Sequence[str], keep: Sequence[str]) -
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    return occ.where(null_key | (F.col("_occ") > 1)).select(
+    return occ.where(null_key | F.col("_occ").isNotNull()).select(
         *_cols(occ, keep), F.col("_occ").cast("long").alias("occurrences")
     )
 
@@ -76,7 +78,7 @@ def check_primary_key(df: DataFrame, keys: Sequence[str], keep: Sequence[str]) -
 def check_unique(df: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
     """Rows whose non-null value occurs in another row too, with ``occurrences``; nulls pass."""
     occ = key_occurrences(df, [column])
-    return occ.where(F.col("_occ") > 1).select(*_cols(occ, keep), F.col("_occ").cast("long").alias("occurrences"))
+    return occ.where(F.col("_occ").isNotNull()).select(*_cols(occ, keep), F.col("_occ").cast("long").alias("occurrences"))
 
 
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:

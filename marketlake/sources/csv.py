@@ -1,7 +1,8 @@
 """CSV scans of raw exports as they leave the shop system.
 
 Quoted fields may hold commas, doubled quotes and line breaks.  A quoted empty
-string stays an empty string while a bare empty field is null.  Headers bind by
+string stays an empty string while a bare empty field is null, and leading or
+trailing spaces are kept (they make distinct codes).  Headers bind by
 name, and a malformed record fails the scan instead of being silently dropped.
 """
 
@@ -38,6 +39,8 @@ def csv_scan(
         .option("emptyValue", "")
         .option("multiLine", multiline)
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)

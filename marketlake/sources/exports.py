@@ -108,7 +108,14 @@ def conform_export(df: DataFrame, table: str) -> DataFrame:
     for f in schema.fields:
         if f.name in df.columns:
             cur = df.schema[f.name].dataType
-            declared.append(F.col(f.name) if cur == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name))
+            if cur == f.dataType:
+                declared.append(F.col(f.name))
+            elif isinstance(cur, T.StringType) and not isinstance(f.dataType, T.StringType):
+                # Text exports leave a missing number blank; other malformed text still fails the cast.
+                blank = F.trim(F.col(f.name)) == ""
+                declared.append(F.when(~blank, F.col(f.name).cast(f.dataType)).alias(f.name))
+            else:
+                declared.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             declared.append(F.lit(None).cast(f.dataType).alias(f.name))
     extra = [F.col(c) for c in df.columns if c not in schema.fieldNames()]

@@ -15,7 +15,12 @@ SQL = reference_sql()
 WRITERS = {"backfill_all_days", "resume_backfill", "date_first_layout", "incremental_extract",
            "quarantine_bad_purchase_timestamps", "stream_orders_by_day", "stream_items_by_day",
            "stream_reviews_by_day", "stream_first_day_sellers", "stream_new_entity_counts"}
-CASES = [(n, s) for n in sorted(SQL) for s in ("sf0.01", "odd") if not (n in WRITERS and s == "sf0.01")]
+#: The relational jobs validate a chain of tables and write each; the odd tables
+#: carry every kind of dirty row, so they are checked there.
+RELATIONAL = {n for n in SQL if n.startswith("contract_")} | {
+    "validate_relational_model", "rejected_rows_by_rule", "cascade_rejections"}
+CASES = [(n, s) for n in sorted(SQL) for s in ("sf0.01", "odd")
+         if not ((n in WRITERS or n in RELATIONAL) and s == "sf0.01")]
 
 
 @pytest.mark.parametrize("name, scale", CASES)
