@@ -90,17 +90,19 @@ def items_of_new(orders: DataFrame, items: DataFrame, key: str) -> DataFrame:
 COUNT_SLICES = 16
 
 
-def first_day_records(facts: DataFrame, key: str, dim: DataFrame, slices: int = COUNT_SLICES) -> DataFrame:
+def first_day_records(
+    facts: DataFrame, key: str, dim: DataFrame, slices: int = COUNT_SLICES, slice_by: str = "order_id"
+) -> DataFrame:
     """Dimension rows on their key's first day, once per fact row of that day.
 
     The facts are pre-aggregated map-side to ``(key, day, slice) -> rows``, with
-    the slice a hash of the whole fact row, so the shuffles carry counts rather
+    the slice a hash of ``slice_by`` (the order id), so the shuffles carry counts rather
     than fact rows and a key with a huge share of the facts is spread over its
     days and slices.  First days come from a window over that small table; the
     matching counts are joined to the dimension and expanded back to one row per
     fact.
     """
-    slice_of = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(slices))
+    slice_of = F.pmod(F.xxhash64(F.col(slice_by)), F.lit(slices)) if slice_by in facts.columns else F.lit(0)
     counts = (
         facts.where(F.col(key).isNotNull())
         .groupBy(F.col(key).alias("_k"), F.col(DAY), slice_of.alias("_slice"))

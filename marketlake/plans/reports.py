@@ -117,18 +117,35 @@ def dataset_day_paths(orders: DataFrame, datasets: Sequence[str] = DAILY_DATASET
     )
 
 
-def approx_distinct_buyers_by_day(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Dated order rows per day and a HyperLogLog++ estimate of distinct buyers.
+#: Below this many distinct values a sketch's relative error is not small enough
+#: to promise 5% on every group, so such groups are counted exactly.  Counting
+#: them is cheap precisely because they are small.
+EXACT_BELOW = 10_000
 
-    ``rsd`` is the estimator's relative standard deviation; 0.01 keeps the
-    estimate well inside 5% of the exact count while each day's sketch stays a
-    few kilobytes, merged map-side before the shuffle.
+
+def approx_distinct_buyers_by_day(orders: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Dated order rows per day and an estimate of the distinct buyers that day.
+
+    Each day gets a HyperLogLog++ sketch (``rsd`` 0.01, a few kilobytes merged
+    map-side).  Days whose estimate is below ``exact_below`` are recounted exactly
+    with a two-level aggregate restricted to those days, so every day is within
+    5% (small days exactly).
     """
-    dated = S.dated_orders(orders)
-    return dated.groupBy(DAY).agg(
+    dated = S.dated_orders(orders).select(DAY, "customer_id")
+    sketch = dated.groupBy(DAY).agg(
         F.count(F.lit(1)).alias("order_rows"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_estimate"),
+        F.approx_count_distinct("customer_id", rsd).alias("_estimate"),
     )
+    small_days = sketch.where(F.col("_estimate") < exact_below).select(DAY)
+    exact = (
+        dated.where(F.col("customer_id").isNotNull())
+        .join(small_days, DAY, "left_semi")
+        .select(DAY, "customer_id").distinct()
+        .groupBy(DAY).agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    out = sketch.join(exact, DAY, "left")
+    estimate = F.when(F.col("_estimate") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_estimate"))
+    return out.select(DAY, "order_rows", estimate.cast("double").alias("buyers_estimate"))
 
 
 #: Columns profiled by :func:`approx_key_cardinality`, per export.
@@ -141,10 +158,14 @@ PROFILED_COLUMNS: tuple[tuple[str, str], ...] = (
 )
 
 
-def approx_key_cardinality(sources: Mapping[str, DataFrame], columns=PROFILED_COLUMNS, rsd: float = 0.01) -> DataFrame:
+def approx_key_cardinality(
+    sources: Mapping[str, DataFrame], columns=PROFILED_COLUMNS, rsd: float = 0.01, exact_below: int = EXACT_BELOW
+) -> DataFrame:
     """Exact row and non-null counts and an estimated distinct count per profiled key column.
 
-    One pass per table: all of a table's profiled columns share one aggregate.
+    One pass per table computes all of its counts and sketches.  Columns whose
+    estimate is below ``exact_below`` are then recounted exactly, which is cheap
+    because they hold few distinct values; larger ones keep the sketch.
     """
     by_table: dict[str, list[str]] = {}
     for t, c in columns:
@@ -164,7 +185,25 @@ def approx_key_cardinality(sources: Mapping[str, DataFrame], columns=PROFILED_CO
             F.col("_rows").cast("long").alias("row_count"), F.col("p.non_null").cast("long").alias("non_null"),
             F.col("p.d").cast("double").alias("distinct_estimate"),
         ))
-    out = parts[0]
+    sketched = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        sketched = sketched.unionByName(p)
+    rows = sketched.collect()  # one row per profiled column
+    small = [(r["table_name"], r["column_name"]) for r in rows if r["distinct_estimate"] < exact_below]
+    exact = {}
+    if small:
+        counts = None
+        for t, c in small:
+            q = sources[t].where(F.col(c).isNotNull()).select(c).distinct().agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(t).alias("t"), F.lit(c).alias("c"), "n")
+            counts = q if counts is None else counts.unionByName(q)
+        exact = {(r["t"], r["c"]): r["n"] for r in counts.collect()}
+    spark = next(iter(sources.values())).sparkSession
+    out = [
+        (r["table_name"], r["column_name"], r["row_count"], r["non_null"],
+         float(exact.get((r["table_name"], r["column_name"]), r["distinct_estimate"])))
+        for r in rows
+    ]
+    return spark.createDataFrame(
+        out, "table_name string, column_name string, row_count bigint, non_null bigint, distinct_estimate double"
+    )
