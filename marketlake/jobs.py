@@ -411,7 +411,17 @@ def flat_snapshot_publish(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def _stream_dirs(spark: SparkSession, source_root: str, name: str) -> tuple[str, str]:
-    root = lake_root_for(spark, source_root) + f"/streams/{name}"
+    """Output and checkpoint folders of a streaming job.
+
+    A checkpoint is bound to the stream it reads, so both are kept per source
+    folder: restarting the same job on the same source resumes it, while another
+    source gets its own.
+    """
+    import hashlib
+    import os
+
+    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    root = lake_root_for(spark, source_root) + f"/streams/{tag}/{name}"
     return root, root + "/_checkpoints"
 
 

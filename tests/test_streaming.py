@@ -80,6 +80,6 @@ def test_stream_validate_orders_matches_batch_contract(spark, split_source, one_
     def with_code(df, code_table):
         return df.join(code_table, "status_id", "left").drop("status_id")
 
-    stream_codes = spark.read.parquet(root + "/streams/validate_orders/_state/status_codes/v=*").select(
+    stream_codes = spark.read.parquet(root + "/streams/*/validate_orders/_state/status_codes/v=*").select(
         F.col("order_status_type_id").alias("status_id"), F.col("order_status_type_code").alias("code")).distinct()
     assert_same_multiset(rows_of_spark(with_code(streamed, stream_codes)), rows_of_spark(with_code(batch, codes)), "orders")
