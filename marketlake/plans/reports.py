@@ -122,19 +122,27 @@ def dataset_day_paths(orders: DataFrame, datasets: Sequence[str] = DAILY_DATASET
 #: them is cheap precisely because they are small.
 EXACT_BELOW = 10_000
 
+#: log2 of the HLL sketch size: 2^14 slots, about 0.8% relative standard error,
+#: a few kilobytes per group, merged map-side before any shuffle.
+SKETCH_LG_K = 14
 
-def approx_distinct_buyers_by_day(orders: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+
+def _distinct_sketch(c: str, lg_k: int = SKETCH_LG_K):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
+
+
+def approx_distinct_buyers_by_day(orders: DataFrame, lg_k: int = SKETCH_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Dated order rows per day and an estimate of the distinct buyers that day.
 
-    Each day gets a HyperLogLog++ sketch (``rsd`` 0.01, a few kilobytes merged
-    map-side).  Days whose estimate is below ``exact_below`` are recounted exactly
+    Each day gets an HLL sketch (``lg_k`` 14, a few kilobytes merged map-side).
+    Days whose estimate is below ``exact_below`` are recounted exactly
     with a two-level aggregate restricted to those days, so every day is within
     5% (small days exactly).
     """
     dated = S.dated_orders(orders).select(DAY, "customer_id")
     sketch = dated.groupBy(DAY).agg(
         F.count(F.lit(1)).alias("order_rows"),
-        F.approx_count_distinct("customer_id", rsd).alias("_estimate"),
+        _distinct_sketch("customer_id", lg_k).alias("_estimate"),
     )
     small_days = sketch.where(F.col("_estimate") < exact_below).select(DAY)
     exact = (
@@ -159,7 +167,7 @@ PROFILED_COLUMNS: tuple[tuple[str, str], ...] = (
 
 
 def approx_key_cardinality(
-    sources: Mapping[str, DataFrame], columns=PROFILED_COLUMNS, rsd: float = 0.01, exact_below: int = EXACT_BELOW
+    sources: Mapping[str, DataFrame], columns=PROFILED_COLUMNS, lg_k: int = SKETCH_LG_K, exact_below: int = EXACT_BELOW
 ) -> DataFrame:
     """Exact row and non-null counts and an estimated distinct count per profiled key column.
 
@@ -174,7 +182,7 @@ def approx_key_cardinality(
     for t, cols in by_table.items():
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for i, c in enumerate(cols):
-            aggs += [F.count(c).alias(f"_nn{i}"), F.approx_count_distinct(c, rsd).alias(f"_d{i}")]
+            aggs += [F.count(c).alias(f"_nn{i}"), _distinct_sketch(c, lg_k).alias(f"_d{i}")]
         agg = sources[t].agg(*aggs)
         stacked = F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("non_null"), F.col(f"_d{i}").alias("d"))
@@ -192,10 +200,15 @@ def approx_key_cardinality(
     small = [(r["table_name"], r["column_name"]) for r in rows if r["distinct_estimate"] < exact_below]
     exact = {}
     if small:
-        counts = None
+        per_table: dict[str, list[str]] = {}
         for t, c in small:
-            q = sources[t].where(F.col(c).isNotNull()).select(c).distinct().agg(F.count(F.lit(1)).alias("n")).select(
-                F.lit(t).alias("t"), F.lit(c).alias("c"), "n")
+            per_table.setdefault(t, []).append(c)
+        counts = None
+        for t, cols in per_table.items():
+            agg = sources[t].agg(*[F.count_distinct(c).alias(f"_x{i}") for i, c in enumerate(cols)])
+            q = agg.select(F.explode(F.array(*[
+                F.struct(F.lit(t).alias("t"), F.lit(c).alias("c"), F.col(f"_x{i}").alias("n")) for i, c in enumerate(cols)
+            ])).alias("r")).select("r.*")
             counts = q if counts is None else counts.unionByName(q)
         exact = {(r["t"], r["c"]): r["n"] for r in counts.collect()}
     spark = next(iter(sources.values())).sparkSession
