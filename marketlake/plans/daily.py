@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import as_date, day_prefix_filter, is_strict_timestamp, purchase_date
+from ..functions.dates import as_date, is_strict_timestamp
 from ..operators import slicing as S
 from ..sources import lake
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.paths import day_first_path, dataset_first_path
 from ..operators import slicing as S
-from .daily import CHILD_SOURCES, DAILY_DATASETS
+from .daily import DAILY_DATASETS
 
 DAY = S.DAY
 
