@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -303,6 +304,25 @@ def extract_day(
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
+_DAY_FILE = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/[^/]+$")
+
+
+def _day_files(spark: SparkSession, root: str, name: str, schema: T.StructType, since: _dt.date) -> dict:
+    """Committed files of each day folder on or after ``since`` (a driver-side listing, no job)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(lake.dataset_path(root, name))
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return {}
+    out: dict[_dt.date, set[str]] = {}
+    for f in lake.read_daily_dataset(spark, root, name, schema).inputFiles():
+        m = _DAY_FILE.search(f)
+        if m:
+            d = _dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+            if d >= since:
+                out.setdefault(d, set()).add(f)
+    return out
+
+
 def incremental_extract(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -313,14 +333,24 @@ def incremental_extract(
 
     First-seen slices still compare with all earlier days, including those before
     the cutoff; the day restriction is applied after the first-seen step.  Only day
-    folders on or after the cutoff are rewritten.
+    folders on or after the cutoff are rewritten: the dynamic overwrite replaces
+    every day the new rows fall on, and a day folder it left untouched (same
+    files before and after) has no rows any more, so it is overwritten empty.
     """
     cutoff = as_date(cutoff)
     orders = sources["shop_orders"]
     assert_purchase_times_parse(orders)
     full = build_daily_datasets(sources)
     for name in DAILY_DATASETS:
+        schema = full[name].schema
+        before = _day_files(spark, root, name, schema, cutoff)
         lake.overwrite_days(full[name].where(F.col(DAY) >= F.lit(cutoff)), root, name)
+        if before:
+            after = _day_files(spark, root, name, schema, cutoff)
+            empty = spark.createDataFrame([], schema)
+            for day, files in sorted(before.items()):
+                if after.get(day) == files:
+                    lake.overwrite_day_slice(empty, root, name, day)
     return manifest(spark, root, since=cutoff)
 
 

@@ -128,3 +128,15 @@ def test_lookup_snapshots_replace(spark, tmp_path):
                 spark, {"category_names": names, "geo_points": geo}, root, flat=flat).collect()}
             assert got == {"ref-product-category-name-translation": 2, "ref-geolocation": 2}
     assert os.path.isdir(os.path.join(root, "ref-geolocation.parquet"))
+
+
+def test_incremental_empties_a_day_whose_slice_vanished(spark, src, tmp_path):
+    """Removing o3 moves seller s2's first day from 2020-01-02 to 2020-02-29."""
+    root = str(tmp_path / "lake")
+    D.backfill_all_days(spark, src, root)
+    changed = dict(src, shop_orders=src["shop_orders"].where(F.col("order_id") != "o3"))
+    D.incremental_extract(spark, changed, root, dt.date(2020, 1, 2))
+    schemas = D._dataset_schemas(src)
+    got = by_day("sellers", lake.read_daily_dataset(spark, root, "sellers", schemas["sellers"]))
+    want = by_day("sellers", D.build_daily_datasets(changed)["sellers"])
+    assert got == want == {"2020-01-01": ["s1", "s1", "s1"], "2020-02-29": ["s2"]}
