@@ -385,10 +385,34 @@ def date_first_layout(
     """Write all seven datasets in the day-first layout and return the manifest.
 
     Each write replaces only the (day, dataset) folders it has rows for, so a day
-    can be rewritten without touching other days or datasets.
+    can be rewritten without touching other days or datasets; a dataset's day
+    folder the write left untouched has lost its rows and is overwritten empty.
     """
     assert_purchase_times_parse(sources["shop_orders"])
     full = build_daily_datasets(sources)
     for name in DAILY_DATASETS:
+        before = _day_first_files(spark, root, name)
         lake.write_day_first(full[name], root, name)
+        if before:
+            after = _day_first_files(spark, root, name)
+            empty = spark.createDataFrame([], full[name].schema)
+            for day, files in sorted(before.items()):
+                if after.get(day) == files:
+                    empty.write.mode("overwrite").parquet(lake.day_first_dir(root, name, day))
     return manifest_from_counts(lake.day_first_counts(spark, root))
+
+
+def _day_first_files(spark: SparkSession, root: str, name: str) -> dict:
+    """Committed files of each day folder of one dataset in the day-first layout."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return {}
+    pattern = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/dataset=" + re.escape(name) + r"/[^/]+$")
+    schema = T.StructType([T.StructField(DAY, T.DateType())])
+    out: dict[_dt.date, set[str]] = {}
+    for f in spark.read.schema(schema).option("recursiveFileLookup", True).parquet(root).inputFiles():
+        m = pattern.search(f)
+        if m:
+            out.setdefault(_dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))), set()).add(f)
+    return out

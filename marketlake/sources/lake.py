@@ -60,6 +60,10 @@ def with_partition_columns(df: DataFrame, day_col: str = "purchase_date") -> Dat
     return df.withColumn("year", yyyy).withColumn("month", mm).withColumn("day", dd)
 
 
+def day_first_dir(root: str, dataset: str, day: _dt.date) -> str:
+    return f"{root.rstrip('/')}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}/dataset={dataset}"
+
+
 def dataset_path(root: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/{dataset}"
 

@@ -140,3 +140,14 @@ def test_incremental_empties_a_day_whose_slice_vanished(spark, src, tmp_path):
     got = by_day("sellers", lake.read_daily_dataset(spark, root, "sellers", schemas["sellers"]))
     want = by_day("sellers", D.build_daily_datasets(changed)["sellers"])
     assert got == want == {"2020-01-01": ["s1", "s1", "s1"], "2020-02-29": ["s2"]}
+
+
+def test_day_first_rewrite_clears_vanished_slices(spark, src, tmp_path):
+    root = str(tmp_path / "byday")
+    D.date_first_layout(spark, src, root)
+    changed = dict(src, shop_orders=src["shop_orders"].where(F.col("order_id") != "o3"))
+    manifest = _manifest(D.date_first_layout(spark, changed, root))
+    schemas = D._dataset_schemas(src)
+    got = by_day("sellers", lake.read_day_first(spark, root, "sellers", schemas["sellers"]))
+    assert got == {"2020-01-01": ["s1", "s1", "s1"], "2020-02-29": ["s2"]}
+    assert ("sellers", dt.date(2020, 1, 2), 0) in manifest
