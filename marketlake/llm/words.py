@@ -95,11 +95,15 @@ class WordHasher:
         starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
         if self.stem:
             ends = np.minimum(ends, starts + self.stem)
+        return self.spans(data, starts, ends), np.searchsorted(starts, offsets)
+
+    def spans(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the byte ranges from `starts` to `ends`."""
+        n = len(data)
         up, down = _POWERS.of(n)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(self.value[data] * up[:n], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * down[starts])
-        return hashes, np.searchsorted(starts, offsets)
+        return mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
