@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows of narrow keys that are broadcast at most; beyond that the join shuffles.
@@ -23,3 +23,17 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
 def lists(values, offsets) -> pa.ListArray:
     """An Arrow list column from flat values and row offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that the driver and all executors see, also set for `checkpoint()`.
+
+    It is the session's `spark.checkpoint.dir`; only where that is unset, a folder
+    in the warehouse.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder is None:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")

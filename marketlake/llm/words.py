@@ -131,10 +131,10 @@ def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray
     whole = np.repeat(long, out_counts)
     out[whole] = joined[first[whole]]
     for row in np.flatnonzero(~long & (counts > 0)):
-        value = words[rows[row]]
-        for word in words[rows[row] + 1 : rows[row + 1]]:
-            value = mix((value * _STEP + word)[None])[0]
-        out[offsets[row]] = mix((value + np.uint64(counts[row]))[None])[0]
+        value = words[rows[row] : rows[row] + 1]
+        for k in range(rows[row] + 1, rows[row + 1]):
+            value = mix(value * _STEP + words[k])
+        out[offsets[row]] = mix(value + np.uint64(counts[row]))[0]
     return out, offsets
 
 
