@@ -31,24 +31,24 @@ _PUNCTUATION = r"[!-/:-@\[-`{-~]+"
 
 def _tokens(text: Column) -> Column:
     """Words between white space, without ASCII punctuation."""
-    bare = F.regexp_replace(F.translate(text, "\t\n\r\f\u000b", "     "), _PUNCTUATION, "")
+    for space in "\n\t\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    bare = F.regexp_replace(text, _PUNCTUATION, "")
     return F.array_remove(F.split(bare, " "), "")
 
 
 def _template(text: Column) -> Column:
     """The tokens of `_tokens`, in lower case and with placeholders."""
-    text = F.regexp_replace(text, r"(?<=[\p{Ll}0-9,;:] )\p{Lu}\p{Ll}+", NAME)
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll}0-9,;:] .)\p{Ll}+", NAME)
     text = F.regexp_replace(text, r"[0-9]+(?:[.,:/-][0-9]+)*", NUMBER)
-    text = F.regexp_replace(text, rf"(?<={NUMBER} )(?:{UNITS})\b", UNIT)
+    text = F.regexp_replace(text, rf"{NUMBER} (?:{UNITS})\b", f"{NUMBER} {UNIT}")
     return _tokens(F.lower(text))
 
 
-def _windows(words: Column) -> Column:
-    """A hash per window of the template, null where it has too few words."""
+def _windows(words: Column, step: int = 1) -> Column:
+    """Hashes of the windows of a template, one at every `step` words."""
     size = F.size(words)
-    literal = lambda k: F.size(F.array_except(F.slice(words, k, WINDOW), F.array(*map(F.lit, (NAME, NUMBER, UNIT)))))
-    key = lambda k: F.when(literal(k) >= LEAST_WORDS, F.xxhash64(F.slice(words, k, WINDOW)))
-    return F.when(size >= WINDOW, F.transform(F.sequence(F.lit(1), size - WINDOW + 1), key))
+    return F.when(size >= WINDOW, F.transform(F.sequence(F.lit(1), size - WINDOW + 1, F.lit(step)), lambda k: F.xxhash64(F.slice(words, k, WINDOW))))
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str, percent: int = 80) -> DataFrame:
@@ -64,20 +64,26 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str, text_col: str,
         .where("item_id is not null")
         .select("item_id", _template(F.col("text")).alias("template"), _tokens(F.col("text")).alias("tokens"))
         .withColumn("item_words", F.size("template"))
-        .select("item_id", "item_words", "tokens", F.posexplode(_windows(F.col("template"))).alias("q", "key"))
+        .select("item_id", "item_words", "tokens", "template", F.posexplode(_windows(F.col("template"))).alias("q", "key"))
+        .withColumn("words", F.array_compact(F.transform(F.slice("template", F.col("q") + 1, WINDOW), lambda w: F.when(~w.isin(NAME, NUMBER, UNIT), w))))
+        .where(F.size("words") >= LEAST_WORDS)
         .select("item_id", "item_words", "q", "key", F.slice("tokens", F.col("q") + 1, WINDOW).alias("asked"))
-        .where("key is not null")
         .checkpoint()
     )
+    # A passage holds an unbroken run of at least PASSAGE_WORDS words, or all of a
+    # shorter item: a miss costs WINDOW windows, and no more than a fifth may miss.
+    # So a look at every few words finds each document that has one.
+    shortest = asked.agg(F.min("item_words")).first()[0] or PASSAGE_WORDS
+    step = min(shortest, PASSAGE_WORDS) - WINDOW + 1 if percent >= 80 else 1
     templates = texts.where("id is not null").select("id", _template(F.col("text")).alias("template"))
-    windows = templates.select("id", F.posexplode(_windows(F.col("template"))).alias("p", "key"))
+    probes = templates.select("id", F.explode(_windows(F.col("template"), step)).alias("key"))
+    probed = probes.join(small_side(asked.select("key").distinct().checkpoint()), "key", "left_semi").select("id").distinct().checkpoint()
+    texts = texts.join(small_side(probed), "id", "left_semi").select("id", _template(F.col("text")).alias("template"), _tokens(F.col("text")).alias("tokens"))
+    windows = texts.select("id", F.posexplode(_windows(F.col("template"))).alias("p", "key"))
     hits = windows.join(small_side(asked.select("item_id", "item_words", "q", "key")), "key").drop("key").checkpoint()
 
-    # Values behind the placeholders, read again for the few documents with hits.
-    found = texts.join(small_side(hits.select("id").distinct().checkpoint()), "id", "left_semi")
-    found = found.select("id", _tokens(F.col("text")).alias("tokens"), _template(F.col("text")).alias("template"))
     slots = (
-        hits.join(found, "id")
+        hits.join(texts, "id")
         .select("id", "item_id", "q", (F.col("p") - F.col("q")).alias("shift"),
                 F.slice("tokens", F.col("p") + 1, WINDOW).alias("given"), F.slice("template", F.col("p") + 1, WINDOW).alias("template"))
         .join(asked.select("item_id", "q", "asked"), ["item_id", "q"])

@@ -28,34 +28,53 @@ def _hash(*parts: Column) -> Column:
 
 
 def _with_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(at, line_no, words): rows without an id sort last; words are separated by spaces."""
+    """(at, line_no, line, n): `n` counts the words; rows without an id sort last."""
     at = F.coalesce(column(docs, id_col).cast("long"), F.lit(_LAST)).alias("at")
     lines = docs.select(at, F.posexplode(F.split(column(docs, text_col).cast("string"), "\n")).alias("line_no", "line"))
-    return lines.select("at", "line_no", F.array_remove(F.split("line", " "), "").alias("words"))
+    return lines.withColumn("n", _count("line", " ") + 1)
 
 
-def _identity() -> list[Column]:
-    return [F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")]
+def _place() -> Column:
+    """A line's position in the corpus as one number, which aggregates sort by without objects."""
+    return (F.col("at").cast("decimal(20,0)") * F.lit(1 << 31) + F.col("line_no")).cast("decimal(38,0)")
 
 
-def _variants() -> Column:
-    """Keys of a line and of all its one-word deletions, as (key, role) structs."""
-    words, n = F.col("words"), F.size("words")
-    word = lambda k: F.when((k >= 0) & (k < n), F.get(words, k)).otherwise("")
-    pair = lambda x, y: _hash(F.lit("2"), x, y)
-    bag, pairs = F.col("bag"), F.col("pairs")
+def _count(text: str, mark: str) -> Column:
+    """How often a single character occurs."""
+    return (F.octet_length(text) - F.octet_length(F.replace(F.col(text), F.lit(mark), F.lit("")))).cast("int")
 
-    def without(k: Column) -> Column:
-        before, own, after = word(k - 1), word(k), word(k + 1)
-        rest = bag - _hash(own)
-        gap = pairs - pair(before, own) - pair(own, after)
-        return F.array(
-            F.struct(F.xxhash64(F.lit("replace"), n, k, rest, gap).alias("key"), F.lit("replace").alias("role")),
-            F.struct(F.xxhash64(F.lit("delete"), n - 1, rest, gap + pair(before, after)).alias("key"), F.lit("longer").alias("role")),
-        )
 
-    whole = F.struct(F.xxhash64(F.lit("delete"), n, bag, pairs).alias("key"), F.lit("shorter").alias("role"))
-    return F.concat(F.array(whole), F.flatten(F.transform(F.sequence(F.lit(0), n - 1), without)))
+def _identity() -> list[Column]:
+    return [F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")]
+
+
+def _variants(lines: DataFrame) -> DataFrame:
+    """(first, key, role): hashed keys of every line and of all its one-word deletions.
+
+    A key sums the hashes of the remaining words and of the remaining pairs of
+    neighbours, so each deletion costs the same whatever the length of the line.
+    """
+    empty = F.array(F.lit(""))
+    total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda s, x: s + x)
+    pair = lambda x, y: _hash(F.lit("2"), x, y)
+    words, n = F.col("words"), F.size("words")
+    hashed = lines.select(
+        "first",
+        n.alias("n"),
+        F.transform(words, lambda w: _hash(w)).alias("own"),
+        F.zip_with(F.concat(empty, words), F.concat(words, empty), pair).alias("pairs"),
+        F.zip_with(F.concat(empty, F.slice(words, F.lit(1), n - 1)), F.concat(F.slice(words, F.lit(2), n), empty), pair).alias("bridge"),
+    ).checkpoint()
+    summed = hashed.select("first", "n", total("own").alias("bag"), total("pairs").alias("links"), "own", "pairs", "bridge")
+    whole = summed.select("first", F.xxhash64(F.lit("delete"), "n", "bag", "links").alias("key"), F.lit("shorter").alias("role"))
+    places = F.arrays_zip("own", F.slice("pairs", F.lit(1), F.col("n")).alias("before"), F.slice("pairs", F.lit(2), F.col("n")).alias("after"), "bridge")
+    rest, gap = F.col("bag") - F.col("w.own"), F.col("links") - F.col("w.before") - F.col("w.after")
+    without = F.array(
+        F.struct(F.xxhash64(F.lit("replace"), "n", "k", rest, gap).alias("key"), F.lit("replace").alias("role")),
+        F.struct(F.xxhash64(F.lit("delete"), F.col("n") - 1, rest, gap + F.col("w.bridge")).alias("key"), F.lit("longer").alias("role")),
+    )
+    deleted = summed.select("first", "n", "bag", "links", F.posexplode(places).alias("k", "w")).select("first", F.explode(without).alias("v"))
+    return whole.union(deleted.select("first", "v.key", "v.role")).checkpoint()
 
 
 def _one_word_apart(x: str, y: str) -> Column:
@@ -74,18 +93,19 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     """(at, line_no) of every line that an earlier line repeats, exactly or but for one word.
 
     Earlier means a smaller document id, then a smaller line number.  Lines of
-    fewer than `min_words` words are never reported.
+    fewer than `min_words` words (parts between single spaces) are never reported.
     """
-    lines = _with_lines(docs, id_col, text_col).where(F.size("words") >= min_words)
-    n = F.size("words")
+    lines = _with_lines(docs, id_col, text_col).where(F.col("n") >= min_words)
     # The shorter of two neighbours has n or n - 1 words; half of either marks an intact half.
-    halves = {"h0": (n / 2).cast("int"), "h1": ((n - 1) / 2).cast("int")}
-    keys = {f"{k}_first": F.xxhash64(F.lit("first"), F.slice("words", F.lit(1), h)) for k, h in halves.items()}
-    keys |= {f"{k}_last": F.xxhash64(F.lit("last"), F.slice("words", n - h + 1, h)) for k, h in halves.items()}
-    known = lines.select("at", "line_no", *_identity(), *[e.alias(k) for k, e in keys.items()])
+    halves = {"h0": F.floor(F.col("n") / 2).cast("int"), "h1": F.floor((F.col("n") - 1) / 2).cast("int")}
+    half = lambda h: F.expr(f"substring_index(line, ' ', {h})")
+    lines = lines.withColumns(halves)
+    keys = {f"{h}_first": F.xxhash64(F.lit("first"), h, half(h)) for h in halves}
+    keys |= {f"{h}_last": F.xxhash64(F.lit("last"), h, half("-" + h)) for h in halves}
+    known = lines.select("at", "line_no", *_identity(), *[e.alias(k) for k, e in keys.items()]).checkpoint()
     distinct = (
         known.groupBy("a", "b")
-        .agg(F.min(F.struct("at", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"), *[F.any_value(k).alias(k) for k in keys])
+        .agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("n"), *[F.any_value(k).alias(k) for k in keys])
         .checkpoint()
     )
 
@@ -93,23 +113,20 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     shared = halved.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     suspects = halved.join(shared, "half", "left_semi").select("a", "b").distinct().checkpoint()
     texts = (
-        lines.select(*_identity(), "words")
-        .join(small_side(suspects), ["a", "b"], "left_semi")
-        .groupBy("a", "b")
-        .agg(F.first("words").alias("words"))
-        .join(distinct.select("a", "b", "first"), ["a", "b"])
+        lines.select("at", "line_no", F.split("line", " ").alias("words"))
+        .withColumn("first", _place())
+        .join(small_side(distinct.join(suspects, ["a", "b"]).select("first").checkpoint()), "first")
+        .select("first", "words")
+        .dropDuplicates(["first"])
         .checkpoint()
     )
-    total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda s, x: s + x)
-    follows = F.zip_with(F.concat(F.array(F.lit("")), "words"), F.concat("words", F.array(F.lit(""))), lambda x, y: _hash(F.lit("2"), x, y))
-    summed = texts.withColumns({"bag": total(F.transform("words", lambda w: _hash(w))), "pairs": total(follows)})
-    variants = summed.select("first", F.explode(_variants()).alias("v")).select("first", "v.key", "v.role")
+    variants = _variants(texts)
     least = lambda role: F.min(F.when(F.col("role") == role, F.col("first")))
     earliest = variants.groupBy("key").agg(
         least("replace").alias("replaced"), least("longer").alias("longer"), least("shorter").alias("shorter"), F.count(F.lit(1)).alias("n")
-    ).where("n > 1")
+    ).where("n > 1").checkpoint()
     partner = F.when(F.col("role") == "replace", F.col("replaced")).when(F.col("role") == "longer", F.col("shorter")).otherwise(F.col("longer"))
-    pairs = variants.join(earliest, "key").withColumn("partner", partner).where("partner < first").select("first", "partner").distinct()
+    pairs = variants.join(small_side(earliest), "key").withColumn("partner", partner).where("partner < first").select("first", "partner").distinct()
     near = (
         pairs.join(texts.select("first", "words"), "first")
         .join(texts.select(F.col("first").alias("partner"), F.col("words").alias("theirs")), "partner")
@@ -122,7 +139,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     return (
         known.select("at", "line_no", "a", "b")
         .join(repeats, ["a", "b"])
-        .where(F.col("near") | (F.struct("at", "line_no") > F.col("first")))
+        .where(F.col("near") | (_place() > F.col("first")))
         .select("at", "line_no")
     )
 
@@ -135,16 +152,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words:
     """
     names = docs.columns
     removed = (
-        repeated_lines(docs, id_col, text_col, min_words).distinct().groupBy("at").agg(F.collect_list("line_no").alias("removed"))
+        repeated_lines(docs, id_col, text_col, min_words).distinct().groupBy("at").agg(F.collect_list("line_no").alias("removed")).checkpoint()
     )
     text = column(docs, text_col)
     packed = docs.select(F.struct(*[column(docs, c) for c in names]).alias("row"), F.coalesce(column(docs, id_col).cast("long"), F.lit(_LAST)).alias("at"), text.cast("string").alias("text"))
-    joined = packed.join(removed, "at", "left").withColumn("lines", F.split("text", "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda k: F.get("lines", k)), "\n"))
+    joined = packed.join(small_side(removed, 500_000), "at", "left").withColumn("n_lines", F.coalesce(_count("text", "\n") + 1, F.lit(0)))
+    lines = F.split("text", "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines") - 1), "removed")
+    left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n"))
     row = F.col("row")
     return joined.select(
         *[(left if c == text_col else row.getField(c)).alias(c) for c in names],
-        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
+        "n_lines",
         F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
     )
