@@ -23,13 +23,13 @@ from pyspark.sql import types as T
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
-_TS_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+_TS_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 
 def to_int(c: Column, source: T.DataType) -> Column:
     """Integer value of ``c``, or null when it does not convert."""
     if isinstance(source, T.StringType):
-        whole = c.rlike(r"^[+-]?\d{1,19}$")
+        whole = c.rlike(r"^[+-]?\d+\z")
         as_long = F.when(whole, c.try_cast("long"))
         return F.when(as_long.between(INT_MIN, INT_MAX), as_long.cast("int"))
     if isinstance(source, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .operators import slicing as S
 from .plans import daily as D
 from .plans import reports as R
+from .plans import sales
 from .sources import exports as X
 from .sources import lake
 
@@ -395,7 +396,7 @@ def publish_lookups(spark: SparkSession, source_root: str) -> DataFrame:
     """Copy the category translation and geolocation exports to lookup snapshots."""
     from .plans import lookups
 
-    s = _read(spark, source_root, "category_names", "geo_points")
+    s = {t: spark.read.parquet(X.export_path(source_root, t)) for t in ("category_names", "geo_points")}
     return lookups.publish_lookups(spark, s, lake_root_for(spark, source_root))
 
 
@@ -403,8 +404,8 @@ def flat_snapshot_publish(spark: SparkSession, source_root: str) -> DataFrame:
     """Publish the two lookup snapshots flat under the lake root."""
     from .plans import lookups
 
-    s = _read(spark, source_root, "category_names", "geo_points")
-    return lookups.publish_lookups(spark, s, lake_root_for(spark, source_root) + "/flat", flat=True)
+    s = {t: spark.read.parquet(X.export_path(source_root, t)) for t in ("category_names", "geo_points")}
+    return lookups.publish_lookups(spark, s, lake_root_for(spark, source_root), flat=True)
 
 
 # --------------------------------------------------------------------------- streaming
@@ -418,9 +419,8 @@ def _stream_dirs(spark: SparkSession, source_root: str, name: str) -> tuple[str,
     source gets its own.
     """
     import hashlib
-    import os
 
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
     root = lake_root_for(spark, source_root) + f"/streams/{tag}/{name}"
     return root, root + "/_checkpoints"
 
@@ -521,8 +521,32 @@ def stream_validate_orders(spark: SparkSession, source_root: str) -> DataFrame:
     return handler.result([c.name for c in REL.CONTRACTS["orders"].columns])
 
 
-def custom_job(spark: SparkSession, source_root: str) -> DataFrame:
-    """An example user job on the template: sales per seller and purchase day."""
+def seller_daily_sales(spark: SparkSession, source_root: str) -> DataFrame:
+    """Sales per seller and purchase day, run as a job on the read, transform and write template."""
     from .plans.template import SellerDailySales
 
     return SellerDailySales(spark, source_root, lake_root_for(spark, source_root)).run()
+
+
+# --------------------------------------------------------------------------- sales reports
+
+
+def monthly_category_sales(spark: SparkSession, source_root: str) -> DataFrame:
+    """Monthly lines and revenue per product category under its English name."""
+    s = _read(spark, source_root, "shop_orders", "order_items", "catalog_products", "category_names")
+    return sales.monthly_category_sales(*s.values())
+
+
+def late_deliveries_by_day(spark: SparkSession, source_root: str) -> DataFrame:
+    """Delivered, late and unreadable deliveries per purchase day."""
+    return sales.late_deliveries_by_day(X.read_export(spark, source_root, "shop_orders"))
+
+
+def customer_cohort_retention(spark: SparkSession, source_root: str) -> DataFrame:
+    """Returning customers by the month of their first purchase."""
+    return sales.customer_cohort_retention(X.read_export(spark, source_root, "shop_orders"))
+
+
+def lead_funnel_by_origin(spark: SparkSession, source_root: str) -> DataFrame:
+    """Leads, won leads, sellers gained and their revenue per marketing channel."""
+    return sales.lead_funnel_by_origin(*_read(spark, source_root, "lead_contacts", "won_deals", "order_items").values())

@@ -198,10 +198,11 @@ class RunLedger:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self._path(dataset) + "/_SUCCESS")
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(p))
+        return bool(fs.exists(p)) and self.spark.read.schema("state string").json(self._path(dataset)).first().state == "committed"
 
-    def mark(self, dataset: str) -> None:
-        self.spark.createDataFrame([(dataset, self.fingerprint)], "dataset string, fingerprint string") \
+    def mark(self, dataset: str, state: str) -> None:
+        """Record that a dataset is being written, or that it is committed."""
+        self.spark.createDataFrame([(dataset, self.fingerprint, state)], "dataset string, fingerprint string, state string") \
             .coalesce(1).write.mode("overwrite").json(self._path(dataset))
 
 
@@ -235,6 +236,8 @@ def backfill_all_days(
     kept, so a stopped run finishes without redoing work; partial output of the
     stopped run is discarded by the rewrite of its dataset.
     """
+    if resume and not all(df.inputFiles() for df in sources.values() if not df.isEmpty()):
+        raise ValueError("only a backfill of stored exports can be resumed: changes to other inputs go unnoticed")
     orders = sources["shop_orders"]
     assert_purchase_times_parse(orders)
     schemas = _dataset_schemas(sources)
@@ -257,8 +260,10 @@ def backfill_all_days(
     for name in DAILY_DATASETS:
         if resume and ledger.done(name):
             continue
+        # An interrupted write must not pass for the committed one it replaces.
+        ledger.mark(name, "writing")
         lake.write_daily_dataset(plans[name](), root, name)
-        ledger.mark(name)
+        ledger.mark(name, "committed")
     return manifest(spark, root)
 
 

@@ -117,11 +117,6 @@ def dataset_day_paths(orders: DataFrame, datasets: Sequence[str] = DAILY_DATASET
     )
 
 
-#: Below this many distinct values a sketch's relative error is not small enough
-#: to promise 5% on every group, so such groups are counted exactly.  Counting
-#: them is cheap precisely because they are small.
-EXACT_BELOW = 10_000
-
 #: log2 of the HLL sketch size: 2^14 slots, about 0.8% relative standard error,
 #: a few kilobytes per group, merged map-side before any shuffle.
 SKETCH_LG_K = 14
@@ -131,29 +126,12 @@ def _distinct_sketch(c: str, lg_k: int = SKETCH_LG_K):
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
 
 
-def approx_distinct_buyers_by_day(orders: DataFrame, lg_k: int = SKETCH_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Dated order rows per day and an estimate of the distinct buyers that day.
-
-    Each day gets an HLL sketch (``lg_k`` 14, a few kilobytes merged map-side).
-    Days whose estimate is below ``exact_below`` are recounted exactly
-    with a two-level aggregate restricted to those days, so every day is within
-    5% (small days exactly).
-    """
-    dated = S.dated_orders(orders).select(DAY, "customer_id")
-    sketch = dated.groupBy(DAY).agg(
+def approx_distinct_buyers_by_day(orders: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Dated order rows per day and an estimate of the distinct buyers that day, from one sketch per day."""
+    return S.dated_orders(orders).groupBy(DAY).agg(
         F.count(F.lit(1)).alias("order_rows"),
-        _distinct_sketch("customer_id", lg_k).alias("_estimate"),
+        _distinct_sketch("customer_id", lg_k).cast("double").alias("buyers_estimate"),
     )
-    small_days = sketch.where(F.col("_estimate") < exact_below).select(DAY)
-    exact = (
-        dated.where(F.col("customer_id").isNotNull())
-        .join(small_days, DAY, "left_semi")
-        .select(DAY, "customer_id").distinct()
-        .groupBy(DAY).agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    out = sketch.join(exact, DAY, "left")
-    estimate = F.when(F.col("_estimate") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_estimate"))
-    return out.select(DAY, "order_rows", estimate.cast("double").alias("buyers_estimate"))
 
 
 #: Columns profiled by :func:`approx_key_cardinality`, per export.
@@ -166,14 +144,10 @@ PROFILED_COLUMNS: tuple[tuple[str, str], ...] = (
 )
 
 
-def approx_key_cardinality(
-    sources: Mapping[str, DataFrame], columns=PROFILED_COLUMNS, lg_k: int = SKETCH_LG_K, exact_below: int = EXACT_BELOW
-) -> DataFrame:
+def approx_key_cardinality(sources: Mapping[str, DataFrame], columns=PROFILED_COLUMNS, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact row and non-null counts and an estimated distinct count per profiled key column.
 
-    One pass per table computes all of its counts and sketches.  Columns whose
-    estimate is below ``exact_below`` are then recounted exactly, which is cheap
-    because they hold few distinct values; larger ones keep the sketch.
+    One pass per table computes all of its counts and sketches.
     """
     by_table: dict[str, list[str]] = {}
     for t, c in columns:
@@ -196,27 +170,4 @@ def approx_key_cardinality(
     sketched = parts[0]
     for p in parts[1:]:
         sketched = sketched.unionByName(p)
-    rows = sketched.collect()  # one row per profiled column
-    small = [(r["table_name"], r["column_name"]) for r in rows if r["distinct_estimate"] < exact_below]
-    exact = {}
-    if small:
-        per_table: dict[str, list[str]] = {}
-        for t, c in small:
-            per_table.setdefault(t, []).append(c)
-        counts = None
-        for t, cols in per_table.items():
-            agg = sources[t].agg(*[F.count_distinct(c).alias(f"_x{i}") for i, c in enumerate(cols)])
-            q = agg.select(F.explode(F.array(*[
-                F.struct(F.lit(t).alias("t"), F.lit(c).alias("c"), F.col(f"_x{i}").alias("n")) for i, c in enumerate(cols)
-            ])).alias("r")).select("r.*")
-            counts = q if counts is None else counts.unionByName(q)
-        exact = {(r["t"], r["c"]): r["n"] for r in counts.collect()}
-    spark = next(iter(sources.values())).sparkSession
-    out = [
-        (r["table_name"], r["column_name"], r["row_count"], r["non_null"],
-         float(exact.get((r["table_name"], r["column_name"]), r["distinct_estimate"])))
-        for r in rows
-    ]
-    return spark.createDataFrame(
-        out, "table_name string, column_name string, row_count bigint, non_null bigint, distinct_estimate double"
-    )
+    return sketched

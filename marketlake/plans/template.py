@@ -10,18 +10,32 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators import slicing as S
 from ..sources import exports as X
 from ..sources import lake
+from . import sales
 
 
 class Job:
-    """Base class: override :meth:`read`, :meth:`transform` and :meth:`write`."""
+    """Base class: override :meth:`read`, :meth:`transform` and :meth:`write`.
 
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
+    :meth:`tables` reads named exports and :meth:`save` writes a dataset, flat or
+    as one slice per purchase day.
+    """
+
+    def __init__(self, spark: SparkSession, source_root: str = "", root: str = ""):
+        self.spark, self.source_root, self.root = spark, source_root, root
+
+    def tables(self, *names: str) -> dict[str, DataFrame]:
+        """The named exports of the source folder."""
+        return X.read_exports(self.spark, self.source_root, names)
+
+    def save(self, df: DataFrame, dataset: str, by_day: bool = False) -> DataFrame:
+        """Replace a dataset below the lake root and return it as stored."""
+        if not by_day:
+            return self.spark.read.schema(df.schema).parquet(lake.write_snapshot(df, f"{self.root}/{dataset}"))
+        lake.write_daily_dataset(df, self.root, dataset)
+        return lake.read_daily_dataset(self.spark, self.root, dataset, df.schema).select(*df.columns)
 
     def read(self) -> Mapping[str, DataFrame]:
         raise NotImplementedError
@@ -38,28 +52,13 @@ class Job:
 
 
 class SellerDailySales(Job):
-    """Sales of each seller on each purchase day: lines sold, revenue and freight.
-
-    Reads the order and line exports, files lines under their order's purchase
-    day and aggregates them; the result is written partitioned by day and read
-    back.  The aggregate is partial per task before its shuffle.
-    """
-
-    def __init__(self, spark: SparkSession, source_root: str, root: str, dataset: str = "seller-daily-sales"):
-        super().__init__(spark)
-        self.source_root, self.root, self.dataset = source_root, root, dataset
+    """Sales of each seller on each purchase day, stored as one slice per day."""
 
     def read(self):
-        return X.read_exports(self.spark, self.source_root, ["shop_orders", "order_items"])
+        return self.tables("shop_orders", "order_items")
 
     def transform(self, inputs):
-        lines = S.children_by_day(inputs["order_items"], S.order_days(S.dated_orders(inputs["shop_orders"])))
-        return lines.groupBy("seller_id", S.DAY).agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("price").alias("revenue"),
-            F.sum("freight_value").alias("freight"),
-        )
+        return sales.seller_daily_sales(inputs["shop_orders"], inputs["order_items"])
 
     def write(self, result):
-        lake.write_daily_dataset(result, self.root, self.dataset)
-        return lake.read_daily_dataset(self.spark, self.root, self.dataset, result.schema).select(*result.columns)
+        return self.save(result, "seller-daily-sales", by_day=True)

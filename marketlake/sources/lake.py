@@ -21,7 +21,6 @@ from __future__ import annotations
 import contextlib
 import datetime as _dt
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +50,7 @@ def lake_root(spark: SparkSession, source_root: str | None = None) -> str:
         raise RuntimeError(
             f"set {LAKE_ROOT_CONF} or spark.checkpoint.dir to a shared folder for the lake"
         )
-    tag = hashlib.sha1(os.path.abspath(source_root or "").encode()).hexdigest()[:12] if source_root else "default"
+    tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12] if source_root else "default"
     return f"{shared.rstrip('/')}/marketlake-lake-{tag}"
 
 

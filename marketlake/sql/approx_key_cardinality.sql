@@ -1,4 +1,4 @@
--- Row, non-null and distinct counts of the profiled key columns (exact; the job's estimate is exact below 10,000).
+-- Row, non-null and distinct counts of the profiled key columns (exact; the job estimates them).
 SELECT 'shop_orders' AS table_name, 'order_id' AS column_name, count(*) AS row_count, count(order_id) AS non_null, CAST(count(DISTINCT order_id) AS DOUBLE) AS distinct_estimate FROM shop_orders
 UNION ALL SELECT 'shop_orders' AS table_name, 'customer_id' AS column_name, count(*) AS row_count, count(customer_id) AS non_null, CAST(count(DISTINCT customer_id) AS DOUBLE) AS distinct_estimate FROM shop_orders
 UNION ALL SELECT 'order_items' AS table_name, 'order_id' AS column_name, count(*) AS row_count, count(order_id) AS non_null, CAST(count(DISTINCT order_id) AS DOUBLE) AS distinct_estimate FROM order_items

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,23 +57,32 @@ def test_backfill_replaces_vanished_days(spark, src, tmp_path):
     assert days == {dt.date(2020, 1, 1), dt.date(2020, 1, 2)}
 
 
-def test_resume_after_interruption(spark, src, tmp_path):
+def test_resume_after_interruption(spark, src, tmp_path, monkeypatch):
     root = str(tmp_path / "lake")
-    D.backfill_all_days(spark, src, root)
-    # Simulate a run stopped while writing 'sellers': its marker and the later ones
-    # are missing, the dataset holds a stale copy plus uncommitted task output.
-    fp = D.input_fingerprint(spark, {k: src[k] for k in sorted(src)})
-    for name in ("sellers", "products"):
-        shutil.rmtree(os.path.join(root, "_runs", fp, name))
-    shutil.rmtree(os.path.join(root, "products"))
-    os.makedirs(os.path.join(root, "sellers", "_temporary", "0"), exist_ok=True)
-    with open(os.path.join(root, "sellers", "_temporary", "0", "part-partial.parquet"), "w") as f:
-        f.write("partial")
-    manifest = D.backfill_all_days(spark, src, root, resume=True)
-    assert _manifest(manifest) == _expected_manifest()
+    for name, df in src.items():
+        df.write.parquet(str(tmp_path / name))
+    stored = {name: spark.read.parquet(str(tmp_path / name)) for name in src}
+    D.backfill_all_days(spark, stored, root)
+    write = lake.write_daily_dataset
+
+    def stopped(df, root, dataset):
+        if dataset == "order-items":
+            write(df.limit(0), root, dataset)
+            raise RuntimeError("stopped while writing")
+        return write(df, root, dataset)
+
+    # A second run over the same exports stops after the old lines are gone.
+    monkeypatch.setattr(lake, "write_daily_dataset", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        D.backfill_all_days(spark, stored, root)
+    monkeypatch.setattr(lake, "write_daily_dataset", write)
+    assert _manifest(D.backfill_all_days(spark, stored, root, resume=True)) == _expected_manifest()
     assert _lake_by_day(spark, root, D._dataset_schemas(src)) == _expected()
-    again = D.backfill_all_days(spark, src, root, resume=True)
-    assert _manifest(again) == _expected_manifest()
+
+
+def test_inputs_that_are_not_stored_cannot_be_resumed(spark, src, tmp_path):
+    with pytest.raises(ValueError, match="stored"):
+        D.backfill_all_days(spark, src, str(tmp_path / "lake"), resume=True)
 
 
 def test_extract_day_equals_backfill_slice(spark, src, tmp_path):

@@ -29,5 +29,11 @@ def test_job_matches_reference_sql(spark, name, scale):
     df = getattr(jobs, name)(spark, root)
     got = rows_of_spark(df)
     want = rows_of_duck(duck(root), SQL[name])
+    if name.startswith("approx_"):
+        # The last column is an estimate; the SQL counts exactly.
+        by_key = {row[:-1]: row[-1] for row in want}
+        assert sorted(map(repr, by_key)) == sorted(repr(row[:-1]) for row in got)
+        assert all(abs(row[-1] - by_key[row[:-1]]) <= 0.05 * by_key[row[:-1]] for row in got)
+        return
     assert_same_multiset(got, want, f"{name}@{scale}")
     assert len(df.columns) == len(duck(root).execute(SQL[name]).description)

@@ -15,11 +15,11 @@ def _one(spark, values, ddl):
 
 
 def test_int_conversion(spark):
-    df = _one(spark, ["2147483647", "2147483648", "2.0", "-5", None], "v string")
+    df = _one(spark, ["2147483647", "2147483648", "2.0", "-5", None, "0" * 24 + "7", "12\n"], "v string")
     got = [(r[0], r[1]) for r in df.select(
         C.to_int(F.col("v"), df.schema["v"].dataType),
         C.type_violation(F.col("v"), "int", df.schema["v"].dataType)).collect()]
-    assert got == [(2147483647, False), (None, True), (None, True), (-5, False), (None, False)]
+    assert got == [(2147483647, False), (None, True), (None, True), (-5, False), (None, False), (7, False), (None, True)]
 
 
 def test_money_rounds_half_away_from_zero(spark):
@@ -31,9 +31,9 @@ def test_money_rounds_half_away_from_zero(spark):
 
 def test_timestamp_conversion(spark):
     df = _one(spark, ["2017-1-2 3:04:05", "2023-02-30 10:11:12", "07/04/2023 13:00", "N/A",
-                      "0000-00-00 00:00:00", "2023-01-01 10:00:60", None], "v string")
+                      "0000-00-00 00:00:00", "2023-01-01 10:00:60", None, "2023-01-01 10:00:00\n"], "v string")
     got = [r[0] for r in df.select(C.type_violation(F.col("v"), "timestamp", df.schema["v"].dataType)).collect()]
-    assert got == [False, True, True, True, True, True, False]
+    assert got == [False, True, True, True, True, True, False, True]
 
 
 def test_max_length_counts_characters_and_cuts_trailing_spaces(spark):
