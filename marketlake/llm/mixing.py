@@ -35,10 +35,9 @@ def repetition_rates(docs: DataFrame, source_col: str, weights: DataFrame) -> Da
     known = counts.join(weights, counts.source.eqNullSafe(weights.source), "left").select(
         counts.source, "n", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)).alias("weight")
     )
-    total = known.agg(F.sum("n").alias("all_n"), F.sum("weight").alias("all_weight"))
-    rates = known.join(F.broadcast(total)).select(
-        "source", F.coalesce(F.try_divide(F.col("weight") * F.col("all_n"), F.col("all_weight") * F.col("n")), F.lit(0.0)).alias("rate")
-    )
+    total = known.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight")).first()
+    rate = F.try_divide(F.col("weight") * F.lit(total["n"]), F.col("n") * F.lit(total["weight"]))
+    rates = known.select("source", F.coalesce(rate, F.lit(0.0)).alias("rate"))
     # Probabilities come from their logarithms, so large rates do not underflow; the tail beyond is below 1e-15.
     most = (F.col("rate") + 12 * F.sqrt("rate") + 20).cast("int")
     step = lambda s, k: F.struct(
