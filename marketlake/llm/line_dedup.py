@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from .frames import column, small_side
 
-_LAST = 2**63 - 1
+#: Bits of a line's number, and of the mark that tells texts with the same id apart.
+_LINE_BITS, _MARK_BITS = 31, 28
 
 
 def _hash(*parts: Column) -> Column:
@@ -27,16 +28,26 @@ def _hash(*parts: Column) -> Column:
     return F.shiftright(F.xxhash64(*parts), 24)
 
 
+def _document(docs: DataFrame, id_col: str, text_col: str) -> list[Column]:
+    """(at, mark): where a document stands, and a mark of its text for ids that several texts share.
+
+    Rows without an id stand last, in the order of a hash of their text.
+    """
+    text = F.xxhash64(column(docs, text_col).cast("string"))
+    last = F.lit(1 << 62) + F.shiftrightunsigned(text, 2)
+    return [F.coalesce(column(docs, id_col).cast("long"), last).alias("at"), text.bitwiseAND(F.lit((1 << _MARK_BITS) - 1)).alias("mark")]
+
+
 def _with_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(at, line_no, line, n): `n` counts the words; rows without an id sort last."""
-    at = F.coalesce(column(docs, id_col).cast("long"), F.lit(_LAST)).alias("at")
-    lines = docs.select(at, F.posexplode(F.split(column(docs, text_col).cast("string"), "\n")).alias("line_no", "line"))
-    return lines.withColumn("n", _count("line", " ") + 1)
+    """(at, spot, line, n): `spot` joins the text's mark and the line number, `n` counts the words."""
+    lines = docs.select(*_document(docs, id_col, text_col), F.posexplode(F.split(column(docs, text_col).cast("string"), "\n")).alias("line_no", "line"))
+    spot = F.shiftleft("mark", _LINE_BITS) + F.col("line_no")
+    return lines.select("at", spot.alias("spot"), "line", (_count("line", " ") + 1).alias("n"))
 
 
 def _place() -> Column:
     """A line's position in the corpus as one number, which aggregates sort by without objects."""
-    return (F.col("at").cast("decimal(20,0)") * F.lit(1 << 31) + F.col("line_no")).cast("decimal(38,0)")
+    return (F.col("at").cast("decimal(20,0)") * F.lit(1 << (_LINE_BITS + _MARK_BITS)) + F.col("spot")).cast("decimal(38,0)")
 
 
 def _count(text: str, mark: str) -> Column:
@@ -90,9 +101,10 @@ def _one_word_apart(x: str, y: str) -> Column:
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int = 5) -> DataFrame:
-    """(at, line_no) of every line that an earlier line repeats, exactly or but for one word.
+    """(at, mark, line_no) of every line that repeats an earlier line, exactly or but for one word.
 
-    Earlier means a smaller document id, then a smaller line number.  Lines of
+    `at` is the document's id and `mark` tells different texts with the same id
+    apart.  Earlier means a smaller id, then mark, then line number.  Lines of
     fewer than `min_words` words (parts between single spaces) are never reported.
     """
     lines = _with_lines(docs, id_col, text_col).where(F.col("n") >= min_words)
@@ -102,7 +114,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     lines = lines.withColumns(halves)
     keys = {f"{h}_first": F.xxhash64(F.lit("first"), h, half(h)) for h in halves}
     keys |= {f"{h}_last": F.xxhash64(F.lit("last"), h, half("-" + h)) for h in halves}
-    known = lines.select("at", "line_no", *_identity(), *[e.alias(k) for k, e in keys.items()]).checkpoint()
+    known = lines.select("at", "spot", *_identity(), *[e.alias(k) for k, e in keys.items()]).checkpoint()
     distinct = (
         known.groupBy("a", "b")
         .agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("n"), *[F.any_value(k).alias(k) for k in keys])
@@ -113,7 +125,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     shared = halved.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     suspects = halved.join(shared, "half", "left_semi").select("a", "b").distinct().checkpoint()
     texts = (
-        lines.select("at", "line_no", F.split("line", " ").alias("words"))
+        lines.select("at", "spot", F.split("line", " ").alias("words"))
         .withColumn("first", _place())
         .join(small_side(distinct.join(suspects, ["a", "b"]).select("first").checkpoint()), "first")
         .select("first", "words")
@@ -137,10 +149,10 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     )
     repeats = distinct.select("a", "b", "first", "n").join(near, "first", "left").where("n > 1 or near").select("a", "b", "first", "near")
     return (
-        known.select("at", "line_no", "a", "b")
+        known.select("at", "spot", "a", "b")
         .join(repeats, ["a", "b"])
         .where(F.col("near") | (_place() > F.col("first")))
-        .select("at", "line_no")
+        .select("at", F.shiftright("spot", _LINE_BITS).alias("mark"), F.col("spot").bitwiseAND(F.lit((1 << _LINE_BITS) - 1)).cast("int").alias("line_no"))
     )
 
 
@@ -148,15 +160,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words:
     """The documents with repeated lines taken out of their text, the earliest of each kept.
 
     Adds `n_lines` and `n_removed`.  Null texts stay null (with no lines) and
-    other columns are unchanged.  Rows that repeat an id count as one document.
+    other columns are unchanged.  Rows that repeat both id and text count as one
+    document; other texts with that id, or without one, are documents of their own.
     """
     names = docs.columns
     removed = (
-        repeated_lines(docs, id_col, text_col, min_words).distinct().groupBy("at").agg(F.collect_list("line_no").alias("removed")).checkpoint()
+        repeated_lines(docs, id_col, text_col, min_words).distinct().groupBy("at", "mark").agg(F.collect_list("line_no").alias("removed")).checkpoint()
     )
     text = column(docs, text_col)
-    packed = docs.select(F.struct(*[column(docs, c) for c in names]).alias("row"), F.coalesce(column(docs, id_col).cast("long"), F.lit(_LAST)).alias("at"), text.cast("string").alias("text"))
-    joined = packed.join(small_side(removed, 500_000), "at", "left").withColumn("n_lines", F.coalesce(_count("text", "\n") + 1, F.lit(0)))
+    packed = docs.select(F.struct(*[column(docs, c) for c in names]).alias("row"), *_document(docs, id_col, text_col), text.cast("string").alias("text"))
+    joined = packed.join(small_side(removed, 500_000), ["at", "mark"], "left").withColumn("n_lines", F.coalesce(_count("text", "\n") + 1, F.lit(0)))
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines") - 1), "removed")
     left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n"))

@@ -94,12 +94,19 @@ def test_repeated_lines_match_brute_force(spark):
         return len(a) == len(b) + 1 and any(a[:k] + a[k + 1 :] == b for k in range(len(a)))
 
     want = {place for j, (place, line) in enumerate(lines) if any(near(lines[i][1], line) for i in range(j))}
-    assert {tuple(r) for r in repeated_lines(docs(spark, texts), "doc_id", "text").collect()} == want
+    assert {(r.at, r.line_no) for r in repeated_lines(docs(spark, texts), "doc_id", "text").collect()} == want
     cleaned = {r.doc_id: r for r in drop_repeated_lines(docs(spark, texts), "doc_id", "text").collect()}
     for k, t in texts:
         assert cleaned[k].text == "\n".join(x for n, x in enumerate(t.split("\n")) if (k, n) not in want)
 
 
+def test_repeated_lines_of_texts_that_share_an_id(spark):
+    lines = ["one two three four five", "six seven eight nine ten", "red green blue white black", "north south east west up"]
+    texts = [(1, lines[0]), (5, lines[0]), (5, lines[1]), (5, lines[1]), (None, lines[0] + "\n" + lines[2]), (None, lines[3] + "\n" + lines[1])]
+    cleaned = drop_repeated_lines(docs(spark, texts), "doc_id", "text").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in cleaned) == sorted([(1, lines[0]), (5, ""), (5, lines[1]), (5, lines[1]), (0, lines[2]), (0, lines[3])])
+
+
 def test_leaks_need_consistent_values(spark):
     items = spark.createDataFrame(
         [(1, "A farmer named Anna has 12 apples and gives 5 apples to her friend Bob, how many of the 12 apples are left?"), (2, None), (3, "too short")],
