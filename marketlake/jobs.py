@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of raw exports.
 
 Every job takes a Spark session and ``source_root``, the folder holding one
-``{table}.parquet`` per export, and returns a DataFrame.  Jobs that write to the
+``{table}.parquet`` or ``{table}.csv`` per export, and returns a DataFrame.  Jobs that write to the
 lake put it under :func:`marketlake.sources.lake.lake_root` and return what they
 committed (a manifest, counts or the rows set aside).  Jobs that take a day use
 the middle of the purchase-day range unless a day is given.
@@ -181,7 +181,7 @@ def approx_key_cardinality(spark: SparkSession, source_root: str) -> DataFrame:
 
 def load_sources(spark: SparkSession, source_root: str) -> DataFrame:
     """Read the nine exports by column name, register them as views and count them."""
-    frames = _read(spark, source_root, *X.EXTRACTION_SOURCES)
+    frames = {t: X.conform_export(X.read_stored_export(spark, source_root, t), t, fill=False) for t in X.EXTRACTION_SOURCES}
     X.register_exports(frames)
     return X.load_summary(frames)
 
@@ -396,7 +396,7 @@ def publish_lookups(spark: SparkSession, source_root: str) -> DataFrame:
     """Copy the category translation and geolocation exports to lookup snapshots."""
     from .plans import lookups
 
-    s = {t: spark.read.parquet(X.export_path(source_root, t)) for t in ("category_names", "geo_points")}
+    s = {t: X.read_stored_export(spark, source_root, t) for t in ("category_names", "geo_points")}
     return lookups.publish_lookups(spark, s, lake_root_for(spark, source_root))
 
 
@@ -404,7 +404,7 @@ def flat_snapshot_publish(spark: SparkSession, source_root: str) -> DataFrame:
     """Publish the two lookup snapshots flat under the lake root."""
     from .plans import lookups
 
-    s = {t: spark.read.parquet(X.export_path(source_root, t)) for t in ("category_names", "geo_points")}
+    s = {t: X.read_stored_export(spark, source_root, t) for t in ("category_names", "geo_points")}
     return lookups.publish_lookups(spark, s, lake_root_for(spark, source_root), flat=True)
 
 

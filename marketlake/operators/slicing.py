@@ -113,8 +113,18 @@ def first_seen_rows(facts: DataFrame, key: str, day_col: str = DAY) -> DataFrame
 
 
 def first_seen_rows_before(today: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """Single-day form: rows of ``today`` whose key appears in no row of ``history``."""
-    return today.join(history.select(key), key, "left_anti").select(*today.columns)
+    """Single-day form: rows of ``today`` whose key appears in no row of ``history``.
+
+    History is cut to the day's keys and then to one row per key, so a key with a
+    huge past costs no more than any other.
+    """
+    earlier = rows_with_keys(history.select(key), today, key).distinct()
+    return today.join(earlier, key, "left_anti").select(*today.columns)
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Those of ``rows`` whose key occurs in ``wanted``."""
+    return rows.join(wanted.select(key).distinct(), key, "left_semi").select(*rows.columns)
 
 
 def with_dimension(facts: DataFrame, dim: DataFrame, key: str, day_col: str = DAY) -> DataFrame:

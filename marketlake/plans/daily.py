@@ -26,11 +26,12 @@ keeps each job's lineage short and lets an interrupted run resume per dataset.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import hashlib
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +39,7 @@ from pyspark.sql import types as T
 from ..functions.dates import as_date, is_strict_timestamp
 from ..operators import slicing as S
 from ..sources import lake
+from ..sources.files import committed
 
 DAY = S.DAY
 
@@ -195,10 +197,7 @@ class RunLedger:
         return f"{self.root}/_runs/{self.fingerprint}/{dataset}"
 
     def done(self, dataset: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self._path(dataset) + "/_SUCCESS")
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(p)) and self.spark.read.schema("state string").json(self._path(dataset)).first().state == "committed"
+        return committed(self.spark, self._path(dataset)) and self.spark.read.schema("state string").json(self._path(dataset)).first().state == "committed"
 
     def mark(self, dataset: str, state: str) -> None:
         """Record that a dataset is being written, or that it is committed."""
@@ -206,17 +205,18 @@ class RunLedger:
             .coalesce(1).write.mode("overwrite").json(self._path(dataset))
 
 
-def input_fingerprint(spark: SparkSession, frames: Mapping[str, DataFrame]) -> str:
-    """Fingerprint of the input files: their paths, sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha1()
+def input_fingerprint(frames: Mapping[str, DataFrame]) -> str | None:
+    """Fingerprint of the input files (paths, sizes, modification times), or None if some input is not read from files."""
+    parts = []
     for name in sorted(frames):
-        for f in sorted(frames[name].inputFiles()):
-            p = jvm.org.apache.hadoop.fs.Path(f)
-            st = p.getFileSystem(conf).getFileStatus(p)
-            h.update(f"{name}|{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
-    return h.hexdigest()[:16]
+        try:
+            files = frames[name].select(*[f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")])
+        except AnalysisException:
+            return None
+        each = files.distinct().select(F.xxhash64(*files.columns).cast("decimal(38,0)").alias("file"))
+        parts.append(each.agg(F.lit(name).alias("name"), F.sum("file").cast("string").alias("files")))
+    rows = functools.reduce(DataFrame.union, parts).collect()
+    return hashlib.sha1(repr(sorted(map(tuple, rows), key=str)).encode()).hexdigest()[:16]
 
 
 def _dataset_schemas(sources: Mapping[str, DataFrame]) -> dict[str, T.StructType]:
@@ -236,12 +236,13 @@ def backfill_all_days(
     kept, so a stopped run finishes without redoing work; partial output of the
     stopped run is discarded by the rewrite of its dataset.
     """
-    if resume and not all(df.inputFiles() for df in sources.values() if not df.isEmpty()):
+    fingerprint = input_fingerprint(sources)
+    if resume and fingerprint is None:
         raise ValueError("only a backfill of stored exports can be resumed: changes to other inputs go unnoticed")
     orders = sources["shop_orders"]
     assert_purchase_times_parse(orders)
     schemas = _dataset_schemas(sources)
-    ledger = RunLedger(spark, root, input_fingerprint(spark, {k: sources[k] for k in sorted(sources)}))
+    ledger = RunLedger(spark, root, fingerprint or "unstored")
 
     def written(name: str) -> DataFrame:
         return lake.read_daily_dataset(spark, root, name, schemas[name]).select(*schemas[name].fieldNames())
@@ -285,47 +286,50 @@ def extract_day(
     today = S.orders_on_day(orders, day).withColumn(DAY, F.lit(day))
     if not today.limit(1).collect():
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    history = S.orders_before_day(orders, day)
-    today_days = S.order_days(today)
-    items_today = S.children_by_day(sources["order_items"], today_days)
-    items_history = S.history_items(sources["order_items"], orders, day)
+    schemas = _dataset_schemas(sources)
+
+    def written(name: str) -> DataFrame:
+        return spark.read.schema(schemas[name]).parquet(lake.day_dir(root, name, day))
+
+    def first_seen(fact: str, key: str, dim: str) -> DataFrame:
+        facts = written(fact).select(key, DAY)
+        if fact == "orders":
+            history = S.orders_before_day(orders, day)
+        else:
+            # Only lines that share a key with the day's can matter.
+            history = S.history_items(S.rows_with_keys(sources["order_items"], facts, key), orders, day)
+        return S.with_dimension(S.first_seen_rows_before(facts, history, key), sources[dim], key)
+
+    # Later slices read the earlier ones back, so each plan starts from one day's rows.
     slices = {
-        "orders": today,
-        **{n: S.children_by_day(sources[src], today_days) for n, src in CHILD_SOURCES.items()},
-        "customers": S.with_dimension(
-            S.first_seen_rows_before(today.select("customer_id", DAY), history, "customer_id"),
-            sources["buyers"], "customer_id"),
-        "sellers": S.with_dimension(
-            S.first_seen_rows_before(items_today.select("seller_id", DAY), items_history, "seller_id"),
-            sources["merchants"], "seller_id"),
-        "products": S.with_dimension(
-            S.first_seen_rows_before(items_today.select("product_id", DAY), items_history, "product_id"),
-            sources["catalog_products"], "product_id"),
+        "orders": lambda: today,
+        **{n: (lambda src=src: S.children_by_day(sources[src], S.order_days(written("orders")))) for n, src in CHILD_SOURCES.items()},
+        **{n: (lambda args=args: first_seen(*args)) for n, args in FIRST_SEEN.items()},
     }
     rows = []
     for name in DAILY_DATASETS:
-        path = lake.overwrite_day_slice(slices[name], root, name, day)
-        rows.append((name, day, spark.read.schema(slices[name].schema).parquet(path).count()))
+        lake.overwrite_day_slice(slices[name](), root, name, day)
+        rows.append((name, day, written(name).count()))
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
-_DAY_FILE = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/[^/]+$")
+def _last_files(rows: DataFrame) -> DataFrame:
+    """(day, file): one file name per day, which changes whenever the day is rewritten."""
+    return rows.groupBy(DAY).agg(F.max("_metadata.file_path").alias("file"))
 
 
-def _day_files(spark: SparkSession, root: str, name: str, schema: T.StructType, since: _dt.date) -> dict:
-    """Committed files of each day folder on or after ``since`` (a driver-side listing, no job)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(lake.dataset_path(root, name))
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return {}
-    out: dict[_dt.date, set[str]] = {}
-    for f in lake.read_daily_dataset(spark, root, name, schema).inputFiles():
-        m = _DAY_FILE.search(f)
-        if m:
-            d = _dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
-            if d >= since:
-                out.setdefault(d, set()).add(f)
-    return out
+def _untouched_days(before: DataFrame, after: DataFrame) -> list[_dt.date]:
+    """Days whose files a write left as they were: the new rows do not fall on them any more."""
+    return sorted(r[0] for r in before.join(after, [DAY, "file"]).select(DAY).collect())
+
+
+def _holds_days_before(spark: SparkSession, orders: DataFrame, root: str, cutoff: _dt.date) -> bool:
+    """Whether all datasets are committed and hold the orders of every day before ``cutoff``."""
+    if not all(committed(spark, lake.dataset_path(root, name)) for name in DAILY_DATASETS):
+        return False
+    stored = lake.day_counts(spark, root, ["orders"]).select(DAY, "row_count")
+    given = S.dated_orders(orders).groupBy(DAY).agg(F.count(F.lit(1)).alias("row_count"))
+    return given.where(F.col(DAY) < F.lit(cutoff)).join(stored, [DAY, "row_count"], "left_anti").isEmpty()
 
 
 def incremental_extract(
@@ -336,26 +340,41 @@ def incremental_extract(
 ) -> DataFrame:
     """Add every day on or after ``cutoff`` to a lake that holds the days before it.
 
-    First-seen slices still compare with all earlier days, including those before
-    the cutoff; the day restriction is applied after the first-seen step.  Only day
-    folders on or after the cutoff are rewritten: the dynamic overwrite replaces
-    every day the new rows fall on, and a day folder it left untouched (same
-    files before and after) has no rows any more, so it is overwritten empty.
+    Only orders from the cutoff on are joined to their lines, payments and reviews.
+    First-seen slices compare with the earlier days stored in the lake.  Only day
+    folders on or after the cutoff are rewritten, and one that has no rows any
+    more is left empty.  A lake that lacks earlier days is filled from the start.
     """
     cutoff = as_date(cutoff)
     orders = sources["shop_orders"]
     assert_purchase_times_parse(orders)
-    full = build_daily_datasets(sources)
+    if not _holds_days_before(spark, orders, root, cutoff):
+        backfill_all_days(spark, sources, root)
+        return manifest(spark, root, since=cutoff)
+    schemas = _dataset_schemas(sources)
+    is_new = F.col(DAY) >= F.lit(cutoff)
+
+    def written(name: str) -> DataFrame:
+        return lake.read_daily_dataset(spark, root, name, schemas[name])
+
+    def first_seen(fact: str, key: str, dim: str) -> DataFrame:
+        facts = written(fact).select("order_id", key, DAY)
+        unseen = S.first_seen_rows_before(facts.where(is_new), facts.where(~is_new), key)
+        return first_day_records(unseen, key, sources[dim])
+
+    plans = {
+        "orders": lambda: S.dated_orders(orders).where(is_new),
+        **{
+            n: (lambda src=src: S.children_by_day(sources[src], S.order_days(written("orders").where(is_new))))
+            for n, src in CHILD_SOURCES.items()
+        },
+        **{n: (lambda args=args: first_seen(*args)) for n, args in FIRST_SEEN.items()},
+    }
     for name in DAILY_DATASETS:
-        schema = full[name].schema
-        before = _day_files(spark, root, name, schema, cutoff)
-        lake.overwrite_days(full[name].where(F.col(DAY) >= F.lit(cutoff)), root, name)
-        if before:
-            after = _day_files(spark, root, name, schema, cutoff)
-            empty = spark.createDataFrame([], schema)
-            for day, files in sorted(before.items()):
-                if after.get(day) == files:
-                    lake.overwrite_day_slice(empty, root, name, day)
+        before = _last_files(written(name).where(is_new)).checkpoint()
+        lake.overwrite_days(plans[name](), root, name)
+        for day in _untouched_days(before, _last_files(written(name).where(is_new))):
+            lake.overwrite_day_slice(spark.createDataFrame([], schemas[name]), root, name, day)
     return manifest(spark, root, since=cutoff)
 
 
@@ -395,29 +414,13 @@ def date_first_layout(
     """
     assert_purchase_times_parse(sources["shop_orders"])
     full = build_daily_datasets(sources)
+
+    def files(name: str) -> DataFrame:
+        return _last_files(lake.read_day_first(spark, root, name, full[name].schema))
+
     for name in DAILY_DATASETS:
-        before = _day_first_files(spark, root, name)
+        before = files(name).checkpoint() if lake.has_day_first(spark, root, name) else None
         lake.write_day_first(full[name], root, name)
-        if before:
-            after = _day_first_files(spark, root, name)
-            empty = spark.createDataFrame([], full[name].schema)
-            for day, files in sorted(before.items()):
-                if after.get(day) == files:
-                    empty.write.mode("overwrite").parquet(lake.day_first_dir(root, name, day))
+        for day in _untouched_days(before, files(name)) if before is not None else []:
+            spark.createDataFrame([], full[name].schema).write.mode("overwrite").parquet(lake.day_first_dir(root, name, day))
     return manifest_from_counts(lake.day_first_counts(spark, root))
-
-
-def _day_first_files(spark: SparkSession, root: str, name: str) -> dict:
-    """Committed files of each day folder of one dataset in the day-first layout."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return {}
-    pattern = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/dataset=" + re.escape(name) + r"/[^/]+$")
-    schema = T.StructType([T.StructField(DAY, T.DateType())])
-    out: dict[_dt.date, set[str]] = {}
-    for f in spark.read.schema(schema).option("recursiveFileLookup", True).parquet(root).inputFiles():
-        m = pattern.search(f)
-        if m:
-            out.setdefault(_dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))), set()).add(f)
-    return out

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from ..functions import conversions as C
 from ..operators.integrity import key_occurrences
 from ..operators.keys import assign_surrogate_keys
+from ..sources.files import committed, exists
 
 RULES = ("type", "max_length", "not_null", "primary_key", "unique", "foreign_key", "lowercase", "non_negative", "range")
 
@@ -175,13 +176,34 @@ TABLE_ORDER: tuple[str, ...] = tuple(sorted(CONTRACTS, key=lambda n: (CONTRACTS[
 # --------------------------------------------------------------------------- candidates
 
 
-def _codes(values: DataFrame, code_col: str, contract: Contract) -> DataFrame:
-    """Distinct non-null code texts numbered 1..n in code order, with a null description."""
-    distinct = values.where(F.col(code_col).isNotNull()).select(F.col(code_col).alias(contract.columns[1].name)).distinct()
-    numbered = assign_surrogate_keys(distinct, contract.generated, [contract.columns[1].name])
-    return numbered.select(
-        contract.generated, contract.columns[1].name, F.lit(None).cast("string").alias(contract.columns[2].name)
-    )
+#: Where each code table's texts come from: (export, column).
+CODE_TEXTS = {
+    "order_status_type": ("shop_orders", "order_status"),
+    "payment_type": ("order_payments", "payment_type"),
+    "product_category": ("catalog_products", "product_category_name"),
+    "origin": ("lead_contacts", "origin"),
+    "lead_type": ("won_deals", "lead_type"),
+}
+
+
+def _code_texts(sources: Mapping[str, DataFrame], table: str) -> DataFrame:
+    """The distinct non-null texts of a code table, under the table's own column name."""
+    export, text = CODE_TEXTS[table]
+    return sources[export].where(F.col(text).isNotNull()).select(F.col(text).alias(CONTRACTS[table].columns[1].name)).distinct()
+
+
+def _codes(texts: DataFrame, contract: Contract, known: DataFrame | None = None) -> DataFrame:
+    """Code texts with ids 1..n and a null description.
+
+    ``known`` codes, all of which must still be there, keep their ids and new ones follow.
+    """
+    ident, code, description = (c.name for c in contract.columns)
+    if known is None:
+        numbered = assign_surrogate_keys(texts, ident, [code])
+    else:
+        new = assign_surrogate_keys(texts.join(known, code, "left_anti"), ident, [code], start_after=known.select(ident))
+        numbered = known.select(ident, code).union(new.select(ident, code))
+    return numbered.select(ident, code, F.lit(None).cast("string").alias(description))
 
 
 def _mapped(df: DataFrame, text_col: str, codes: DataFrame, code_col: str, id_col: str, out: str) -> DataFrame:
@@ -203,35 +225,31 @@ def order_step_candidates(orders: DataFrame) -> DataFrame:
 
 
 class Candidates:
-    """Builds every table's candidate rows from the raw exports, with generated ids."""
+    """Builds every table's candidate rows from the raw exports, with generated ids.
 
-    def __init__(self, sources: Mapping[str, DataFrame]):
+    ``known`` holds codes of earlier loads whose ids stay as they are.
+    """
+
+    def __init__(self, sources: Mapping[str, DataFrame], known: Mapping[str, DataFrame] | None = None):
         self.s = sources
+        self._known = known or {}
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = getattr(self, f"_{name}")()
+            if name in CODE_TEXTS:
+                self._cache[name] = _codes(_code_texts(self.s, name), CONTRACTS[name], self._known.get(name))
+            else:
+                self._cache[name] = getattr(self, f"_{name}")()
         return self._cache[name]
 
+    def use_stored(self, name: str, stored: DataFrame) -> None:
+        """Take a table's candidates from their stored copy from now on, whose size the planner knows."""
+        self._cache[name] = stored.select("source.*")
+
     def _location(self):
         return self.s["geo_points"].select("location_id", "city", "state").distinct()
 
-    def _order_status_type(self):
-        return _codes(self.s["shop_orders"], "order_status", CONTRACTS["order_status_type"])
-
-    def _payment_type(self):
-        return _codes(self.s["order_payments"], "payment_type", CONTRACTS["payment_type"])
-
-    def _product_category(self):
-        return _codes(self.s["catalog_products"], "product_category_name", CONTRACTS["product_category"])
-
-    def _origin(self):
-        return _codes(self.s["lead_contacts"], "origin", CONTRACTS["origin"])
-
-    def _lead_type(self):
-        return _codes(self.s["won_deals"], "lead_type", CONTRACTS["lead_type"])
-
     def _customer(self):
         return self.s["buyers"].select("customer_id", "location_id").distinct()
 
@@ -376,7 +394,7 @@ def check(contract: Contract, candidates: DataFrame, parents: Mapping[str, DataF
             keys = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_fk{i}"))
             keys = keys.withColumn(f"_fk_hit{i}", F.lit(True))
             out = out.join(keys, F.col(fk.column) == F.col(f"_fk{i}"), "left").drop(f"_fk{i}")
-            set_rules.setdefault("foreign_key", []).append(F.col(fk.column).isNotNull() & F.col(f"_fk_hit{i}").isNull())
+            set_rules.setdefault("foreign_key", []).append(F.col(f"source.`{fk.column}`").isNotNull() & F.col(f"_fk_hit{i}").isNull())
     failed = F.array_compact(F.array(*[
         F.when(_any(set_rules[r]), F.lit(r)) for r in RULES if r in set_rules
     ]))
@@ -433,6 +451,42 @@ def relational_path(root: str, table: str, kind: str = "valid") -> str:
     return f"{base}/{table}" if kind == "valid" else f"{base}/_{kind}/{table}"
 
 
+def _stored_codes(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """Ids and texts of a code table as last loaded, rejected codes included; None if it is not stored."""
+    path = relational_path(root, table, "checked")
+    if not committed(spark, path):
+        return None
+    ident, code = (c.name for c in CONTRACTS[table].columns[:2])
+    # The table is replaced while this is in use, so it needs a copy.
+    return spark.read.parquet(path).select(f"source.{ident}", f"source.{code}").checkpoint()
+
+
+def _plan_reload(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, tables) -> tuple[set[str], dict[str, DataFrame]]:
+    """The tables to load for ``tables``, and the codes that keep their ids.
+
+    A code that vanished leaves a gap, so its table is numbered anew; then every
+    stored table that refers to it has to be loaded again as well.
+    """
+    wanted: set[str] = set()
+    known: dict[str, DataFrame] = {}
+    renumbered: set[str] = set()
+    more = set(tables)
+    while more - wanted:
+        new = {n for t in more for n in needed_tables(t)} - wanted
+        wanted |= new
+        for name in new & CODE_TEXTS.keys():
+            codes = _stored_codes(spark, root, name)
+            if codes is not None and codes.join(_code_texts(sources, name), CONTRACTS[name].columns[1].name, "left_anti").isEmpty():
+                known[name] = codes
+            else:
+                renumbered.add(name)
+        more = {
+            n for n, c in CONTRACTS.items()
+            if any(fk.parent in renumbered for fk in c.foreign_keys) and exists(spark, relational_path(root, n, "checked"))
+        }
+    return wanted, known
+
+
 def run_validation(
     spark: SparkSession, sources: Mapping[str, DataFrame], root: str, tables=None
 ) -> dict[str, DataFrame]:
@@ -441,13 +495,12 @@ def run_validation(
     For each table the checked candidates are written once; valid rows (replacing
     the old table) and rejected rows with their failed rule names are split from
     that stored copy.  Children are then checked against the committed valid rows
-    of their parents, which keeps every plan's lineage one level deep.  Returns
-    the stored checked rows per table.
+    of their parents, which keeps every plan's lineage one level deep.  Codes
+    keep the ids of earlier loads; where they cannot, the stored tables that use
+    them are loaded again too.  Returns the stored checked rows per table.
     """
-    wanted = set()
-    for t in tables or TABLE_ORDER:
-        wanted.update(needed_tables(t))
-    cands = Candidates(sources)
+    wanted, known = _plan_reload(spark, sources, root, tables or TABLE_ORDER)
+    cands = Candidates(sources, known)
     valid: dict[str, DataFrame] = {}
     stored: dict[str, DataFrame] = {}
     for name in TABLE_ORDER:
@@ -456,6 +509,8 @@ def run_validation(
         contract = CONTRACTS[name]
         check(contract, cands[name], valid).write.mode("overwrite").parquet(relational_path(root, name, "checked"))
         stored[name] = spark.read.parquet(relational_path(root, name, "checked"))
+        if name in CODE_TEXTS:
+            cands.use_stored(name, stored[name])
         valid_rows(stored[name], contract).write.mode("overwrite").parquet(relational_path(root, name))
         rejected_rows(stored[name]).write.mode("overwrite").parquet(relational_path(root, name, "rejected"))
         valid[name] = spark.read.schema(contract.schema).parquet(relational_path(root, name))

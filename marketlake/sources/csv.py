@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .exports import EXPORT_SCHEMAS, conform_export
-
 #: A text no export contains, so that ``""`` is not mistaken for null.
 _NULL_SENTINEL = "\u0000<null>\u0000"
 
@@ -22,12 +20,14 @@ def csv_scan(
     path: str,
     schema: T.StructType | None = None,
     multiline: bool = False,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Read CSV with a header.
 
     With ``schema`` the columns are checked against the header by name
     (``enforceSchema=False``); without it every column is read as text, which
-    keeps leading zeros and timestamp text intact.  ``multiline`` allows quoted
+    keeps leading zeros and timestamp text intact, unless ``infer_types`` asks
+    for one more pass over the file that finds the types.  ``multiline`` allows quoted
     line breaks but makes each file a single split, so use it for free text only.
     """
     reader = (
@@ -38,6 +38,7 @@ def csv_scan(
         .option("nullValue", _NULL_SENTINEL)
         .option("emptyValue", "")
         .option("multiLine", multiline)
+        .option("inferSchema", infer_types and schema is None)
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -45,9 +46,3 @@ def csv_scan(
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv(path)
-
-
-def read_export_csv(spark: SparkSession, path: str, table: str, multiline: bool = False) -> DataFrame:
-    """Read one export from CSV with its declared schema, bound by header name."""
-    text = csv_scan(spark, path, schema=None, multiline=multiline)
-    return conform_export(text, table) if table in EXPORT_SCHEMAS else text

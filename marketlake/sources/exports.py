@@ -1,6 +1,6 @@
 """The raw marketplace exports and how jobs read them.
 
-Each export is one table.  Columns bind by name, never by position: a reader
+Each export is one table, stored as ``{table}.parquet`` or ``{table}.csv``.  Columns bind by name, never by position: a reader
 selects the declared columns it needs and passes any others through untouched.
 A missing required column fails the read and names the table.
 """
@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .csv import csv_scan
+from .files import exists
+
 S, L, D = T.StringType(), T.LongType(), T.DoubleType()
 
 
@@ -80,6 +83,10 @@ EXTRACTION_SOURCES: tuple[str, ...] = (
 )
 
 
+#: Exports with free text, whose CSV fields may hold line breaks.
+FREE_TEXT_EXPORTS = frozenset({"order_reviews"})
+
+
 class MissingColumnError(ValueError):
     """An export lacks a column the jobs require."""
 
@@ -93,12 +100,12 @@ def require_columns(df: DataFrame, table: str, required: Iterable[str] | None =
     return df
 
 
-def conform_export(df: DataFrame, table: str) -> DataFrame:
+def conform_export(df: DataFrame, table: str, fill: bool = True) -> DataFrame:
     """Bind an export's columns by name and give declared columns their declared types.
 
     Declared columns come first in their declared order; extra columns follow,
     untouched.  Declared columns that are absent and not required are added as
-    nulls, so later plans can rely on the schema.
+    nulls, so later plans can rely on the schema, unless ``fill`` is off.
     """
     require_columns(df, table)
     schema = EXPORT_SCHEMAS.get(table)
@@ -116,7 +123,7 @@ def conform_export(df: DataFrame, table: str) -> DataFrame:
                 declared.append(F.when(~blank, F.col(f.name).cast(f.dataType)).alias(f.name))
             else:
                 declared.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
+        elif fill:
             declared.append(F.lit(None).cast(f.dataType).alias(f.name))
     extra = [F.col(c) for c in df.columns if c not in schema.fieldNames()]
     return df.select(*declared, *extra)
@@ -126,9 +133,22 @@ def export_path(source_root: str, table: str) -> str:
     return f"{source_root.rstrip('/')}/{table}.parquet"
 
 
+def read_export_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read one export from CSV with its declared types, bound by header name."""
+    return conform_export(csv_scan(spark, path, multiline=table in FREE_TEXT_EXPORTS), table)
+
+
+def read_stored_export(spark: SparkSession, source_root: str, table: str) -> DataFrame:
+    """One export exactly as stored: the Parquet file, or else the CSV file with every column as text."""
+    csv = f"{source_root.rstrip('/')}/{table}.csv"
+    if not exists(spark, export_path(source_root, table)) and exists(spark, csv):
+        return csv_scan(spark, csv, multiline=table in FREE_TEXT_EXPORTS)
+    return spark.read.parquet(export_path(source_root, table))
+
+
 def read_export(spark: SparkSession, source_root: str, table: str) -> DataFrame:
-    """Read one Parquet export lazily, bound by column name."""
-    return conform_export(spark.read.parquet(export_path(source_root, table)), table)
+    """Read one export lazily, bound by column name."""
+    return conform_export(read_stored_export(spark, source_root, table), table)
 
 
 def read_exports(spark: SparkSession, source_root: str, tables: Iterable[str]) -> dict[str, DataFrame]:

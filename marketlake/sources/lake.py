@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import padded_date_parts
+from .files import exists
 
 PARTITION_COLUMNS = ("year", "month", "day")
 DAY_FIRST_COLUMNS = ("year", "month", "day", "dataset")
@@ -162,6 +163,15 @@ def write_day_first(df: DataFrame, root: str, dataset: str, compression: str = "
     return root
 
 
+def _day_first_slices(root: str, dataset: str) -> str:
+    return f"{root.rstrip('/')}/year=*/month=*/day=*/dataset={dataset}"
+
+
+def has_day_first(spark: SparkSession, root: str, dataset: str) -> bool:
+    """Whether the day-first layout holds any day of a dataset."""
+    return exists(spark, _day_first_slices(root, dataset))
+
+
 def read_day_first(spark: SparkSession, root: str, dataset: str, schema: T.StructType) -> DataFrame:
     """Read one dataset back from the day-first layout, with its ``purchase_date``."""
     full = T.StructType(
@@ -170,7 +180,7 @@ def read_day_first(spark: SparkSession, root: str, dataset: str, schema: T.Struc
     return (
         spark.read.schema(full)
         .option("basePath", root)
-        .parquet(f"{root.rstrip('/')}/year=*/month=*/day=*/dataset={dataset}")
+        .parquet(_day_first_slices(root, dataset))
     )
 
 
@@ -180,13 +190,7 @@ def day_counts(spark: SparkSession, root: str, datasets) -> DataFrame:
     Only the ``purchase_date`` column is read; the dataset is taken from each
     file's path.  Datasets without committed files contribute no rows.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    paths = []
-    for name in datasets:
-        p = jvm.org.apache.hadoop.fs.Path(dataset_path(root, name))
-        if p.getFileSystem(conf).exists(p):
-            paths.append(dataset_path(root, name))
+    paths = [dataset_path(root, name) for name in datasets if exists(spark, dataset_path(root, name))]
     schema = T.StructType([T.StructField("purchase_date", T.DateType())])
     if not paths:
         return spark.createDataFrame([], "dataset string, purchase_date date, row_count bigint")

@@ -105,6 +105,14 @@ def test_incremental_extends_the_lake(spark, src, tmp_path):
     assert _lake_by_day(spark, root, D._dataset_schemas(src)) == _expected()
 
 
+def test_incremental_fills_a_lake_that_lacks_earlier_days(spark, src, tmp_path):
+    root = str(tmp_path / "lake")
+    cutoff = dt.date(2020, 1, 2)
+    D.extract_day(spark, src, root, DAYS[2])
+    assert _manifest(D.incremental_extract(spark, src, root, cutoff)) == [m for m in _expected_manifest() if m[1] >= cutoff]
+    assert _lake_by_day(spark, root, D._dataset_schemas(src)) == _expected()
+
+
 def test_bad_timestamp_fails_before_any_write_and_quarantine_sets_it_aside(spark, tmp_path):
     bad = golden.ORDERS + [("o10", "c3", "2020-02-30 00:00:00")]
     src = golden.sources(spark, bad)[0]

@@ -8,6 +8,7 @@ from marketlake.functions import conversions as C
 from marketlake.operators import integrity as I
 from marketlake.operators.keys import assign_surrogate_keys
 from marketlake.plans import relational as REL
+from marketlake.sources import exports as X
 
 
 def _one(spark, values, ddl):
@@ -97,6 +98,41 @@ def test_surrogate_keys_are_consecutive_after_existing(spark):
     assert [by_code[c] for c in sorted(by_code)] == ids
 
 
+def _order_sources(spark, orders):
+    orders = [(o, 1, status, "2020-01-01 10:00:00", None, None, None, None) for o, status in orders]
+    places = [(1, "01", 0.0, 0.0, "rio", "rj")]
+    return {
+        name: spark.createDataFrame(rows, X.EXPORT_SCHEMAS[name])
+        for name, rows in {"shop_orders": orders, "buyers": [(1, 1, "01", "rio", "rj"), (2**40, 5, "01", "rio", "rj")], "geo_points": places}.items()
+    }
+
+
+def test_codes_of_stored_rows_keep_their_meaning(spark, tmp_path):
+    root = str(tmp_path)
+
+    def stored_steps():
+        codes = spark.read.parquet(REL.relational_path(root, "order_status_type"))
+        steps = spark.read.parquet(REL.relational_path(root, "order_step")).join(codes, "order_status_type_id")
+        ids = sorted(r[0] for r in codes.select("order_status_type_id").collect())
+        return ids, {r.order_id: r.order_status_type_code for r in steps.collect()}
+
+    REL.load_table(spark, _order_sources(spark, [("o1", "delivered"), ("o2", "shipped")]), root, "order_step")
+    assert stored_steps() == ([1, 2], {"o1": "delivered", "o2": "shipped"})
+    # A new code takes the next id; the stored steps are not loaded again.
+    REL.load_table(spark, _order_sources(spark, [("o1", "delivered"), ("o2", "shipped"), ("o3", "approved")]), root, "orders")
+    assert stored_steps() == ([1, 2, 3], {"o1": "delivered", "o2": "shipped"})
+    # A vanished code moves the ids of others, so the stored steps follow.
+    REL.load_table(spark, _order_sources(spark, [("o2", "shipped"), ("o3", "approved")]), root, "orders")
+    assert stored_steps() == ([1, 2], {"o2": "shipped", "o3": "approved"})
+
+
+def test_reference_that_does_not_convert_breaks_the_foreign_key(spark):
+    sources = _order_sources(spark, [("o1", "delivered")])
+    sources["shop_orders"] = sources["shop_orders"].withColumn("customer_id", F.lit(2**40))
+    checked = REL.validate(sources, ["orders"])["orders"].first()
+    assert checked.failed_rules == ["type", "foreign_key"]
+
+
 def test_rejected_parent_rejects_child(spark):
     cats = spark.createDataFrame([("toys",), ("TOYS",), ("books ",)], "product_category_name string")
     sources = {"catalog_products": spark.createDataFrame([
