@@ -461,8 +461,8 @@ def _stored_codes(spark: SparkSession, root: str, table: str) -> DataFrame | Non
     return spark.read.parquet(path).select(f"source.{ident}", f"source.{code}").checkpoint()
 
 
-def _plan_reload(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, tables) -> tuple[set[str], dict[str, DataFrame]]:
-    """The tables to load for ``tables``, and the codes that keep their ids.
+def _plan_reload(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, tables) -> tuple[set[str], dict[str, DataFrame], set[str]]:
+    """The tables to load for ``tables``, the codes that keep their ids, and the tables that must follow new ids.
 
     A code that vanished leaves a gap, so its table is numbered anew; then every
     stored table that refers to it has to be loaded again as well.
@@ -470,7 +470,10 @@ def _plan_reload(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
     wanted: set[str] = set()
     known: dict[str, DataFrame] = {}
     renumbered: set[str] = set()
-    more = set(tables)
+    # Tables that a stopped run left with old ids.
+    path = f"{root.rstrip('/')}/relational/_outdated"
+    more = outdated = {r[0] for r in spark.read.schema("name string").json(path).collect()} if committed(spark, path) else set()
+    more = more | set(tables)
     while more - wanted:
         new = {n for t in more for n in needed_tables(t)} - wanted
         wanted |= new
@@ -484,7 +487,14 @@ def _plan_reload(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
             n for n, c in CONTRACTS.items()
             if any(fk.parent in renumbered for fk in c.foreign_keys) and exists(spark, relational_path(root, n, "checked"))
         }
-    return wanted, known
+        outdated = outdated | more
+    return wanted, known, outdated
+
+
+def _note_outdated(spark: SparkSession, root: str, tables) -> None:
+    """Record the stored tables whose ids are about to go out of date, so that a stopped run is made good by the next."""
+    rows = spark.createDataFrame([(t,) for t in sorted(tables)], "name string")
+    rows.coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/relational/_outdated")
 
 
 def run_validation(
@@ -499,7 +509,9 @@ def run_validation(
     keep the ids of earlier loads; where they cannot, the stored tables that use
     them are loaded again too.  Returns the stored checked rows per table.
     """
-    wanted, known = _plan_reload(spark, sources, root, tables or TABLE_ORDER)
+    wanted, known, outdated = _plan_reload(spark, sources, root, tables or TABLE_ORDER)
+    if outdated:
+        _note_outdated(spark, root, outdated)
     cands = Candidates(sources, known)
     valid: dict[str, DataFrame] = {}
     stored: dict[str, DataFrame] = {}
@@ -514,6 +526,8 @@ def run_validation(
         valid_rows(stored[name], contract).write.mode("overwrite").parquet(relational_path(root, name))
         rejected_rows(stored[name]).write.mode("overwrite").parquet(relational_path(root, name, "rejected"))
         valid[name] = spark.read.schema(contract.schema).parquet(relational_path(root, name))
+    if outdated:
+        _note_outdated(spark, root, ())
     return stored
 
 

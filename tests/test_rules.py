@@ -2,6 +2,7 @@
 
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.functions import conversions as C
@@ -107,7 +108,7 @@ def _order_sources(spark, orders):
     }
 
 
-def test_codes_of_stored_rows_keep_their_meaning(spark, tmp_path):
+def test_codes_of_stored_rows_keep_their_meaning(spark, tmp_path, monkeypatch):
     root = str(tmp_path)
 
     def stored_steps():
@@ -121,8 +122,20 @@ def test_codes_of_stored_rows_keep_their_meaning(spark, tmp_path):
     # A new code takes the next id; the stored steps are not loaded again.
     REL.load_table(spark, _order_sources(spark, [("o1", "delivered"), ("o2", "shipped"), ("o3", "approved")]), root, "orders")
     assert stored_steps() == ([1, 2, 3], {"o1": "delivered", "o2": "shipped"})
-    # A vanished code moves the ids of others, so the stored steps follow.
-    REL.load_table(spark, _order_sources(spark, [("o2", "shipped"), ("o3", "approved")]), root, "orders")
+    # A vanished code moves the ids of others, so the stored steps follow, if need be in the run after a stopped one.
+    fewer = _order_sources(spark, [("o2", "shipped"), ("o3", "approved")])
+    check = REL.check
+
+    def stopped(contract, *args):
+        if contract.name == "order_step":
+            raise RuntimeError("stopped before the steps")
+        return check(contract, *args)
+
+    monkeypatch.setattr(REL, "check", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        REL.load_table(spark, fewer, root, "orders")
+    monkeypatch.setattr(REL, "check", check)
+    REL.load_table(spark, fewer, root, "orders")
     assert stored_steps() == ([1, 2], {"o2": "shipped", "o3": "approved"})
 
 
