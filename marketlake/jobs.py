@@ -186,6 +186,18 @@ def load_sources(spark: SparkSession, source_root: str) -> DataFrame:
     return X.load_summary(frames)
 
 
+def import_csv_exports(spark: SparkSession, source_root: str) -> DataFrame:
+    """Type the nine CSV exports by their values and store them where every job can read them."""
+    from .plans.csv_import import import_csv_exports as load
+
+    return load(spark, source_root, X.EXTRACTION_SOURCES, imported_root(spark, source_root))
+
+
+def imported_root(spark: SparkSession, source_root: str) -> str:
+    """The folder of typed tables that :func:`import_csv_exports` fills."""
+    return lake_root_for(spark, source_root) + "/imported"
+
+
 # --------------------------------------------------------------------------- lake writers
 
 
@@ -293,6 +305,18 @@ def cascade_rejections(spark: SparkSession, source_root: str) -> DataFrame:
     return REL.cascade_rejections(spark, sources, root)
 
 
+def reload_relational_model(spark: SparkSession, source_root: str) -> DataFrame:
+    """Load newer exports over the stored tables, known codes keeping their ids; returns rows per code."""
+    REL, sources, root = _relational(spark, source_root)
+    return REL.reload_relational_model(spark, sources, root)
+
+
+def repair_exports(spark: SparkSession, source_root: str) -> DataFrame:
+    """Write exports with tidy codes and places; returns valid rows per relational table before and after."""
+    REL, sources, root = _relational(spark, source_root)
+    return REL.repair_exports(spark, sources, root)
+
+
 # --------------------------------------------------------------------------- integrity rules on the exports
 
 ORDER_TIMESTAMPS = (

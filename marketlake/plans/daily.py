@@ -40,6 +40,7 @@ from ..functions.dates import as_date, is_strict_timestamp
 from ..operators import slicing as S
 from ..sources import lake
 from ..sources.files import committed
+from .together import run_together
 
 DAY = S.DAY
 
@@ -258,13 +259,19 @@ def backfill_all_days(
             for name, (fact, key, dim) in FIRST_SEEN.items()
         },
     }
-    for name in DAILY_DATASETS:
+
+    def write(name: str) -> None:
         if resume and ledger.done(name):
-            continue
+            return
         # An interrupted write must not pass for the committed one it replaces.
         ledger.mark(name, "writing")
         lake.write_daily_dataset(plans[name](), root, name)
         ledger.mark(name, "committed")
+
+    # The settings belong to the session, so they hold until the last of the writes is done.
+    with lake.partitioned_write_settings(spark):
+        for names in (["orders"], CHILD_SOURCES, FIRST_SEEN):
+            run_together(spark, write, names)
     return manifest(spark, root)
 
 

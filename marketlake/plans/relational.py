@@ -28,6 +28,7 @@ from ..functions import conversions as C
 from ..operators.integrity import key_occurrences
 from ..operators.keys import assign_surrogate_keys
 from ..sources.files import committed, exists
+from .together import run_together
 
 RULES = ("type", "max_length", "not_null", "primary_key", "unique", "foreign_key", "lowercase", "non_negative", "range")
 
@@ -445,20 +446,28 @@ def validate(sources: Mapping[str, DataFrame], tables=None) -> dict[str, DataFra
     return checked
 
 
-def relational_path(root: str, table: str, kind: str = "valid") -> str:
-    """``{root}/relational/{table}`` for valid rows; ``_rejected`` and ``_checked`` folders beside it."""
-    base = f"{root.rstrip('/')}/relational"
-    return f"{base}/{table}" if kind == "valid" else f"{base}/_{kind}/{table}"
+def relational_path(root: str, table: str) -> str:
+    """The folder of a stored table, with its valid and its rejected rows in partitions of their own."""
+    return f"{root.rstrip('/')}/relational/{table}"
+
+
+def stored_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The valid rows of a stored table."""
+    contract = CONTRACTS[table]
+    schema = T.StructType([*contract.schema.fields, T.StructField("valid", T.BooleanType())])
+    return spark.read.schema(schema).parquet(relational_path(root, table)).where("valid").drop("valid")
 
 
 def _stored_codes(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """Ids and texts of a code table as last loaded, rejected codes included; None if it is not stored."""
-    path = relational_path(root, table, "checked")
+    path = relational_path(root, table)
     if not committed(spark, path):
         return None
     ident, code = (c.name for c in CONTRACTS[table].columns[:2])
+    source = T.StructType([T.StructField(ident, T.IntegerType()), T.StructField(code, T.StringType())])
+    rows = spark.read.schema(T.StructType([T.StructField("source", source)])).parquet(path)
     # The table is replaced while this is in use, so it needs a copy.
-    return spark.read.parquet(path).select(f"source.{ident}", f"source.{code}").checkpoint()
+    return rows.select(f"source.{ident}", f"source.{code}").checkpoint()
 
 
 def _plan_reload(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, tables) -> tuple[set[str], dict[str, DataFrame], set[str]]:
@@ -485,7 +494,7 @@ def _plan_reload(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
                 renumbered.add(name)
         more = {
             n for n, c in CONTRACTS.items()
-            if any(fk.parent in renumbered for fk in c.foreign_keys) and exists(spark, relational_path(root, n, "checked"))
+            if any(fk.parent in renumbered for fk in c.foreign_keys) and exists(spark, relational_path(root, n))
         }
         outdated = outdated | more
     return wanted, known, outdated
@@ -502,12 +511,13 @@ def run_validation(
 ) -> dict[str, DataFrame]:
     """Check and write ``tables`` (default: all) and their parents, parents first.
 
-    For each table the checked candidates are written once; valid rows (replacing
-    the old table) and rejected rows with their failed rule names are split from
-    that stored copy.  Children are then checked against the committed valid rows
-    of their parents, which keeps every plan's lineage one level deep.  Codes
-    keep the ids of earlier loads; where they cannot, the stored tables that use
-    them are loaded again too.  Returns the stored checked rows per table.
+    Each table is written once, replacing the old one: its valid rows in one
+    partition, its rejected rows with their raw values and failed rule names in
+    another.  Children are then checked against the stored valid rows of their
+    parents, which keeps every plan's lineage one level deep; tables of one
+    level are loaded at the same time.  Codes keep the ids of earlier loads;
+    where they cannot, the stored tables that use them are loaded again too.
+    Returns the stored rows per table, valid and rejected.
     """
     wanted, known, outdated = _plan_reload(spark, sources, root, tables or TABLE_ORDER)
     if outdated:
@@ -515,26 +525,27 @@ def run_validation(
     cands = Candidates(sources, known)
     valid: dict[str, DataFrame] = {}
     stored: dict[str, DataFrame] = {}
-    for name in TABLE_ORDER:
-        if name not in wanted:
-            continue
-        contract = CONTRACTS[name]
-        check(contract, cands[name], valid).write.mode("overwrite").parquet(relational_path(root, name, "checked"))
-        stored[name] = spark.read.parquet(relational_path(root, name, "checked"))
+
+    def load(name: str) -> None:
+        path = relational_path(root, name)
+        checked = check(CONTRACTS[name], cands[name], valid).withColumn("valid", F.size("failed_rules") == 0)
+        checked.write.mode("overwrite").partitionBy("valid").parquet(path)
+        stored[name] = spark.read.schema(checked.schema).parquet(path)
         if name in CODE_TEXTS:
             cands.use_stored(name, stored[name])
-        valid_rows(stored[name], contract).write.mode("overwrite").parquet(relational_path(root, name))
-        rejected_rows(stored[name]).write.mode("overwrite").parquet(relational_path(root, name, "rejected"))
-        valid[name] = spark.read.schema(contract.schema).parquet(relational_path(root, name))
+        valid[name] = stored_rows(spark, root, name)
+
+    for level in sorted({CONTRACTS[n].level for n in wanted}):
+        run_together(spark, load, [n for n in TABLE_ORDER if n in wanted and CONTRACTS[n].level == level])
     if outdated:
         _note_outdated(spark, root, ())
-    return stored
+    return {n: stored[n] for n in TABLE_ORDER if n in wanted}
 
 
 def load_table(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, table: str) -> DataFrame:
     """Validate and write one table (after its parents); returns its committed valid rows."""
     run_validation(spark, sources, root, [table])
-    return spark.read.schema(CONTRACTS[table].schema).parquet(relational_path(root, table))
+    return stored_rows(spark, root, table)
 
 
 def _union(parts):
@@ -547,14 +558,13 @@ def _union(parts):
 def validate_relational_model(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Load all 17 tables; returns ``input_rows``, ``valid_rows`` and ``rejected_rows`` per table."""
     stored = run_validation(spark, sources, root)
-    out = _union([
-        c.select(F.lit(n).alias("table_name"), (F.size("failed_rules") == 0).alias("_ok")) for n, c in stored.items()
+    return _union([
+        c.agg(
+            F.count(F.lit(1)).alias("input_rows"), F.count(F.when(F.col("valid"), 1)).alias("valid_rows"),
+            F.count(F.when(~F.col("valid"), 1)).alias("rejected_rows"),
+        ).select(F.lit(n).alias("table_name"), "input_rows", "valid_rows", "rejected_rows")
+        for n, c in stored.items()
     ])
-    return out.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count(F.when(F.col("_ok"), 1)).alias("valid_rows"),
-        F.count(F.when(~F.col("_ok"), 1)).alias("rejected_rows"),
-    )
 
 
 def rejected_rows_by_rule(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
@@ -586,3 +596,61 @@ def cascade_rejections(spark: SparkSession, sources: Mapping[str, DataFrame], ro
     )
     return agg.select("table_name", "self_valid_rows", "valid_rows",
                       (F.col("self_valid_rows") - F.col("valid_rows")).alias("lost_rows"))
+
+
+def reload_relational_model(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Load all tables again from newer exports, every known code keeping its id.
+
+    Returns, for each table that stores code ids and each code its valid rows
+    stand for, how many rows do (``row_count``) and whether the code was absent
+    from the tables before this load (``is_new``).
+    """
+    before = {n: _stored_codes(spark, root, n) for n in CODE_TEXTS}
+    run_validation(spark, sources, root)
+    parts = []
+    for name in TABLE_ORDER:
+        for fk in CONTRACTS[name].foreign_keys:
+            if fk.parent not in CODE_TEXTS:
+                continue
+            ident, code = (c.name for c in CONTRACTS[fk.parent].columns[:2])
+            counts = stored_rows(spark, root, name).groupBy(F.col(fk.column).alias(ident)).agg(F.count(F.lit(1)).alias("row_count"))
+            named = counts.join(stored_rows(spark, root, fk.parent), ident)
+            if before[fk.parent] is None:
+                named = named.withColumn("known", F.lit(None))
+            else:
+                named = named.join(before[fk.parent].select(code, F.lit(True).alias("known")), code, "left")
+            parts.append(named.select(
+                F.lit(name).alias("table_name"), F.col(code).alias("code"), F.col("known").isNull().alias("is_new"), "row_count"
+            ))
+    return _union(parts)
+
+
+#: Columns whose texts the model wants in lower case and without outer spaces.
+REPAIRED_COLUMNS = ("city", "state", "order_status", "payment_type", "product_category_name", "origin", "lead_type")
+
+
+def repair_texts(df: DataFrame) -> DataFrame:
+    """The same rows with codes and places in lower case and without leading and trailing spaces."""
+    return df.withColumns({c: F.trim(F.lower(c)) for c in REPAIRED_COLUMNS if c in df.columns})
+
+
+def repair_exports(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Write repaired copies of the exports and load the model from both.
+
+    The copies go to ``{root}/repaired/{export}.parquet``, a folder that every
+    job can read; the exports stay as they are.  Returns the valid rows of each
+    relational table from the raw and from the repaired exports.
+    """
+    def repaired(name: str) -> DataFrame:
+        path = f"{root.rstrip('/')}/repaired/{name}.parquet"
+        repair_texts(sources[name]).write.mode("overwrite").parquet(path)
+        return spark.read.schema(sources[name].schema).parquet(path)
+
+    clean = dict(zip(sources, run_together(spark, repaired, list(sources)), strict=True))
+    before = validate_relational_model(spark, sources, f"{root.rstrip('/')}/from-raw")
+    after = validate_relational_model(spark, clean, f"{root.rstrip('/')}/from-repaired")
+    counts = _union([
+        before.select("table_name", F.col("valid_rows").alias("valid_before"), F.lit(0).alias("valid_after")),
+        after.select("table_name", F.lit(0).alias("valid_before"), F.col("valid_rows").alias("valid_after")),
+    ])
+    return counts.groupBy("table_name").agg(F.sum("valid_before").alias("valid_before"), F.sum("valid_after").alias("valid_after"))

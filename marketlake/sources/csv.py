@@ -9,12 +9,32 @@ name, and a malformed record fails the scan instead of being silently dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: A text no export contains, so that ``""`` is not mistaken for null.
 _NULL_SENTINEL = "\u0000<null>\u0000"
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("lineSep", "\n").text(path)
+
+
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some value spans several lines, so that the file can't be split at line ends.
+
+    The line such a value starts on holds an odd number of quotes.
+    """
+    line = F.regexp_replace("value", r"\r$", "")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not _lines(spark, path).where((quotes % 2 == 1) | line.contains("\r")).isEmpty()
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    header = _lines(spark, path).first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
@@ -43,6 +63,9 @@ def csv_scan(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
+    if multiline:
+        # Left to itself, the reader turns quoted line breaks into \n where records end in \r\n.
+        reader = reader.option("lineSep", _line_end(spark, path))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv(path)

@@ -112,8 +112,8 @@ def test_codes_of_stored_rows_keep_their_meaning(spark, tmp_path, monkeypatch):
     root = str(tmp_path)
 
     def stored_steps():
-        codes = spark.read.parquet(REL.relational_path(root, "order_status_type"))
-        steps = spark.read.parquet(REL.relational_path(root, "order_step")).join(codes, "order_status_type_id")
+        codes = REL.stored_rows(spark, root, "order_status_type")
+        steps = REL.stored_rows(spark, root, "order_step").join(codes, "order_status_type_id")
         ids = sorted(r[0] for r in codes.select("order_status_type_id").collect())
         return ids, {r.order_id: r.order_status_type_code for r in steps.collect()}
 
@@ -160,3 +160,37 @@ def test_rejected_parent_rejects_child(spark):
     assert rules == {"p1": [], "p2": ["foreign_key"], "p3": ["non_negative"], "p4": []}
     cat_rules = {r["source"]["product_category_name"]: r["failed_rules"] for r in checked["product_category"].collect()}
     assert cat_rules == {"toys": [], "TOYS": ["lowercase"], "books ": []}
+
+
+def _all_sources(spark, orders):
+    """Hand-made orders beside exports that are otherwise empty."""
+    empty = {t: spark.createDataFrame([], schema) for t, schema in X.EXPORT_SCHEMAS.items()}
+    return empty | _order_sources(spark, orders)
+
+
+def test_reload_keeps_known_codes_and_reports_new_ones(spark, tmp_path):
+    root = str(tmp_path)
+    REL.run_validation(spark, _all_sources(spark, [("o1", "shipped")]), root)
+    newer = _all_sources(spark, [("o1", "shipped"), ("o2", "approved"), ("o3", "approved"), ("o4", "LOST"), ("o5", None)])
+
+    def ids():
+        return {r.order_status_type_code: r.order_status_type_id for r in REL.stored_rows(spark, root, "order_status_type").collect()}
+
+    want = sorted((t, *row) for t in ("orders", "order_step") for row in (("approved", True, 2), ("shipped", False, 1)))
+    assert sorted(map(tuple, REL.reload_relational_model(spark, newer, root).collect())) == want
+    # "LOST" is stored as a rejected code, so it holds an id too.
+    first = ids()
+    assert first["shipped"] == 1 and set(first) == {"approved", "shipped"}
+    again = REL.reload_relational_model(spark, newer, root)
+    assert ids() == first and not any(r.is_new for r in again.collect())
+
+
+def test_repair_lets_rows_load_that_only_case_or_spaces_spoilt(spark, tmp_path):
+    raw = _all_sources(spark, [("o1", " Shipped"), ("o2", "shipped"), ("o3", None)])
+    raw["geo_points"] = spark.createDataFrame([(1, "01", 0.0, 0.0, "S\u00c3O  PAULO ", "SP")], X.EXPORT_SCHEMAS["geo_points"])
+    got = {r.table_name: (r.valid_before, r.valid_after) for r in REL.repair_exports(spark, raw, str(tmp_path)).collect()}
+    assert len(got) == len(REL.CONTRACTS)
+    assert {t: n for t, n in got.items() if n != (0, 0)} == {
+        "location": (0, 1), "customer": (0, 1), "orders": (0, 3), "order_status_type": (1, 1), "order_step": (0, 2)}
+    stored = spark.read.parquet(str(tmp_path / "repaired" / "geo_points.parquet")).first()
+    assert (stored.city, stored.state) == ("s\u00e3o  paulo", "sp")

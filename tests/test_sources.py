@@ -27,7 +27,7 @@ def test_csv_quoting_and_empties(spark, tmp_path):
     assert rows["1"]["city"] == "sao paulo, sp"
     assert rows["1"]["note"] == 'he said "hi"'
     assert rows["1"]["zip"] == "01037"
-    assert rows["2"]["note"].replace("\r\n", "\n") == "two\nlines"
+    assert rows["2"]["note"] == "two\r\nlines"
     assert rows["2"]["zip"] is None
     assert rows["3"]["city"] == ""
     assert rows["3"]["note"] is None
