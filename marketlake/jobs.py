@@ -508,17 +508,15 @@ def stream_first_day_sellers(spark: SparkSession, source_root: str) -> DataFrame
 def stream_new_entity_counts(spark: SparkSession, source_root: str) -> DataFrame:
     """Live daily growth dashboard: orders and first-time customers, sellers and products per day."""
     from .streaming import daily as SD
-    from .streaming.corrections import EntityCounts
+    from .streaming.corrections import EntityCounts, entity_facts
     from .streaming.sources import stream_export
 
     root, ck = _stream_dirs(spark, source_root, "new_entity_counts")
     orders = stream_export(spark, source_root, "shop_orders")
     dated = SD.orders_by_day_stream(orders)
     lines = SD.children_by_day_stream(orders, stream_export(spark, source_root, "order_items"))
-    facts = dated.select(F.lit("order").alias("entity"), F.lit(None).cast("string").alias("entity_key"), S.DAY) \
-        .unionByName(dated.select(F.lit("customer").alias("entity"), F.col("customer_id").cast("string").alias("entity_key"), S.DAY)) \
-        .unionByName(lines.select(F.lit("seller").alias("entity"), F.col("seller_id").cast("string").alias("entity_key"), S.DAY)) \
-        .unionByName(lines.select(F.lit("product").alias("entity"), F.col("product_id").alias("entity_key"), S.DAY))
+    facts = entity_facts(dated, order=F.lit(None), customer=F.col("customer_id")).unionByName(
+        entity_facts(lines, seller=F.col("seller_id"), product=F.col("product_id")))
     dims = {"customer": X.read_export(spark, source_root, "buyers"),
             "seller": X.read_export(spark, source_root, "merchants"),
             "product": X.read_export(spark, source_root, "catalog_products")}

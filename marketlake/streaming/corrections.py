@@ -93,6 +93,12 @@ class FirstDaySellers:
         return lake.read_daily_dataset(self.spark, self.root, self.dataset, self.schema).select(*self.schema.fieldNames())
 
 
+def entity_facts(dated: DataFrame, **keys: F.Column) -> DataFrame:
+    """``(entity, entity_key, purchase_date)``: one row per dated row and named key."""
+    entities = F.array(*[F.struct(F.lit(e).alias("entity"), k.cast("string").alias("entity_key")) for e, k in keys.items()])
+    return dated.select(DAY, F.explode(entities).alias("_e")).select("_e.entity", "_e.entity_key", DAY)
+
+
 class EntityCounts:
     """``foreachBatch`` handler keeping the daily growth dashboard current.
 
@@ -113,6 +119,14 @@ class EntityCounts:
         ]))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # Both aggregates below read the batch; unkept, its join would run twice.
+        batch = batch.persist()
+        try:
+            self._merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         orders = batch.where(F.col("entity") == "order").groupBy(DAY).agg(F.count(F.lit(1)).alias("_n"))
         prev_orders = self.orders.before(batch_id)
         order_rows = prev_orders.join(orders, [DAY], "full_outer").select(

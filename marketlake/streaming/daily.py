@@ -39,9 +39,12 @@ def children_by_day_stream(orders: DataFrame, child: DataFrame) -> DataFrame:
 def write_partitioned_stream(
     df: DataFrame, path: str, checkpoint: str, trigger_once: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Start a Parquet file sink partitioned by year, month and day of ``purchase_date``."""
+    """Start a Parquet file sink partitioned by year, month and day of ``purchase_date``.
+
+    Each micro-batch brings a day's rows together first, so that it adds one file per day.
+    """
     writer = (
-        lake.with_partition_columns(df).writeStream.format("parquet")
+        lake.with_partition_columns(df.repartition(DAY)).writeStream.format("parquet")
         .option("path", path).option("checkpointLocation", checkpoint)
         .partitionBy(*lake.PARTITION_COLUMNS).outputMode("append")
     )

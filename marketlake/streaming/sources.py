@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.exports import EXPORT_SCHEMAS, conform_export
+from ..sources.files import exists
 
 
 #: Session setting bounding how many export files one micro-batch takes.
@@ -24,10 +25,12 @@ def stream_export(spark: SparkSession, source_root: str, table: str, max_files_p
     """Read an export as a stream of files, bound by column name.
 
     ``{source_root}/{table}.parquet`` may be a folder that files keep arriving in,
-    or a single file, which is then picked out of ``source_root``.
+    or a single file, which is then picked out of ``source_root``.  Columns beyond
+    the declared ones pass through if the files present at the start have them.
     """
     path = f"{source_root.rstrip('/')}/{table}.parquet"
-    reader = spark.readStream.schema(EXPORT_SCHEMAS[table])
+    arrived = _is_file(spark, path) or exists(spark, f"{path}/*.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema if arrived else EXPORT_SCHEMAS[table])
     if max_files_per_trigger is None:
         setting = spark.conf.get(MAX_FILES_CONF, None)
         max_files_per_trigger = int(setting) if setting else None

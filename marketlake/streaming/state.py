@@ -3,7 +3,8 @@
 State after batch N is written to ``{path}/v={N}``, computed from the newest
 version before N and batch N's rows.  A batch that is replayed after a restart
 therefore recomputes and overwrites the same version, so its effect is applied
-exactly once, and the write never reads the folder it replaces.
+exactly once, and the write never reads the folder it replaces.  Versions that no
+replay can need any more are removed by the run that wrote them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._written: list[int] = []
 
     def _versions(self) -> list[int]:
         jvm = self.spark.sparkContext._jvm
@@ -48,4 +50,13 @@ class VersionedTable:
         """Write the state of ``batch_id`` and return it as committed."""
         target = f"{self.path}/v={batch_id}"
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(target)
+        # A replay of this batch starts from the version before it, so that one stays.
+        older = sorted(v for v in self._written if v < batch_id)
+        for old in older[:-1]:
+            self._remove(old)
+        self._written = [*older[-1:], batch_id]
         return self.spark.read.schema(self.schema).parquet(target)
+
+    def _remove(self, version: int) -> None:
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={version}")
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

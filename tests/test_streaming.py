@@ -10,10 +10,12 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake import jobs
 from marketlake.plans import relational as REL
-from marketlake.streaming.sources import MAX_FILES_CONF
+from marketlake.streaming.sources import MAX_FILES_CONF, stream_export
+from marketlake.streaming.state import VersionedTable
 
 from .compare import assert_same_multiset, rows_of_spark
 from .conftest import data_dir
@@ -83,3 +85,22 @@ def test_stream_validate_orders_matches_batch_contract(spark, split_source, one_
     stream_codes = spark.read.parquet(root + "/streams/*/validate_orders/_state/status_codes/v=*").select(
         F.col("order_status_type_id").alias("status_id"), F.col("order_status_type_code").alias("code")).distinct()
     assert_same_multiset(rows_of_spark(with_code(streamed, stream_codes)), rows_of_spark(with_code(batch, codes)), "orders")
+
+
+def test_old_state_versions_go_once_no_replay_needs_them(spark, tmp_path):
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    table = VersionedTable(spark, str(tmp_path), schema)
+    for batch in range(4):
+        table.commit(batch, table.before(batch).unionByName(spark.createDataFrame([(batch,)], schema)))
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["v=2", "v=3"]
+    # The last batch comes again after a restart.
+    again = VersionedTable(spark, str(tmp_path), schema)
+    again.commit(3, again.before(3).unionByName(spark.createDataFrame([(3,)], schema)))
+    assert sorted(r.n for r in again.latest().collect()) == [0, 1, 2, 3]
+
+
+def test_undeclared_columns_pass_through_a_stream(spark, tmp_path):
+    row = ("o1", 1, "2020-01-01 10:00:00", "web")
+    rows = spark.createDataFrame([row], "order_id string, customer_id long, order_purchase_timestamp string, channel string")
+    rows.write.parquet(str(tmp_path / "shop_orders.parquet"))
+    assert stream_export(spark, str(tmp_path), "shop_orders").columns[-1] == "channel"
