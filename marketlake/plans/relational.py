@@ -213,16 +213,27 @@ def _mapped(df: DataFrame, text_col: str, codes: DataFrame, code_col: str, id_co
     return df.join(m, F.col(text_col) == F.col("_code"), "left").drop("_code")
 
 
+#: The status an order has reached when each of its dates is recorded, in the order of the dates.
+MILESTONES = {
+    "order_purchase_timestamp": "created",
+    "order_approved_at": "approved",
+    "order_delivered_carrier_date": "shipped",
+    "order_delivered_customer_date": "delivered",
+}
+
+
 def order_step_candidates(orders: DataFrame) -> DataFrame:
-    """Status history: one step per distinct (order, status text, time the status was reached).
+    """Status history: distinct (order, status text, time the status was reached).
 
-    The time is the latest milestone the row records: delivery to the customer,
-    hand-over to the carrier, approval, or else the purchase.
+    Every recorded milestone is a step.  So is the row's own status, dated by the
+    latest milestone, which adds statuses without a date such as ``canceled``.
     """
-    reached = F.coalesce(
-        "order_delivered_customer_date", "order_delivered_carrier_date", "order_approved_at", "order_purchase_timestamp"
-    )
-    return orders.select("order_id", "order_status", reached.alias("creation_date")).distinct()
+    def step(status, time):
+        return F.struct(status.alias("order_status"), time.alias("creation_date"))
+
+    reached = F.filter(F.array(*[step(F.lit(s), F.col(c)) for c, s in MILESTONES.items()]), lambda x: x["creation_date"].isNotNull())
+    own = F.array(step(F.col("order_status"), F.coalesce(*reversed(MILESTONES))))
+    return orders.select("order_id", F.inline(F.concat(reached, own))).distinct()
 
 
 class Candidates:

@@ -45,7 +45,7 @@ order_payment_valid AS (SELECT v_order_id AS order_id, v_payment_seq AS payment_
 order_review_cand AS (SELECT DISTINCT review_id, order_id, review_score AS score, review_creation_date AS creation_date FROM order_reviews),
 order_review_checked AS (SELECT x.*, list_filter([CASE WHEN (score IS NOT NULL AND v_score IS NULL) OR (creation_date IS NOT NULL AND v_creation_date IS NULL) THEN 'type' END, CASE WHEN coalesce(length(rtrim(review_id, ' ')) > 255, false) OR coalesce(length(rtrim(order_id, ' ')) > 255, false) THEN 'max_length' END, CASE WHEN order_id IS NULL OR score IS NULL THEN 'not_null' END, CASE WHEN (review_id IS NULL OR _pk_n > 1) THEN 'primary_key' END, CASE WHEN (order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM orders_valid pv WHERE pv.order_id = x.v_order_id)) THEN 'foreign_key' END, CASE WHEN coalesce(v_score NOT BETWEEN 1 AND 5, false) THEN 'range' END], lambda r: r IS NOT NULL) AS failed_rules FROM (SELECT c.*, CASE WHEN length(c.review_id) > 255 THEN substr(c.review_id, 1, 255) ELSE c.review_id END AS v_review_id, CASE WHEN length(c.order_id) > 255 THEN substr(c.order_id, 1, 255) ELSE c.order_id END AS v_order_id, CASE WHEN c.score BETWEEN -2147483648 AND 2147483647 THEN CAST(c.score AS INTEGER) END AS v_score, (SELECT CASE WHEN q.y <> '' AND TRY_CAST(q.s AS INTEGER) < 60 AND TRY_CAST(q.mi AS INTEGER) < 60 AND TRY_CAST(q.h AS INTEGER) < 24 THEN try_strptime(q.y || '-' || lpad(q.mo, 2, '0') || '-' || lpad(q.d, 2, '0') || ' ' || lpad(q.h, 2, '0') || ':' || lpad(q.mi, 2, '0') || ':' || lpad(q.s, 2, '0'), '%Y-%m-%d %H:%M:%S') END FROM (SELECT UNNEST([regexp_extract(c.creation_date, '^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$', ['y','mo','d','h','mi','s'])]) AS q)) AS v_creation_date, count(*) OVER (PARTITION BY c.review_id) AS _pk_n FROM order_review_cand c) x),
 order_review_valid AS (SELECT v_review_id AS review_id, v_order_id AS order_id, v_score AS score, v_creation_date AS creation_date FROM order_review_checked WHERE len(failed_rules) = 0),
-order_step_cand AS (SELECT CAST(row_number() OVER (ORDER BY s.order_id NULLS FIRST, s.order_status NULLS FIRST, s.creation_date NULLS FIRST) AS INTEGER) AS order_step_id, s.order_id, t.order_status_type_id, s.creation_date, CAST(NULL AS VARCHAR) AS comment FROM (SELECT DISTINCT order_id, order_status, coalesce(order_delivered_customer_date, order_delivered_carrier_date, order_approved_at, order_purchase_timestamp) AS creation_date FROM shop_orders) s LEFT JOIN order_status_type_cand t ON t.order_status_type_code = s.order_status),
+order_step_cand AS (SELECT CAST(row_number() OVER (ORDER BY s.order_id NULLS FIRST, s.order_status NULLS FIRST, s.creation_date NULLS FIRST) AS INTEGER) AS order_step_id, s.order_id, t.order_status_type_id, s.creation_date, CAST(NULL AS VARCHAR) AS comment FROM (SELECT order_id, order_status, coalesce(order_delivered_customer_date, order_delivered_carrier_date, order_approved_at, order_purchase_timestamp) AS creation_date FROM shop_orders UNION SELECT order_id, 'created', order_purchase_timestamp FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL UNION SELECT order_id, 'approved', order_approved_at FROM shop_orders WHERE order_approved_at IS NOT NULL UNION SELECT order_id, 'shipped', order_delivered_carrier_date FROM shop_orders WHERE order_delivered_carrier_date IS NOT NULL UNION SELECT order_id, 'delivered', order_delivered_customer_date FROM shop_orders WHERE order_delivered_customer_date IS NOT NULL) s LEFT JOIN order_status_type_cand t ON t.order_status_type_code = s.order_status),
 order_step_checked AS (SELECT x.*, list_filter([CASE WHEN (order_step_id IS NOT NULL AND v_order_step_id IS NULL) OR (order_status_type_id IS NOT NULL AND v_order_status_type_id IS NULL) OR (creation_date IS NOT NULL AND v_creation_date IS NULL) THEN 'type' END, CASE WHEN coalesce(length(rtrim(order_id, ' ')) > 255, false) OR coalesce(length(rtrim(comment, ' ')) > 255, false) THEN 'max_length' END, CASE WHEN order_id IS NULL OR order_status_type_id IS NULL THEN 'not_null' END, CASE WHEN (order_step_id IS NULL OR _pk_n > 1) THEN 'primary_key' END, CASE WHEN (order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM orders_valid pv WHERE pv.order_id = x.v_order_id)) OR (order_status_type_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_status_type_valid pv WHERE pv.order_status_type_id = x.v_order_status_type_id)) THEN 'foreign_key' END], lambda r: r IS NOT NULL) AS failed_rules FROM (SELECT c.*, CASE WHEN c.order_step_id BETWEEN -2147483648 AND 2147483647 THEN CAST(c.order_step_id AS INTEGER) END AS v_order_step_id, CASE WHEN length(c.order_id) > 255 THEN substr(c.order_id, 1, 255) ELSE c.order_id END AS v_order_id, CASE WHEN c.order_status_type_id BETWEEN -2147483648 AND 2147483647 THEN CAST(c.order_status_type_id AS INTEGER) END AS v_order_status_type_id, (SELECT CASE WHEN q.y <> '' AND TRY_CAST(q.s AS INTEGER) < 60 AND TRY_CAST(q.mi AS INTEGER) < 60 AND TRY_CAST(q.h AS INTEGER) < 24 THEN try_strptime(q.y || '-' || lpad(q.mo, 2, '0') || '-' || lpad(q.d, 2, '0') || ' ' || lpad(q.h, 2, '0') || ':' || lpad(q.mi, 2, '0') || ':' || lpad(q.s, 2, '0'), '%Y-%m-%d %H:%M:%S') END FROM (SELECT UNNEST([regexp_extract(c.creation_date, '^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$', ['y','mo','d','h','mi','s'])]) AS q)) AS v_creation_date, CASE WHEN length(c.comment) > 255 THEN substr(c.comment, 1, 255) ELSE c.comment END AS v_comment, count(*) OVER (PARTITION BY c.order_step_id) AS _pk_n FROM order_step_cand c) x),
 order_step_valid AS (SELECT v_order_step_id AS order_step_id, v_order_id AS order_id, v_order_status_type_id AS order_status_type_id, v_creation_date AS creation_date, v_comment AS comment FROM order_step_checked WHERE len(failed_rules) = 0),
 review_message_cand AS (SELECT CAST(row_number() OVER (ORDER BY review_id NULLS FIRST, message NULLS FIRST, creation_date NULLS FIRST) AS INTEGER) AS review_message_id, review_id, CAST(NULL AS VARCHAR) AS sender_role, message, creation_date FROM (SELECT DISTINCT review_id, review_comment_message AS message, review_creation_date AS creation_date FROM order_reviews WHERE review_comment_message IS NOT NULL)),

@@ -194,3 +194,14 @@ def test_repair_lets_rows_load_that_only_case_or_spaces_spoilt(spark, tmp_path):
         "location": (0, 1), "customer": (0, 1), "orders": (0, 3), "order_status_type": (1, 1), "order_step": (0, 2)}
     stored = spark.read.parquet(str(tmp_path / "repaired" / "geo_points.parquet")).first()
     assert (stored.city, stored.state) == ("s\u00e3o  paulo", "sp")
+
+
+def test_order_steps_tell_the_history_of_an_order(spark):
+    times = ["2020-01-01 10:00:00", "2020-01-01 11:00:00", "2020-01-02 09:00:00", "2020-01-05 15:00:00"]
+    orders = spark.createDataFrame([
+        ("o1", 1, "delivered", *times, None), ("o1", 1, "delivered", *times, None),
+        ("o2", 1, "canceled", *times[:2], None, None, None), ("o3", 1, "created", None, None, None, None, None),
+    ], X.EXPORT_SCHEMAS["shop_orders"])
+    assert sorted(map(tuple, REL.order_step_candidates(orders).collect()), key=str) == [
+        ("o1", "approved", times[1]), ("o1", "created", times[0]), ("o1", "delivered", times[3]), ("o1", "shipped", times[2]),
+        ("o2", "approved", times[1]), ("o2", "canceled", times[1]), ("o2", "created", times[0]), ("o3", "created", None)]
