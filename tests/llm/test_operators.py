@@ -118,6 +118,24 @@ def test_leaks_need_consistent_values(spark):
     assert leaks.get(1) == (1, 1.0) and 3 not in leaks and 2 not in leaks
 
 
+TRAIN = "A train leaves the old station at 60 km per 2 hours 30 minutes before it stops"
+SEQUENCE = "what is the next number in the sequence 2, 4, 8, 16, 32, 64"
+
+
+def leaks_of(spark, items, texts):
+    asked = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.id, r.item_id): r.n_words for r in leaked_items(docs(spark, list(enumerate(texts))), asked, "doc_id", "text", "item_id", "text").collect()}
+
+
+def test_leaks_with_many_numbers_and_stray_windows(spark):
+    words = [f"w{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(60)]
+    other = " ".join(["filler"] * 90)
+    partial = " ".join([*words[10:35], other, *words[55:]])
+    scattered = f" {other} ".join(" ".join(words[k : k + 6]) for k in range(0, 60, 6))
+    found = leaks_of(spark, [TRAIN, SEQUENCE, " ".join(words)], [f"{TRAIN}.", f"{SEQUENCE} then", partial, scattered])
+    assert found == {(0, 0): 17, (1, 1): 14, (2, 2): 25}
+
+
 def test_mixing_reaches_the_target_shares(spark):
     texts = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 4 = 0, 'a', 'b') AS source", "1 AS copy")
     weights = spark.createDataFrame([("a", 3.0), ("b", 1.0), ("c", 9.0)], "source string, weight double")
