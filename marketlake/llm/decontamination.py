@@ -224,14 +224,6 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str, text_col: str,
         .checkpoint()
     )
     keys = _lookup_keys(asked, "template").checkpoint()
-    # A passage holds an unbroken run of at least PASSAGE_WORDS words, or all of a
-    # shorter item: a miss costs WINDOW windows, and no more than a fifth may miss.
-    # So a look at every few words finds each document that has one.
-    shortest = keys.agg(F.min("item_words")).first()[0] or PASSAGE_WORDS
-    step = min(shortest, PASSAGE_WORDS) - WINDOW + 1 if percent >= 80 else 1
-    probes = texts.select("id", _template(F.col("text")).alias("template")).select("id", F.explode(_windows(F.col("template"), step)).alias("key"))
-    probed = probes.join(small_side(keys.select("key").distinct().checkpoint()), "key", "left_semi").select("id").distinct().checkpoint()
-    texts = texts.join(small_side(probed), "id", "left_semi")
     templates = texts.select("id", _template(F.col("text")).alias("template"))
     windows = templates.select("id", F.posexplode(_windows(F.col("template"))).alias("p", "key"))
     places = (

@@ -136,6 +136,12 @@ def test_leaks_with_many_numbers_and_stray_windows(spark):
     assert found == {(0, 0): 17, (1, 1): 14, (2, 2): 25}
 
 
+def test_leaks_are_found_wherever_they_stand(spark):
+    item = "we sell red apples for 3 dollars 20 cents and green pears too"
+    texts = [" ".join(["filler"] * k + [item]) for k in range(12)]
+    assert set(leaks_of(spark, [item], texts)) == {(k, 0) for k in range(12)}
+
+
 def test_mixing_reaches_the_target_shares(spark):
     texts = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 4 = 0, 'a', 'b') AS source", "1 AS copy")
     weights = spark.createDataFrame([("a", 3.0), ("b", 1.0), ("c", 9.0)], "source string, weight double")
