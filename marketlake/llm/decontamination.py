@@ -44,6 +44,17 @@ STARTERS = (
 #: Capitalised words inside a sentence, and also those that begin one unless they are common there.
 INNER_NAMES = r"\p{Lu}(?<=[\p{Ll}0-9,;:] .)\p{Ll}+"
 NAMES = rf"(?=\p{{Lu}})(?:(?<=[\p{{Ll}}0-9,;:] )|(?<![\p{{L}}0-9])(?!(?:{STARTERS})(?!\p{{L}})))\p{{Lu}}\p{{Ll}}+"
+#: Words that often begin a sentence and are no names.
+STARTERS = (
+    "The|An|This|That|These|Those|There|Then|Than|Here|Now|He|She|It|We|You|They|His|Her|Its|Our|Your|Their|My|What|Which|Who|Whom|Whose|When|Where|Why|How"
+    "|If|In|On|At|By|For|From|To|Of|Off|With|Without|Within|Into|Over|Under|Up|Down|Out|About|Above|Below|Between|Among|Through|During|Before|After|Since|Until"
+    "|And|Or|But|Nor|So|Yet|As|Because|Although|Though|While|Whereas|Unless|Whether|However|Therefore|Thus|Hence|Also|Moreover|Furthermore|Finally|First|Second|Third|Next|Last|Later"
+    "|Is|Are|Was|Were|Be|Been|Do|Does|Did|Has|Have|Had|Can|Could|Would|Should|Shall|Must|Might|Not|No|Yes|All|Any|Both|Each|Every|Either|Neither|Some|Many|Much|More|Most|Few|Several|Other|Another|Such|Only"
+    "|One|Two|Three|Four|Five|Six|Seven|Eight|Nine|Ten|Suppose|Assume|Given|Let|Find|Calculate|Compute|Determine|Solve|Show|Prove|Explain|Describe|Consider|Write|Choose|Select|Question|Answer"
+)
+#: Capitalised words inside a sentence, and also those that begin one unless they are common there.
+INNER_NAMES = r"\p{Lu}(?<=[\p{Ll}0-9,;:] .)\p{Ll}+"
+NAMES = rf"(?=\p{{Lu}})(?:(?<=[\p{{Ll}}0-9,;:] )|(?<![\p{{L}}0-9])(?!(?:{STARTERS})(?!\p{{L}})))\p{{Lu}}\p{{Ll}}+"
 #: Words of a window; one that is looked up needs some words that are not placeholders.
 WINDOW = 5
 LEAST_WORDS = 3
@@ -218,12 +229,13 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str, text_col: str,
     asked = (
         items.select(column(items, item_col).cast("long").alias("item_id"), column(items, item_text_col).cast("string").alias("text"))
         .where("item_id is not null")
-        .select("item_id", _template(F.col("text")).alias("template"), _tokens(F.lower("text")).alias("tokens"))
+        .select("item_id", _template(F.col("text")).alias("template"), _template(F.col("text"), INNER_NAMES).alias("literal"), _tokens(F.lower("text")).alias("tokens"))
         .withColumn("item_words", F.size("template"))
         .where(F.col("item_words") >= WINDOW)
         .checkpoint()
     )
-    keys = _lookup_keys(asked, "template").checkpoint()
+    # A copy may have the first word of a sentence in small letters.
+    keys = _lookup_keys(asked, "template").union(_lookup_keys(asked, "literal")).distinct().checkpoint()
     templates = texts.select("id", _template(F.col("text")).alias("template"))
     windows = templates.select("id", F.posexplode(_windows(F.col("template"))).alias("p", "key"))
     places = (

@@ -142,6 +142,12 @@ def test_leaks_are_found_wherever_they_stand(spark):
     assert set(leaks_of(spark, [item], texts)) == {(k, 0) for k in range(12)}
 
 
+def test_leaks_with_other_names_at_the_start_of_sentences(spark):
+    item = "At the market {0} buys 5 apples. {0} gives 2 to a friend. {0} eats 1 on the way home. {0} sells what is left. How many are sold?"
+    lower = "Farmers sell apples in towns"
+    assert set(leaks_of(spark, [item.format("Tom"), lower], [item.format("Ann"), lower.lower()])) == {(0, 0), (1, 1)}
+
+
 def test_mixing_reaches_the_target_shares(spark):
     texts = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 4 = 0, 'a', 'b') AS source", "1 AS copy")
     weights = spark.createDataFrame([("a", 3.0), ("b", 1.0), ("c", 9.0)], "source string, weight double")
