@@ -57,7 +57,7 @@ _WORD = re.compile(r"[a-z]+")
 class Element:
     """An open element, with what it says about the text inside."""
 
-    __slots__ = ("tag", "marks", "parent", "article", "beside", "hidden")
+    __slots__ = ("tag", "marks", "parent", "article", "beside", "marked", "hidden")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.parent = tag, parent
@@ -70,6 +70,7 @@ class Element:
         beside = tag in ASIDE or any(w in ASIDE_WORDS for w in words)
         if beside and within and (tag == "header" or (tag not in ASIDE and not (ASIDE_WORDS - {"header"}).intersection(words))):
             beside = False  # an article's own header holds its headline
+        self.marked = beside
         self.beside = beside or (parent is not None and parent.beside)
         self.article = within or tag in ("article", "main") or any(w in ARTICLE_WORDS for w in words)
 
@@ -158,6 +159,43 @@ def _source_side(towards: list[float], against: list[float], ties: list[tuple[in
             room[b][a] += flow
 
 
+def _unwrap(regions: list[tuple[Element, list[str], int]]) -> None:
+    """Lift the marks of elements that hold the page, such as a body with class has-sidebar or a form around everything.
+
+    That is an element with more text, apart from links and what is marked further
+    inside, than the page has without any mark, if it is the body or a form, or
+    if an article or main element is in it.
+    """
+    while True:
+        free, inside, holds = 0, {}, set()
+        for element, texts, links in regions:
+            size = max(0, sum(map(len, texts)) - links)
+            marked, article, at = None, False, element
+            while at is not None:
+                if at.marked:
+                    if marked is not None:
+                        break
+                    marked = at
+                elif marked is None:
+                    article = article or at.tag in ("article", "main")
+                at = at.parent
+            if marked is None:
+                free += size
+            elif at is None:
+                inside[marked] = inside.get(marked, 0) + size
+                if article or marked.tag in ("html", "body", "form"):
+                    holds.add(marked)
+        wrapper = max(holds, key=inside.__getitem__, default=None)
+        if wrapper is None or inside[wrapper] <= free:
+            return
+        wrapper.marked = False
+        for element, _, _ in regions:
+            at = element
+            while at is not None and not at.marked:
+                at = at.parent
+            element.beside = at is not None
+
+
 def main_text(page: str) -> str:
     """The article's blocks, one per line, with character references decoded and white space folded."""
     regions: list[tuple[Element, list[str], int]] = []
@@ -172,6 +210,7 @@ def main_text(page: str) -> str:
             key = own
     if not regions:
         return ""
+    _unwrap(regions)
     has_article = any(e.article and not e.beside for e, _, _ in regions)
     towards, against, ties = [], [], []
     last_of: dict[Element, int] = {}

@@ -241,6 +241,17 @@ def test_main_text_leaves_out_what_stands_beside():
     assert main_text("") == "" and main_text("just text < 5 & more") == "just text < 5 & more"
 
 
+def test_main_text_inside_a_marked_wrapper():
+    text = "The river rose by two metres overnight and the old bridge was closed to all traffic. " * 4
+    menu, related = "<nav><a href=x>Home</a></nav>", "<div class='related'><article><p>Another story</p></article></div>"
+    for page in (
+        f"<body class='has-sidebar'>{menu}<article><h1>Flood</h1><p>{text}</p></article>{related}</body>",
+        f"<body>{menu}<div class='custom-header'><main><h1>Flood</h1><p>{text}</p></main></div>{related}</body>",
+        f"<body><form action='page.aspx'>{menu}<div><h1>Flood</h1><p>{text}</p></div>{related}</form></body>",
+    ):
+        assert main_text(page) == f"Flood\n{text.strip()}"
+
+
 def test_warc_round_trip(spark, tmp_path):
     rows = [(1, "http://a/\r\n%0A", "same\r\n\r\nWARC/1.1"), (2, None, "same\r\n\r\nWARC/1.1"), (3, "b", None), (4, "c", ""), (None, "d", "é"), (6, "e", "x" * 3_000_000)]
     write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"), "page_id", "url", "html")
