@@ -122,14 +122,22 @@ def _likeness_keys(text: str) -> Iterator[str]:
 
 
 def _links(text: str, spans: list[Span]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Chain links between close neighbours, and skip links along the spans that share a key."""
+    """Chain links between close neighbours, and skip links along the spans that share a key.
+
+    A loose span is also linked to a certain one with that key, so that many loose
+    repeats, each of them unlikely by itself, do not outvote it.
+    """
     chain = [(k, k + 1) for k in range(len(spans) - 1) if spans[k + 1].start - spans[k].end <= _NEAR]
+    keys = [list(_likeness_keys(text[s.start : s.end])) for s in spans]
+    certain = {key: k for k, span in enumerate(spans) if span.kind for key in keys[k]}
     last: dict[str, int] = {}
     skips = set()
     for k, span in enumerate(spans):
-        for key in _likeness_keys(text[span.start : span.end]):
+        for key in keys[k]:
             if key in last:
                 skips.add((last[key], k))
+            if not span.kind and key in certain:
+                skips.add((min(k, certain[key]), max(k, certain[key])))
             last[key] = k
     return chain, sorted(skips)
 

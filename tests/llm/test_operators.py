@@ -185,6 +185,17 @@ def test_field_labels_what_resembles_a_certain_span(spark):
     assert [(s.kind, text[s.start : s.end]) for s in added] == [("phone", "(974) 555-3436"), ("email", "bob.a (at) mail (dot) example (dot) com")]
 
 
+@pytest.mark.parametrize("agreeing", [0, 1000, 20_000])
+def test_field_labels_every_repeat_of_a_certain_span(spark, agreeing):
+    # Made-up numbers.
+    learnt = fit_potentials(docs(spark, [(1, "+1 974 555 3436")]), "doc_id", "text")
+    table = np.full((5, 5), 1 / (agreeing + 50) / 4)
+    np.fill_diagonal(table, (agreeing + 49) / (agreeing + 50))
+    for n in range(1, 11):
+        for text in ("+1 974 555 3436" + " and then we called 974 555 3436" * n, "974 555 3436 or " * n + "+1 974 555 3436"):
+            assert [s.kind for s in label_spans(text, learnt._replace(skip=np.log(table)))[1]] == ["phone"] * n
+
+
 def test_maximal_segments_match_brute_force():
     rng = random.Random(4)
     for _ in range(300):
