@@ -104,24 +104,26 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     """(at, mark, line_no) of every line that repeats an earlier line, exactly or but for one word.
 
     `at` is the document's id and `mark` tells different texts with the same id
-    apart.  Earlier means a smaller id, then mark, then line number.  Lines of
-    fewer than `min_words` words (parts between single spaces) are never reported.
+    apart.  Earlier means a smaller id, then mark, then line number.  Exact repeats
+    count for every line that is not blank; only lines of at least `min_words` words
+    (parts between single spaces) are compared but for one word.
     """
-    lines = _with_lines(docs, id_col, text_col).where(F.col("n") >= min_words)
+    lines = _with_lines(docs, id_col, text_col).where(F.col("line").rlike(r"[^\s\p{Z}]"))
     # The shorter of two neighbours has n or n - 1 words; half of either marks an intact half.
     halves = {"h0": F.floor(F.col("n") / 2).cast("int"), "h1": F.floor((F.col("n") - 1) / 2).cast("int")}
     half = lambda h: F.expr(f"substring_index(line, ' ', {h})")
     lines = lines.withColumns(halves)
     keys = {f"{h}_first": F.xxhash64(F.lit("first"), h, half(h)) for h in halves}
     keys |= {f"{h}_last": F.xxhash64(F.lit("last"), h, half("-" + h)) for h in halves}
-    known = lines.select("at", "spot", *_identity(), *[e.alias(k) for k, e in keys.items()]).checkpoint()
+    long = F.col("n") >= min_words
+    known = lines.select("at", "spot", *_identity(), *[F.when(long, e).alias(k) for k, e in keys.items()]).checkpoint()
     distinct = (
         known.groupBy("a", "b")
         .agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("n"), *[F.any_value(k).alias(k) for k in keys])
         .checkpoint()
     )
 
-    halved = distinct.select("a", "b", F.explode(F.array_distinct(F.array(*keys))).alias("half"))
+    halved = distinct.where("h0_first is not null").select("a", "b", F.explode(F.array_distinct(F.array(*keys))).alias("half"))
     shared = halved.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     suspects = halved.join(shared, "half", "left_semi").select("a", "b").distinct().checkpoint()
     texts = (

@@ -85,9 +85,11 @@ def test_components_of_a_chain(spark):
 def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(3)
     texts = [(k, "\n".join(" ".join(rng.choice("abc") for _ in range(rng.randint(3, 8))) for _ in range(rng.randint(0, 6)))) for k in range(50)]
-    lines = [((k, n), line.split(" ")) for k, t in texts for n, line in enumerate(t.split("\n")) if len(line.split(" ")) >= 5]
+    lines = [((k, n), line.split(" ")) for k, t in texts for n, line in enumerate(t.split("\n")) if line]
 
     def near(a, b):
+        if min(len(a), len(b)) < 5:
+            return a == b
         a, b = sorted((a, b), key=len, reverse=True)
         if len(a) == len(b):
             return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
@@ -100,6 +102,13 @@ def test_repeated_lines_match_brute_force(spark):
         assert cleaned[k].text == "\n".join(x for n, x in enumerate(t.split("\n")) if (k, n) not in want)
 
 
+def test_short_and_unspaced_lines_repeat_exactly(spark):
+    lines = ["All rights reserved.", "同じ段落がここにもう一度あります。", "a\tb\tc\td\te\tf"]
+    texts = [(1, "\n".join([*lines, "", "All rights"])), (2, "\n".join(["new", *lines, "", " ", "All rights waived."]))]
+    cleaned = {r.doc_id: r.text for r in drop_repeated_lines(docs(spark, texts), "doc_id", "text").collect()}
+    assert cleaned == {1: texts[0][1], 2: "new\n\n \nAll rights waived."}
+
+
 def test_repeated_lines_of_texts_that_share_an_id(spark):
     lines = ["one two three four five", "six seven eight nine ten", "red green blue white black", "north south east west up"]
     texts = [(1, lines[0]), (5, lines[0]), (5, lines[1]), (5, lines[1]), (None, lines[0] + "\n" + lines[2]), (None, lines[3] + "\n" + lines[1])]
