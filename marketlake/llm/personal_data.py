@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from .frames import column
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents whose certain spans teach the potentials, at most about so many.
-SAMPLE_ROWS = 20_000
 ROUNDS = 8
 #: Share of loose candidates taken to be no personal data before looking at their links.
 _PLAIN = 0.9
@@ -166,12 +164,10 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def fit_potentials(docs: DataFrame, id_col: str, text_col: str, rows: int = SAMPLE_ROWS) -> Potentials:
-    """Learn the potentials piece by piece from the certain spans of about `rows` documents at most."""
-    share = min(1.0, rows / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(column(docs, id_col)), F.lit(1 << 20)) < int(share * (1 << 20)))
+def fit_potentials(docs: DataFrame, id_col: str, text_col: str) -> Potentials:
+    """Learn the potentials piece by piece from the certain spans of all documents."""
     counts = (
-        sample.select(column(docs, text_col).cast("string"))
+        docs.select(column(docs, text_col).cast("string"))
         .mapInArrow(_observe, "feature string, value string, n long")
         .groupBy("feature", "value")
         .agg(F.sum("n").alias("n"))

@@ -194,6 +194,14 @@ def test_field_labels_what_resembles_a_certain_span(spark):
     assert [(s.kind, text[s.start : s.end]) for s in added] == [("phone", "(974) 555-3436"), ("email", "bob.a (at) mail (dot) example (dot) com")]
 
 
+def test_field_learns_from_all_documents(spark):
+    # A made-up number, twice in each document.
+    n = 30_000
+    table = spark.range(n).selectExpr("id AS doc_id", "'+1 974 555 3436, +1 974 555 3436' AS text")
+    learnt = fit_potentials(table, "doc_id", "text")
+    assert np.exp(learnt.skip[0, 0]) == pytest.approx((n + 49) / (n + 50), abs=1e-9)
+
+
 @pytest.mark.parametrize("agreeing", [0, 1000, 20_000])
 def test_field_labels_every_repeat_of_a_certain_span(spark, agreeing):
     # Made-up numbers.
