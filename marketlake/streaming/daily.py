@@ -22,6 +22,8 @@ from ..operators import slicing as S
 from ..sources import lake
 
 DAY = S.DAY
+#: Tasks, and so files, over which a micro-batch spreads the orders of one day.
+DAY_SLICES = 4
 
 
 def orders_by_day_stream(orders: DataFrame) -> DataFrame:
@@ -41,10 +43,12 @@ def write_partitioned_stream(
 ) -> StreamingQuery:
     """Start a Parquet file sink partitioned by year, month and day of ``purchase_date``.
 
-    Each micro-batch brings a day's rows together first, so that it adds one file per day.
+    Each micro-batch brings a day's rows together first, in a few slices of its
+    orders: it adds few files per day, and no single task writes a large day.
     """
+    piece = F.pmod(F.xxhash64("order_id"), F.lit(DAY_SLICES))
     writer = (
-        lake.with_partition_columns(df.repartition(DAY)).writeStream.format("parquet")
+        lake.with_partition_columns(df.repartition(DAY, piece)).writeStream.format("parquet")
         .option("path", path).option("checkpointLocation", checkpoint)
         .partitionBy(*lake.PARTITION_COLUMNS).outputMode("append")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from marketlake import jobs
 from marketlake.plans import relational as REL
+from marketlake.streaming import daily
 from marketlake.streaming.sources import MAX_FILES_CONF, stream_export
 from marketlake.streaming.state import VersionedTable
 
@@ -104,3 +105,17 @@ def test_undeclared_columns_pass_through_a_stream(spark, tmp_path):
     rows = spark.createDataFrame([row], "order_id string, customer_id long, order_purchase_timestamp string, channel string")
     rows.write.parquet(str(tmp_path / "shop_orders.parquet"))
     assert stream_export(spark, str(tmp_path), "shop_orders").columns[-1] == "channel"
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
+    orders = spark.range(1000).selectExpr("cast(id AS string) AS order_id", "date'2018-01-02' AS purchase_date")
+    orders.write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(orders.schema).parquet(str(tmp_path / "in"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"  # small slices would be written together
+    spark.conf.set(coalesce, "false")
+    try:
+        daily.write_partitioned_stream(stream, str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
+    finally:
+        spark.conf.unset(coalesce)
+    assert 1 < len(list((tmp_path / "out").rglob("*.parquet"))) <= daily.DAY_SLICES
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 1000
