@@ -21,6 +21,8 @@ from .mixing import mix_sources, tempered_weights
 from .near_duplicates import near_duplicates
 from .personal_data import KINDS, find_personal_data, fit_potentials
 from .quality import fit_quality, score_quality
+from .resampling import resample
+from .simhash import simhash_groups
 from .toxicity import Lexicon, fit_toxicity, score_toxicity
 from .warc import read_warc, write_warc
 
@@ -111,3 +113,15 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier one repeats, exactly or but for one word."""
     return drop_repeated_lines(_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 64-bit SimHash fingerprints differ in at most three bits, directly or through others."""
+    return simhash_groups(_table(spark, folder, "documents"), "doc_id", "text", words=3, radius=3)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance weights of all documents towards the benchmark texts, and the 5 % drawn by them in order."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), "doc_id", "text", "text").select(
+        "doc_id", "n_features", "weight", "score", "rank"
+    )
