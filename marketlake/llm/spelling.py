@@ -28,13 +28,13 @@ from .frames import column, small_side
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 #: Words of one bucket that are compared in one matrix.
 BLOCK = 2048
+#: Words of several small buckets that share a matrix.
+SHARED = 64
 #: Columns of a matrix.  Letters that share a column only let more pairs through to the comparison by letter.
 COLUMNS = 128
 #: Different words that a task holds before it passes their counts on.
 HELD = 200_000
 
-_LOWER = {upper: upper + 32 for upper in range(65, 91)}
-
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[str] = Counter()
@@ -46,7 +46,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for text in batch.column(0):
-            counts.update(LETTERS.findall((text.as_py() or "").translate(_LOWER)))
+            counts.update(LETTERS.findall((text.as_py() or "").encode().lower().decode()))
             if len(counts) > HELD:
                 yield passed_on()
     yield passed_on()
@@ -58,44 +58,60 @@ def count_words(docs: DataFrame, text_col: str) -> DataFrame:
     return words.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def one_edit(a: str, b: str) -> bool:
-    """Whether one inserted, deleted or replaced letter turns `a` into `b`."""
-    if len(a) > len(b):
-        a, b = b, a
-    same = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
-    return a != b and (a[same:] == b[same + 1 :] or a[same + 1 :] == b[same + 1 :])
+def _agreeing(letters: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray, step: int) -> np.ndarray:
+    """How many letters agree from positions `a` and `b` on in the direction of `step`, up to `most`."""
+    agreeing, going = np.zeros(len(a), np.int64), np.arange(len(a))
+    k = 0
+    while len(going):
+        going = going[most[going] > k]
+        going = going[letters[a[going] + k * step] == letters[b[going] + k * step]]
+        k += 1
+        agreeing[going] = k
+    return agreeing
 
 
-def near_pairs(words: list[str], bucket: np.ndarray) -> list[tuple[int, int]]:
-    """Positions of the words that are one edit apart, each pair once, among words of the same bucket."""
+def near_pairs(words: list[str], bucket: np.ndarray) -> np.ndarray:
+    """Every two words of one bucket that are one edit apart: both positions, the shorter length and the common first letters."""
     lengths = np.array([len(w) for w in words])
-    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32) % COLUMNS
-    counts = np.bincount(np.repeat(np.arange(len(words)), lengths) * COLUMNS + letters, minlength=len(words) * COLUMNS)
-    counts = counts.reshape(-1, COLUMNS).astype(float)
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    cells = np.repeat(np.arange(len(words)) * COLUMNS, lengths) + letters % COLUMNS
+    counts = np.bincount(cells, minlength=len(words) * COLUMNS).reshape(-1, COLUMNS).astype(float)
     squares = (counts**2).sum(axis=1)
     distances = squares[:, None] + squares[None, :] - 2 * (counts @ counts.T)
-    close = (distances <= 2) & (bucket[:, None] == bucket[None, :]) & (abs(lengths[:, None] - lengths[None, :]) <= 1)
-    return [(a, b) for a, b in np.argwhere(np.triu(close, 1)).tolist() if one_edit(words[a], words[b])]
+    a, b = np.nonzero(np.triu((distances <= 2) & (bucket[:, None] == bucket[None, :]), 1))
+    shorter, longer = np.minimum(lengths[a], lengths[b]), np.maximum(lengths[a], lengths[b])
+    ends = np.cumsum(lengths)
+    first = _agreeing(letters, ends[a] - lengths[a], ends[b] - lengths[b], shorter, 1)
+    last = _agreeing(letters, ends[a] - 1, ends[b] - 1, shorter, -1)
+    # All but one letter agree from either end.
+    near = (longer - shorter <= 1) & (first + last >= longer - 1) & ((first < shorter) | (shorter < longer))
+    return np.stack([a, b, shorter, first])[:, near]
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Both directions of each pair, with the other word's count.  Small buckets share a matrix."""
+    """Both directions of each pair, with the other word's count.
+
+    A pair counts in the bucket of its shorter length, in that of the first half
+    if both halves agree, and in a part's own block if both are of that part.
+    """
     for batch in batches:
-        words, n = batch.column(0).flatten().field("word").to_pylist(), batch.column(0).flatten().field("n").to_numpy()
-        offsets = batch.column(0).offsets.to_numpy()
-        offsets = offsets - offsets[0]
+        members, offsets = batch.column(0).flatten(), batch.column(0).offsets.to_numpy()
+        texts, n, part = members.field("word"), members.field("n"), members.field("part").to_numpy()
+        words, offsets = texts.to_pylist(), offsets - offsets[0]
         bucket = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-        row = 0
+        last, size, crossed = (batch.column(k).to_numpy(zero_copy_only=False) for k in (1, 2, 3))
+        found, row = [], 0
         while row < batch.num_rows:
-            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK // 8, "right")) - 1)
-            a, b = offsets[row], offsets[end]
-            pairs = np.array(near_pairs(words[a:b], bucket[a:b]), np.int64).reshape(-1, 2) + a
-            one, other = np.concatenate([pairs, pairs[:, ::-1]]).T
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([words[k] for k in one], pa.string()), pa.array([words[k] for k in other], pa.string()), pa.array(n[other])],
-                ["word", "other", "other_n"],
-            )
+            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SHARED, "right")) - 1)
+            start = offsets[row]
+            a, b, shorter, first = near_pairs(words[start : offsets[end]], bucket[start : offsets[end]])
+            a, b = a + start, b + start
+            at = bucket[a]
+            own = (shorter == size[at]) & ~(last[at] & (first >= shorter // 2)) & ~(crossed[at] & (part[a] == part[b]))
+            found += [(a[own], b[own]), (b[own], a[own])]
             row = end
+        one, other = (np.concatenate(side) for side in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2
+        yield pa.RecordBatch.from_arrays([texts.take(pa.array(one)), texts.take(pa.array(other)), n.take(pa.array(other))], ["word", "other", "other_n"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -109,12 +125,12 @@ def near_words(words: DataFrame) -> DataFrame:
     keyed = halves.withColumn("half", F.when(F.col("last"), F.right("word", half)).otherwise(F.left("word", half)))
     key = ["size", "last", "half"]
     large = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > BLOCK).checkpoint()
-    parts = F.ceil(F.coalesce("held", F.lit(0)) * 2 / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("word"), F.greatest(parts, F.lit(1))).cast("int")
-    met = F.transform(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1), lambda part: F.struct(F.least(part, own).alias("a"), F.greatest(part, own).alias("b")))
-    blocks = keyed.join(small_side(large), key, "left").select(*key, "word", "n", F.explode(met).alias("block"))
-    members = blocks.groupBy(*key, "block").agg(F.collect_list(F.struct("word", "n")).alias("words")).where(F.size("words") > 1)
-    return members.select("words").mapInArrow(_near, "word string, other string, other_n long").distinct()
+    parts = F.ceil(F.coalesce("held", F.lit(1)) * 2 / BLOCK).cast("int")
+    blocks = keyed.join(small_side(large), key, "left").withColumn("part", F.pmod(F.xxhash64("word"), parts).cast("int"))
+    met = lambda other: F.struct(F.least(other, "part").alias("a"), F.greatest(other, "part").alias("b"))
+    blocks = blocks.select(*key, "word", "n", "part", F.explode(F.transform(F.sequence(F.lit(0), parts - 1), met)).alias("block"))
+    members = blocks.groupBy(*key, "block").agg(F.collect_list(F.struct("word", "n", "part")).alias("words")).where(F.size("words") > 1)
+    return members.select("words", "last", "size", F.expr("block.a <> block.b").alias("crossed")).mapInArrow(_near, "word string, other string, other_n long")
 
 
 def spelling_variants(words: DataFrame, dominance: int = 10) -> DataFrame:

@@ -4,10 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from marketlake.llm import spelling
-from marketlake.llm.spelling import count_words, one_edit, spelling_variants
+from marketlake.llm.spelling import count_words, near_pairs, spelling_variants
 
 from .test_operators import ODD, docs
 
@@ -54,10 +55,11 @@ def test_variants_match_all_pairs(spark, monkeypatch, block):
     assert set(map(tuple, rows)) == plain_variants(counts)
 
 
-def test_one_edit():
+def test_pairs_within_a_bucket():
     words = sorted(some_words(random.Random(0), 150, "ab"))
-    for a in words:
-        assert {b for b in words if one_edit(a, b)} == (edits(a, "ab") & set(words)) - {a}
+    bucket = np.arange(len(words)) % 3
+    got = {(words[a], words[b]) for a, b, *_ in near_pairs(words, bucket).T}
+    assert got == {(a, b) for i, a in enumerate(words) for j, b in enumerate(words) if i < j and (j - i) % 3 == 0 and b in edits(a, "ab")}
 
 
 def test_words_of_whole_texts(spark, monkeypatch):
