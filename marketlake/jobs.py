@@ -543,6 +543,20 @@ def stream_validate_orders(spark: SparkSession, source_root: str) -> DataFrame:
     return handler.result([c.name for c in REL.CONTRACTS["orders"].columns])
 
 
+def stream_overdue_orders(spark: SparkSession, source_root: str) -> DataFrame:
+    """Report each order once its estimated day has passed without delivery; withdraw it if a delivery arrives."""
+    from .streaming.overdue import OverdueOrders, order_states
+    from .streaming.sources import stream_export
+
+    root, ck = _stream_dirs(spark, source_root, "overdue_orders")
+    handler = OverdueOrders(spark, root)
+    states = order_states(stream_export(spark, source_root, "shop_orders"))
+    q = (states.writeStream.foreachBatch(handler).outputMode("update")
+         .option("checkpointLocation", ck + "/orders").trigger(availableNow=True).start())
+    _await([q])
+    return handler.result()
+
+
 def seller_daily_sales(spark: SparkSession, source_root: str) -> DataFrame:
     """Sales per seller and purchase day, run as a job on the read, transform and write template."""
     from .plans.template import SellerDailySales
@@ -572,3 +586,56 @@ def customer_cohort_retention(spark: SparkSession, source_root: str) -> DataFram
 def lead_funnel_by_origin(spark: SparkSession, source_root: str) -> DataFrame:
     """Leads, won leads, sellers gained and their revenue per marketing channel."""
     return sales.lead_funnel_by_origin(*_read(spark, source_root, "lead_contacts", "won_deals", "order_items").values())
+
+
+def order_progress_at_review(spark: SparkSession, source_root: str) -> DataFrame:
+    """Each review with the latest milestone that its order had reached when the review was created."""
+    from .plans.progress import progress_at_review
+
+    return progress_at_review(*_read(spark, source_root, "order_reviews", "shop_orders").values())
+
+
+# --------------------------------------------------------------------------- discovery
+
+
+def find_export_references(spark: SparkSession, source_root: str) -> DataFrame:
+    """Which columns of the exports refer to which others, by the values they share."""
+    from .plans.discovery import find_references
+
+    return find_references(_read(spark, source_root, *X.EXPORT_SCHEMAS))
+
+
+def find_export_keys(spark: SparkSession, source_root: str) -> DataFrame:
+    """The smallest sets of columns that identify a row in each export."""
+    from .plans.discovery import minimal_keys
+    from .plans.together import run_together
+
+    tables = _read(spark, source_root, *X.EXPORT_SCHEMAS)
+    found = run_together(spark, lambda name: minimal_keys(tables[name]), tables)
+    rows = [(name, ",".join(key), n) for name, keys in zip(tables, found, strict=True) for key, n in keys]
+    return spark.createDataFrame(rows, "table_name string, key_columns string, shared_rows bigint")
+
+
+# --------------------------------------------------------------------------- stored summaries
+
+
+def distinct_buyers_between_dates(spark: SparkSession, source_root: str) -> DataFrame:
+    """Buyers of every two calendar quarters and of both, estimated from stored daily sketches."""
+    from .plans import summaries
+
+    path = lake_root_for(spark, source_root) + "/summaries/daily-buyers"
+    lake.write_snapshot(summaries.daily_buyers(X.read_export(spark, source_root, "shop_orders")), path)
+    stored = spark.read.parquet(path)
+    first = F.trunc(S.DAY, "quarter")
+    quarters = stored.select(first.alias("first_day"), F.date_sub(F.add_months(first, 3), 1).alias("last_day")).distinct()
+    pairs = summaries.compare_ranges(summaries.buyers_in_ranges(stored, quarters))
+    return pairs.withColumnsRenamed({"first_a": "quarter_a", "first_b": "quarter_b"})
+
+
+def delivery_time_percentiles(spark: SparkSession, source_root: str) -> DataFrame:
+    """Median and 95th percentile delivery hours per seller and quarter, estimated from stored daily sketches."""
+    from .plans import summaries
+
+    path = lake_root_for(spark, source_root) + "/summaries/delivery-times"
+    lake.write_snapshot(summaries.daily_delivery_times(*_read(spark, source_root, "shop_orders", "order_items").values()), path)
+    return summaries.delivery_percentiles(spark.read.parquet(path), F.trunc(S.DAY, "quarter")).withColumnRenamed("period", "quarter")
