@@ -16,8 +16,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..sources.files import committed, exists
+from ..sources.files import committed
 
 #: Violating rows of one key that are listed together.
 _SLICE = 10_000
@@ -41,10 +42,15 @@ class KeyIndex:
         columns = [c for c in keys.columns if c != "n"]
         keys.withColumn("bucket", self._bucket(*columns)).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
-    def _touched(self, path: str, keys: DataFrame, *columns: str) -> DataFrame:
-        """The stored rows in the buckets that the given keys fall into; at most one number per bucket is collected."""
-        buckets = [r[0] for r in keys.select(self._bucket(*columns)).distinct().collect()]
-        return self.spark.read.option("basePath", path).parquet(path).where(F.col("bucket").isin(buckets))
+    def _stored(self, path: str, keys: DataFrame) -> DataFrame:
+        """Stored keys, with the types of the given ones; a load without rows has left no file to tell them."""
+        schema = T.StructType([*keys.schema, *[T.StructField(c, T.LongType()) for c in ("n", "bucket", "load")]])
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _touched(self, path: str, keys: DataFrame) -> DataFrame:
+        """The stored keys in the buckets that the given ones fall into; at most one number per bucket is collected."""
+        buckets = [r[0] for r in keys.select(self._bucket(*keys.columns)).distinct().collect()]
+        return self._stored(path, keys).where(F.col("bucket").isin(buckets))
 
     def _loads(self) -> int:
         load = 0
@@ -62,7 +68,7 @@ class KeyIndex:
         load = self._loads()
         own = f"{self.root}/keys/load={load}"
         self._write(rows.groupBy(*self.key).agg(F.count(F.lit(1)).alias("n")), own)
-        broken = self._repeated(self.spark.read.parquet(own), load)
+        broken = self._repeated(self._stored(own, rows.select(*self.key)).select(*self.key, "n"), load)
         for column, parent in self.references.items():
             broken = broken.unionByName(self._orphans(rows, column, parent))
         broken.write.mode("overwrite").parquet(f"{self.root}/violations/load={load}")
@@ -71,7 +77,7 @@ class KeyIndex:
         """Rows that break the key rule since this load: new rows, and a stored row whose key comes again."""
         before = F.lit(0)
         if load:
-            known = self._touched(f"{self.root}/keys", added, *self.key).where(F.col("load") < load)
+            known = self._touched(f"{self.root}/keys", added.select(*self.key)).where(F.col("load") < load)
             known = known.groupBy(*self.key).agg(F.sum("n").alias("before"))
             added = added.join(known, self.key, "left")
             before = F.coalesce("before", F.lit(0))
@@ -83,10 +89,7 @@ class KeyIndex:
         """New rows whose value of ``column`` is no key of its parent."""
         values = rows.select(F.col(column).alias("value")).where("value is not null").distinct()
         path = f"{self.root}/parents/{parent}"
-        if not exists(self.spark, f"{path}/bucket=*"):
-            missing = values
-        else:
-            missing = values.join(self._touched(path, values, "value"), "value", "left_anti")
+        missing = values.join(self._touched(path, values), "value", "left_anti")
         orphans = rows.join(missing, F.col(column) == F.col("value"), "left_semi")
         return orphans.groupBy(*self.key).agg(F.count(F.lit(1)).alias("lines")).select(F.lit(column).alias("rule"), *self.key, "lines")
 
