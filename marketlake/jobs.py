@@ -639,3 +639,42 @@ def delivery_time_percentiles(spark: SparkSession, source_root: str) -> DataFram
     path = lake_root_for(spark, source_root) + "/summaries/delivery-times"
     lake.write_snapshot(summaries.daily_delivery_times(*_read(spark, source_root, "shop_orders", "order_items").values()), path)
     return summaries.delivery_percentiles(spark.read.parquet(path), F.trunc(S.DAY, "quarter")).withColumnRenamed("period", "quarter")
+
+
+# --------------------------------------------------------------------------- places and stored layouts
+
+
+def merge_city_spellings(spark: SparkSession, source_root: str) -> DataFrame:
+    """One city spelling per location by vote; writes the geolocation rows with it and tells which locations load."""
+    from .plans import places
+
+    points = X.read_export(spark, source_root, "geo_points")
+    winners = places.location_spellings(points).checkpoint()
+    path = lake_root_for(spark, source_root) + "/respelled/geo_points.parquet"
+    lake.write_snapshot(places.respelled(points, winners), path)
+    before = places.valid_locations(points).withColumn("valid_before", F.lit(True))
+    after = places.valid_locations(spark.read.parquet(path)).withColumn("valid_after", F.lit(True))
+    valid = lambda c: F.coalesce(c, F.lit(False)).alias(c)
+    return winners.join(before, "location_id", "left").join(after, "location_id", "left").select(
+        "location_id", "city", "state", "spellings", valid("valid_before"), valid("valid_after"))
+
+
+def match_unknown_locations(spark: SparkSession, source_root: str) -> DataFrame:
+    """Locations for buyers and merchants that lack a known one; writes both exports with them filled in."""
+    from .plans import places
+
+    s = _read(spark, source_root, "buyers", "merchants", "geo_points")
+    points = s.pop("geo_points")
+    found = places.match_locations(places.unknown_locations(s, points), points).checkpoint()
+    for table, rows in places.with_found_locations(s, points, found).items():
+        lake.write_snapshot(rows, f"{lake_root_for(spark, source_root)}/located/{table}.parquet")
+    return found
+
+
+def fast_line_lookup(spark: SparkSession, source_root: str) -> DataFrame:
+    """Store the order lines for lookups by seller, product and week, and measure how little each reads."""
+    from .plans import line_layout
+
+    path = lake_root_for(spark, source_root) + "/order-lines-by-place"
+    line_layout.write_lines(items_by_day(spark, source_root), path)
+    return line_layout.busiest_lookups(spark, path)
