@@ -595,6 +595,27 @@ def order_progress_at_review(spark: SparkSession, source_root: str) -> DataFrame
     return progress_at_review(*_read(spark, source_root, "order_reviews", "shop_orders").values())
 
 
+def late_arrivals_by_day(spark: SparkSession, source_root: str) -> DataFrame:
+    """How long the orders of each purchase day keep arriving."""
+    from .plans.orders_audit import late_arrivals_by_day as arrivals
+
+    return arrivals(*_read(spark, source_root, "shop_orders", X.LOADS).values())
+
+
+def reconcile_payments(spark: SparkSession, source_root: str) -> DataFrame:
+    """Orders whose payments don't add up to their lines."""
+    from .plans.orders_audit import reconcile_payments as reconcile
+
+    return reconcile(*_read(spark, source_root, "order_items", "order_payments").values())
+
+
+def products_bought_together(spark: SparkSession, source_root: str) -> DataFrame:
+    """Products of common orders, and how much more often than chance."""
+    from .plans.orders_audit import products_bought_together as together
+
+    return together(X.read_export(spark, source_root, "order_items"))
+
+
 # --------------------------------------------------------------------------- discovery
 
 

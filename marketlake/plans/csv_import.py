@@ -2,7 +2,7 @@
 
 A column gets the narrowest type that brings back every value as it was written:
 ``boolean``, ``bigint``, ``double`` or else ``string``.  Codes with leading zeros,
-dates and times stay text.  All values are looked at, never a sample.
+whole numbers too long for a double, dates and times stay text.  All values are looked at, never a sample.
 """
 
 from __future__ import annotations
@@ -21,12 +21,19 @@ _NUMBER = r"\A-?((0|[1-9][0-9]*)(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 REPORT = "table_name string, column_name string, column_type string, row_count bigint, null_count bigint, char_count bigint"
 
 
+def _exact_as_double(value: Column) -> Column:
+    """Whether a double holds every digit of a whole number: beyond 53 bits, the lower ones must be zero."""
+    whole = F.abs(value.try_cast("decimal(38,0)"))
+    beyond = F.greatest(F.floor(F.log2(whole.cast("double"))) - 52, F.lit(0))
+    return F.coalesce((whole < 2**53) | (whole % F.pow(F.lit(2.0), beyond).cast("decimal(38,0)") == 0), F.lit(False))
+
+
 def _fits(value: Column) -> dict[str, Column]:
     """Whether a text can be kept as each type, narrowest first."""
     return {
         "boolean": F.lower(value).isin("true", "false"),
         "bigint": value.rlike(_WHOLE) & value.try_cast("bigint").isNotNull(),
-        "double": value.rlike(_NUMBER),
+        "double": value.rlike(_NUMBER) & (~value.rlike(_WHOLE) | _exact_as_double(value)),
     }
 
 

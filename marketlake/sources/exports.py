@@ -61,6 +61,9 @@ EXPORT_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+#: Arrival times of order rows, as the nightly loads record them; no export, but stored beside them.
+LOADS = "order_loads"
+
 #: Columns the daily extraction cannot run without, per export.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "shop_orders": ("order_id", "customer_id", "order_purchase_timestamp"),

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "shop_orders", "order_items", "order_payments", "order_reviews", "buyers", "merchants",
-    "catalog_products", "geo_points", "category_names", "lead_contacts", "won_deals",
+    "catalog_products", "geo_points", "category_names", "lead_contacts", "won_deals", "order_loads",
 )
 
 

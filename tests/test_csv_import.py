@@ -40,3 +40,12 @@ def test_a_file_without_rows(spark, tmp_path):
     report = import_csv_exports(spark, str(tmp_path), ["t"], str(tmp_path / "typed")).collect()
     assert [tuple(r)[1:] for r in report] == [("a", "string", 0, 0, 0), ("b", "string", 0, 0, 0)]
     assert spark.read.parquet(str(tmp_path / "typed" / "t.parquet")).count() == 0
+
+
+def test_long_ids_keep_their_digits(spark, tmp_path):
+    ids = ["12345678901234567891", "12345678901234567892"]
+    (tmp_path / "t.csv").write_text("id,even,sum,long\n" + "\n".join(f"{i},{k * 2**70},{k}.5,{'9' * 50}" for k, i in enumerate(ids)) + "\n")
+    report = import_csv_exports(spark, str(tmp_path), ["t"], str(tmp_path / "typed")).collect()
+    assert [r["column_type"] for r in report] == ["string", "double", "double", "string"]
+    rows = spark.read.parquet(str(tmp_path / "typed" / "t.parquet")).collect()
+    assert sorted(r["id"] for r in rows) == ids and sorted(r["even"] for r in rows) == [0.0, 2.0**70]
