@@ -21,13 +21,18 @@ from pyspark.sql import DataFrame
 from .frames import column
 
 #: Elements whose content is never text of the page.
-RAW = "script|style|title|textarea|iframe|xmp|noembed|noframes"
-HIDDEN = {"noscript", "template", "svg", "math", "canvas", "object", "audio", "video", "select", "button", "datalist", "map"}
+RAW = "script|style|title|textarea|iframe|xmp|noembed|noframes|annotation|annotation-xml"
+HIDDEN = {"noscript", "template", "svg", "canvas", "object", "audio", "video", "select", "button", "datalist", "map"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "output", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    # Formulas run on in their sentence.
+    "math", "menclose", "mfenced", "mfrac", "mi", "mn", "mo", "mover", "mpadded", "mphantom", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle",
+    "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics",
 }
+#: Elements that hold an article's own text.
+TEXTUAL = {"p", "blockquote", "pre", "figure", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "table", "tr", "td", "th"}
 #: Elements that end at the next one of the same kind.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements beside the article.
@@ -39,6 +44,8 @@ ASIDE_WORDS = {
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "notification", "pager", "pagination", "popup", "promo", "promotion",
     "recommended", "related", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Of these, the words that mark what readers wrote.
+READER_WORDS = {"comment", "comments", "disqus", "respond"}
 ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
 #: Capacities: evidence for the article, against it, and the ties between regions.
@@ -50,10 +57,30 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|[^<]+|<",
     re.S | re.I,
 )
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 
+def _own_words(tag: str, marks: list[tuple[str, str]]) -> set[str]:
+    """The words by which an element inside an article can say that it does not belong there.
+
+    Publishing tools make ids from headings and classes from topics, so an element
+    of text is only judged by a whole class name, and an id only by the whole of it,
+    unless it names the readers.
+    """
+    words = set()
+    for kind, names in marks:
+        for name in names.split():
+            parts = set(_WORD.findall(name))
+            if tag in TEXTUAL:
+                words |= {name} if kind != "id" else set()
+            elif kind == "id":
+                words |= {name} | (parts & READER_WORDS)
+            else:
+                words |= parts
+    return words
+
+
 class Element:
     """An open element, with what it says about the text inside."""
 
@@ -61,11 +88,10 @@ class Element:
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.parent = tag, parent
-        self.marks = ""
-        if "=" in attributes:
-            self.marks = " ".join("".join(m) for m in _MARKS.findall(attributes)).lower()
-        words = set(_WORD.findall(self.marks)) if self.marks else ()
+        marks = [(kind.lower(), "".join(names).lower()) for kind, *names in _MARKS.findall(attributes)] if "=" in attributes else []
+        self.marks = " ".join(names for _, names in marks)
         within = parent is not None and parent.article
+        words = _own_words(tag, marks) if within else set(_WORD.findall(self.marks))
         self.hidden = tag in HIDDEN or (parent is not None and parent.hidden)
         beside = tag in ASIDE or any(w in ASIDE_WORDS for w in words)
         if beside and within and (tag == "header" or (tag not in ASIDE and not (ASIDE_WORDS - {"header"}).intersection(words))):
@@ -124,7 +150,7 @@ def _blocks(page: str) -> Iterator[tuple[Element, str, int]]:
 
 
 def _source_side(towards: list[float], against: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
-    """Which nodes a minimum cut leaves with the source, by augmenting shortest paths."""
+    """Which nodes a minimum cut leaves with the source, by blocking flows."""
     n = len(towards)
     source, sink = n, n + 1
     room: list[dict[int, float]] = [{} for _ in range(n + 2)]
@@ -139,24 +165,36 @@ def _source_side(towards: list[float], against: list[float], ties: list[tuple[in
         room[a][b] = room[a].get(b, 0.0) + tie
         room[b][a] = room[b].get(a, 0.0) + tie
     while True:
-        came = {source: source}
+        # All shortest paths are filled in one pass, so long pages need few passes.
+        level = {source: 0}
         queue = deque([source])
-        while queue and sink not in came:
+        while queue:
             at = queue.popleft()
             for to, free in room[at].items():
-                if free > 1e-9 and to not in came:
-                    came[to] = at
+                if free > 1e-9 and to not in level:
+                    level[to] = level[at] + 1
                     queue.append(to)
-        if sink not in came:
-            return [k in came for k in range(n)]
-        path = [sink]
-        while path[-1] != source:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path[:-1], strict=True))
-        flow = min(room[a][b] for a, b in steps)
-        for a, b in steps:
-            room[a][b] -= flow
-            room[b][a] += flow
+        if sink not in level:
+            return [k in level for k in range(n)]
+        left = [list(edges) for edges in room]
+        path = [source]
+        while path:
+            at = path[-1]
+            if at == sink:
+                steps = list(zip(path[:-1], path[1:], strict=True))
+                flow = min(room[a][b] for a, b in steps)
+                for a, b in steps:
+                    room[a][b] -= flow
+                    room[b][a] += flow
+                path = path[: next(k for k, (a, b) in enumerate(steps) if room[a][b] <= 1e-9) + 1]
+            elif not left[at]:
+                path.pop()
+                if path:
+                    left[path[-1]].pop()
+            elif room[at][left[at][-1]] > 1e-9 and level.get(left[at][-1]) == level[at] + 1:
+                path.append(left[at][-1])
+            else:
+                left[at].pop()
 
 
 def _unwrap(regions: list[tuple[Element, list[str], int]]) -> None:

@@ -55,11 +55,16 @@ def mix_sources(docs: DataFrame, id_col: str, source_col: str, weights: DataFram
 
     `weights` has one row per `source` with its `weight`.  Documents without a
     source are a source of their own, of weight 0 unless the table lists it.
-    Repeated rows draw the same number of copies.
+    Repeated rows draw the same number of copies.  A document without an id draws
+    by the whole of its row.  If the table has a column `copy`, that stays as it is
+    and the number's name gets an underscore more.
     """
-    names = docs.columns
+    names, number = docs.columns, "copy"
+    while number in names:
+        number += "_"
+    row = F.struct(*[column(docs, c) for c in names])
     packed = docs.select(
-        F.struct(*[column(docs, c) for c in names]).alias("row"), column(docs, source_col).cast("string").alias("source"), column(docs, id_col).cast("string").alias("id")
+        row.alias("row"), column(docs, source_col).cast("string").alias("source"), F.coalesce(column(docs, id_col).cast("string"), F.to_json(row)).alias("id")
     )
     rates = repetition_rates(docs, source_col, weights).checkpoint()
     rates = small_side(rates.withColumnRenamed("source", "of_source"))
@@ -76,4 +81,4 @@ def mix_sources(docs: DataFrame, id_col: str, source_col: str, weights: DataFram
     place = F.xxhash64(F.lit(seed), F.lit("place"), "id", "copy")
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shuffled = repeated.withColumn("place", place).repartition(spread, "place").sortWithinPartitions("place")
-    return shuffled.select(*[F.col("row").getField(c).alias(c) for c in names if c != "copy"], "copy")
+    return shuffled.select(*[F.col("row").getField(c).alias(c) for c in names], F.col("copy").alias(number))
