@@ -4,8 +4,9 @@ Numbers, names and units become typed placeholders, so a question asked again
 with other values keeps its template.  Windows of the canonical words of all
 documents are hash-joined with those of the benchmark, which tells where an item
 may lie in a document; there the two are compared word by word.  Where
-placeholders are matched, each value of the question must stand for one value of
-the document throughout; otherwise the likeness is accidental.  Everything runs
+placeholders are matched, each name of the question must stand for one name of
+the document throughout, and a number for one number where it counts the same;
+otherwise the likeness is accidental.  Everything runs
 as DataFrame operations.
 """
 
@@ -33,28 +34,6 @@ STARTERS = (
 #: Capitalised words inside a sentence, and also those that begin one unless they are common there.
 INNER_NAMES = r"\p{Lu}(?<=[\p{Ll}0-9,;:] .)\p{Ll}+"
 NAMES = rf"(?=\p{{Lu}})(?:(?<=[\p{{Ll}}0-9,;:] )|(?<![\p{{L}}0-9])(?!(?:{STARTERS})(?!\p{{L}})))\p{{Lu}}\p{{Ll}}+"
-#: Words that often begin a sentence and are no names.
-STARTERS = (
-    "The|An|This|That|These|Those|There|Then|Than|Here|Now|He|She|It|We|You|They|His|Her|Its|Our|Your|Their|My|What|Which|Who|Whom|Whose|When|Where|Why|How"
-    "|If|In|On|At|By|For|From|To|Of|Off|With|Without|Within|Into|Over|Under|Up|Down|Out|About|Above|Below|Between|Among|Through|During|Before|After|Since|Until"
-    "|And|Or|But|Nor|So|Yet|As|Because|Although|Though|While|Whereas|Unless|Whether|However|Therefore|Thus|Hence|Also|Moreover|Furthermore|Finally|First|Second|Third|Next|Last|Later"
-    "|Is|Are|Was|Were|Be|Been|Do|Does|Did|Has|Have|Had|Can|Could|Would|Should|Shall|Must|Might|Not|No|Yes|All|Any|Both|Each|Every|Either|Neither|Some|Many|Much|More|Most|Few|Several|Other|Another|Such|Only"
-    "|One|Two|Three|Four|Five|Six|Seven|Eight|Nine|Ten|Suppose|Assume|Given|Let|Find|Calculate|Compute|Determine|Solve|Show|Prove|Explain|Describe|Consider|Write|Choose|Select|Question|Answer"
-)
-#: Capitalised words inside a sentence, and also those that begin one unless they are common there.
-INNER_NAMES = r"\p{Lu}(?<=[\p{Ll}0-9,;:] .)\p{Ll}+"
-NAMES = rf"(?=\p{{Lu}})(?:(?<=[\p{{Ll}}0-9,;:] )|(?<![\p{{L}}0-9])(?!(?:{STARTERS})(?!\p{{L}})))\p{{Lu}}\p{{Ll}}+"
-#: Words that often begin a sentence and are no names.
-STARTERS = (
-    "The|An|This|That|These|Those|There|Then|Than|Here|Now|He|She|It|We|You|They|His|Her|Its|Our|Your|Their|My|What|Which|Who|Whom|Whose|When|Where|Why|How"
-    "|If|In|On|At|By|For|From|To|Of|Off|With|Without|Within|Into|Over|Under|Up|Down|Out|About|Above|Below|Between|Among|Through|During|Before|After|Since|Until"
-    "|And|Or|But|Nor|So|Yet|As|Because|Although|Though|While|Whereas|Unless|Whether|However|Therefore|Thus|Hence|Also|Moreover|Furthermore|Finally|First|Second|Third|Next|Last|Later"
-    "|Is|Are|Was|Were|Be|Been|Do|Does|Did|Has|Have|Had|Can|Could|Would|Should|Shall|Must|Might|Not|No|Yes|All|Any|Both|Each|Every|Either|Neither|Some|Many|Much|More|Most|Few|Several|Other|Another|Such|Only"
-    "|One|Two|Three|Four|Five|Six|Seven|Eight|Nine|Ten|Suppose|Assume|Given|Let|Find|Calculate|Compute|Determine|Solve|Show|Prove|Explain|Describe|Consider|Write|Choose|Select|Question|Answer"
-)
-#: Capitalised words inside a sentence, and also those that begin one unless they are common there.
-INNER_NAMES = r"\p{Lu}(?<=[\p{Ll}0-9,;:] .)\p{Ll}+"
-NAMES = rf"(?=\p{{Lu}})(?:(?<=[\p{{Ll}}0-9,;:] )|(?<![\p{{L}}0-9])(?!(?:{STARTERS})(?!\p{{L}})))\p{{Lu}}\p{{Ll}}+"
 #: Words of a window; one that is looked up needs some words that are not placeholders.
 WINDOW = 5
 LEAST_WORDS = 3
@@ -105,101 +84,26 @@ def _same_word(k: Column) -> Column:
     return F.coalesce(same, F.lit(False))
 
 
-def _consistent() -> Column:
-    """Whether each value of the item stands for one value of the document, in the hits with enough plain words."""
-    telling = F.filter("hits", lambda q: _plain_words(F.slice("template", q + 1, WINDOW)) >= LEAST_WORDS)
-    places = F.array_distinct(F.flatten(F.transform(telling, lambda q: F.sequence(q, q + WINDOW - 1))))
-    slots = F.filter(places, lambda k: F.get("template", k).isin(NAME, NUMBER, UNIT))
-    pairs = F.array_distinct(F.transform(slots, lambda k: F.struct(F.get("tokens", k).alias("asked"), F.get("their_tokens", k - F.col("lead")).alias("given"))))
-    return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda x: x["asked"])))
-
+def _with_slots(aligned: DataFrame) -> DataFrame:
+    """Add `slots`, the placeholders under the hits with enough plain words: place, what they stand for in both texts, and `key`.
 
-def _longest_passage(hits: str, percent: int) -> Column:
-    """(n_words, similarity) of the longest stretch between two hits of which at least `percent` of the windows are hits.
-
-    From hit i to hit j that is 100 (j - i + 1) >= percent (q_j - q_i + 1), so a
-    balance of 100 i - percent q_i for each hit tells which ends suit a start.
+    A name or unit has to stand for the same throughout.  The same number may
+    count different things, so it only has to where the next word is the same too.
     """
-    hit = lambda q, i: F.struct(q.alias("q"), i.alias("i"), (i * 100 - q * percent).alias("balance"))
-    numbered = F.transform(hits, hit)
-    last = lambda s: F.element_at(F.filter(numbered, lambda e: e["balance"] >= s["balance"] - (100 - percent)), -1)
-    ends = F.transform(numbered, lambda s: F.struct(s.alias("s"), last(s).alias("e")))
-    windows = lambda x: x["e"]["q"] - x["s"]["q"] + 1
-    measured = lambda x: F.struct((windows(x) + WINDOW - 1).alias("n_words"), ((x["e"]["i"] - x["s"]["i"] + 1) / windows(x)).alias("similarity"))
-    return F.array_max(F.transform(ends, measured))
-
-
-def _lookup_keys(asked: DataFrame, template: str) -> DataFrame:
-    """(item_id, item_words, q, key) of the windows with enough plain words to be looked up."""
-    return (
-        asked.select("item_id", "item_words", template, F.posexplode(_windows(F.col(template))).alias("q", "key"))
-        .where(_plain_words(F.slice(template, F.col("q") + 1, WINDOW)) >= LEAST_WORDS)
-        .select("item_id", "item_words", "q", "key")
-    )
-
-
-def _plain_words(words: Column) -> Column:
-    return F.size(F.filter(words, lambda w: ~w.isin(NAME, NUMBER, UNIT)))
-
-
-def _same_word(k: Column) -> Column:
-    """Whether word k of the item and the one at its place in the document are the same, or the same placeholder."""
-    at = k - F.col("lead")
-    same = (F.get("template", k) == F.get("their_template", at)) | (F.get("tokens", k) == F.get("their_tokens", at))
-    return F.coalesce(same, F.lit(False))
-
-
-def _consistent() -> Column:
-    """Whether each value of the item stands for one value of the document, in the hits with enough plain words."""
     telling = F.filter("hits", lambda q: _plain_words(F.slice("template", q + 1, WINDOW)) >= LEAST_WORDS)
     places = F.array_distinct(F.flatten(F.transform(telling, lambda q: F.sequence(q, q + WINDOW - 1))))
-    slots = F.filter(places, lambda k: F.get("template", k).isin(NAME, NUMBER, UNIT))
-    pairs = F.array_distinct(F.transform(slots, lambda k: F.struct(F.get("tokens", k).alias("asked"), F.get("their_tokens", k - F.col("lead")).alias("given"))))
-    return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda x: x["asked"])))
-
-
-def _longest_passage(hits: str, percent: int) -> Column:
-    """(n_words, similarity) of the longest stretch between two hits of which at least `percent` of the windows are hits.
-
-    From hit i to hit j that is 100 (j - i + 1) >= percent (q_j - q_i + 1), so a
-    balance of 100 i - percent q_i for each hit tells which ends suit a start.
-    """
-    hit = lambda q, i: F.struct(q.alias("q"), i.alias("i"), (i * 100 - q * percent).alias("balance"))
-    numbered = F.transform(hits, hit)
-    last = lambda s: F.element_at(F.filter(numbered, lambda e: e["balance"] >= s["balance"] - (100 - percent)), -1)
-    ends = F.transform(numbered, lambda s: F.struct(s.alias("s"), last(s).alias("e")))
-    windows = lambda x: x["e"]["q"] - x["s"]["q"] + 1
-    measured = lambda x: F.struct((windows(x) + WINDOW - 1).alias("n_words"), ((x["e"]["i"] - x["s"]["i"] + 1) / windows(x)).alias("similarity"))
-    return F.array_max(F.transform(ends, measured))
-
-
-def _lookup_keys(asked: DataFrame, template: str) -> DataFrame:
-    """(item_id, item_words, q, key) of the windows with enough plain words to be looked up."""
-    return (
-        asked.select("item_id", "item_words", template, F.posexplode(_windows(F.col(template))).alias("q", "key"))
-        .where(_plain_words(F.slice(template, F.col("q") + 1, WINDOW)) >= LEAST_WORDS)
-        .select("item_id", "item_words", "q", "key")
+    held = F.filter(places, lambda k: F.get("template", k).isin(NAME, NUMBER, UNIT))
+    counted = lambda k: F.when(F.get("template", k) == NUMBER, F.coalesce(F.get("template", k + 1), F.lit(""))).otherwise("")
+    slot = lambda k: F.struct(
+        k.alias("place"), (F.get("template", k) == NUMBER).alias("number"), F.concat_ws(" ", F.get("tokens", k), counted(k)).alias("key"),
+        F.get("their_tokens", k - F.col("lead")).alias("given"),
     )
+    return aligned.withColumn("slots", F.transform(held, slot))
 
 
-def _plain_words(words: Column) -> Column:
-    return F.size(F.filter(words, lambda w: ~w.isin(NAME, NUMBER, UNIT)))
-
-
-def _same_word(k: Column) -> Column:
-    """Whether word k of the item and the one at its place in the document are the same, or the same placeholder."""
-    at = k - F.col("lead")
-    same = (F.get("template", k) == F.get("their_template", at)) | (F.get("tokens", k) == F.get("their_tokens", at))
-    return F.coalesce(same, F.lit(False))
-
-
-def _consistent() -> Column:
-    """Whether each value of the item stands for one value of the document, in the hits with enough plain words."""
-    telling = F.filter("hits", lambda q: _plain_words(F.slice("template", q + 1, WINDOW)) >= LEAST_WORDS)
-    places = F.array_distinct(F.flatten(F.transform(telling, lambda q: F.sequence(q, q + WINDOW - 1))))
-    slots = F.filter(places, lambda k: F.get("template", k).isin(NAME, NUMBER, UNIT))
-    pairs = F.array_distinct(F.transform(slots, lambda k: F.struct(F.get("tokens", k).alias("asked"), F.get("their_tokens", k - F.col("lead")).alias("given"))))
-    return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda x: x["asked"])))
+def _contradictions() -> Column:
+    """The slots whose key stands for several values in the document."""
+    return F.filter("slots", lambda x: F.exists("slots", lambda y: (x["key"] == y["key"]) & (x["given"] != y["given"])))
 
 
 def _longest_passage(hits: str, percent: int) -> Column:
@@ -256,8 +160,14 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str, text_col: str,
         .checkpoint()  # what follows looks at the same words many times
         .withColumn("hits", F.filter(F.sequence(F.lit(0), F.col("item_words") - WINDOW), lambda q: ~F.array_contains(F.slice("same", q + 1, WINDOW), False)))
         .checkpoint()
-        .where(_consistent())
-        .select("id", "item_id", "item_words", "shift", "hits")
+    )
+    # A few numbers that contradict each other only cost the windows over them; names or many numbers make the likeness accidental.
+    covered = lambda q: F.exists("against", lambda x: (x["place"] >= q) & (x["place"] < q + WINDOW))
+    aligned = (
+        _with_slots(aligned)
+        .withColumn("against", _contradictions())
+        .where(F.forall("against", lambda x: x["number"]) & (F.size("against") * 4 <= F.size("slots")))
+        .select("id", "item_id", "item_words", "shift", F.filter("hits", lambda q: ~covered(q)).alias("hits"))
     )
 
     # Words put in or left out move the rest of a passage, by less than the item's length.
