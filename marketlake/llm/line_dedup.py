@@ -1,11 +1,16 @@
 """Repeated lines, exact or one word apart, by a deletion-neighbourhood join.
 
-Two lines are one word apart when deleting a word from one or both of them gives
-the same rest.  Every line therefore emits hashed keys of itself with each word
+Two lines are one word apart when a word replaced, added or left out turns one
+into the other.  Every line therefore emits hashed keys of itself with each word
 left out, equal keys are joined, and the word edit distance is verified.  A key
-names the deleted place for substitutions, so all lines that share it are
-alike and each needs to be compared with the earliest of them only: a key of n
-lines costs n rows, not all pairs.
+names the deleted place for replacements, so all lines that share it are alike
+and one row each is enough, not all pairs; for additions a key leads from the
+longer lines to the one shorter line.
+
+A line goes only if an earlier line that stays is like it.  This is settled in
+rounds: a line without an undecided earlier neighbour stays, and its neighbours
+go.  There are as many rounds as the longest chain of lines that wait for each
+other, and each one handles only what is still undecided.
 
 Lines that share neither half with another line can have no neighbour (one edit
 leaves a half intact) and emit no variants.  Everything runs as DataFrame
@@ -62,30 +67,40 @@ def _identity() -> list[Column]:
 def _variants(lines: DataFrame) -> DataFrame:
     """(first, key, role): hashed keys of every line and of all its one-word deletions.
 
-    A key sums the hashes of the remaining words and of the remaining pairs of
-    neighbours, so each deletion costs the same whatever the length of the line.
+    A key sums the hashes of the remaining words, and of their places or of the
+    remaining pairs of neighbours, so each deletion costs the same whatever the
+    length of the line.  Keys for additions also name the half that stays intact.
     """
     empty = F.array(F.lit(""))
     total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda s, x: s + x)
     pair = lambda x, y: _hash(F.lit("2"), x, y)
     words, n = F.col("words"), F.size("words")
+    halves = ["h0_first", "h0_last", "h1_first", "h1_last"]
     hashed = lines.select(
         "first",
         n.alias("n"),
+        *halves,
         F.transform(words, lambda w: _hash(w)).alias("own"),
+        F.transform(words, lambda w, k: _hash(k, w)).alias("placed"),
         F.zip_with(F.concat(empty, words), F.concat(words, empty), pair).alias("pairs"),
         F.zip_with(F.concat(empty, F.slice(words, F.lit(1), n - 1)), F.concat(F.slice(words, F.lit(2), n), empty), pair).alias("bridge"),
     ).checkpoint()
-    summed = hashed.select("first", "n", total("own").alias("bag"), total("pairs").alias("links"), "own", "pairs", "bridge")
-    whole = summed.select("first", F.xxhash64(F.lit("delete"), "n", "bag", "links").alias("key"), F.lit("shorter").alias("role"))
-    places = F.arrays_zip("own", F.slice("pairs", F.lit(1), F.col("n")).alias("before"), F.slice("pairs", F.lit(2), F.col("n")).alias("after"), "bridge")
-    rest, gap = F.col("bag") - F.col("w.own"), F.col("links") - F.col("w.before") - F.col("w.after")
+    summed = hashed.withColumns({"bag": total("own"), "order": total("placed"), "links": total("pairs")})
+    sides = F.explode(F.array("h0_first", "h0_last")).alias("half")
+    whole = summed.select("first", "n", "bag", "links", sides).select(
+        "first", F.xxhash64(F.lit("delete"), "n", "bag", "links", "half").alias("key"), F.lit("shorter").alias("role")
+    )
+    places = F.arrays_zip(
+        "own", "placed", F.slice("pairs", F.lit(1), F.col("n")).alias("before"), F.slice("pairs", F.lit(2), F.col("n")).alias("after"), "bridge"
+    )
+    rest, gap = F.col("bag") - F.col("w.own"), F.col("links") - F.col("w.before") - F.col("w.after") + F.col("w.bridge")
+    intact = F.when(F.col("k") >= F.floor((F.col("n") - 1) / 2), F.col("h1_first")).otherwise(F.col("h1_last"))
     without = F.array(
-        F.struct(F.xxhash64(F.lit("replace"), "n", "k", rest, gap).alias("key"), F.lit("replace").alias("role")),
-        F.struct(F.xxhash64(F.lit("delete"), F.col("n") - 1, rest, gap + F.col("w.bridge")).alias("key"), F.lit("longer").alias("role")),
+        F.struct(F.xxhash64(F.lit("replace"), "n", "k", rest, F.col("order") - F.col("w.placed")).alias("key"), F.lit("replace").alias("role")),
+        F.struct(F.xxhash64(F.lit("delete"), F.col("n") - 1, rest, gap, intact).alias("key"), F.lit("longer").alias("role")),
     )
-    deleted = summed.select("first", "n", "bag", "links", F.posexplode(places).alias("k", "w")).select("first", F.explode(without).alias("v"))
-    return whole.union(deleted.select("first", "v.key", "v.role")).checkpoint()
+    deleted = summed.select("first", "n", "bag", "order", "links", "h1_first", "h1_last", F.posexplode(places).alias("k", "w"))
+    return whole.union(deleted.select("first", F.explode(without).alias("v")).select("first", "v.key", "v.role")).checkpoint()
 
 
 def _one_word_apart(x: str, y: str) -> Column:
@@ -100,8 +115,52 @@ def _one_word_apart(x: str, y: str) -> Column:
     ).otherwise((F.size(longer) == F.size(shorter) + 1) & (tail(longer, place + 1) == tail(shorter, place)))
 
 
+def _alike(texts: DataFrame) -> DataFrame:
+    """(hub, tag, member): groups of lines that are all one word apart from each other.
+
+    `texts` holds the words of each distinct line.  Lines that differ at one place
+    make one group; a line and a longer one make a group of two.
+    """
+    variants = _variants(texts)
+    is_role = lambda role: F.col("role") == role
+    shared = (
+        variants.groupBy("key")
+        .agg(F.min(F.when(is_role("replace"), F.col("first"))).alias("hub"), F.count(F.lit(1)).alias("n"), F.min("role").alias("a"), F.max("role").alias("b"))
+        .where("n > 1 and (hub is not null or a <> b)")
+        .checkpoint()
+    )
+    shorter = variants.where(is_role("shorter")).join(small_side(shared.where("hub is null").select("key")), "key").select("key", F.col("first").alias("hub"))
+    hubs = shared.where("hub is not null").select("key", "hub").union(shorter).checkpoint()
+    tag = F.when(is_role("replace"), F.col("key").cast("decimal(38,0)")).otherwise(F.col("first"))
+    pairs = variants.where(~is_role("shorter")).join(small_side(hubs), "key").where("hub <> first").select("first", "hub", tag.alias("tag")).distinct()
+    near = (
+        pairs.join(texts.select("first", "words"), "first")
+        .join(texts.select(F.col("first").alias("hub"), F.col("words").alias("theirs")), "hub")
+        .where(_one_word_apart("words", "theirs"))
+        .select("hub", "tag", "first")
+        .checkpoint()
+    )
+    return near.select("hub", "tag", F.col("first").alias("member")).union(near.select("hub", "tag", "hub").distinct())
+
+
+def _near_repeats(groups: DataFrame) -> DataFrame:
+    """(first): the lines that share a group with an earlier line that stays."""
+    gone = groups.select(F.col("member").alias("first")).limit(0)
+    while True:
+        leaders = groups.groupBy("hub", "tag").agg(F.min("member").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        groups = groups.join(leaders, ["hub", "tag"]).checkpoint()
+        if groups.isEmpty():
+            return gone
+        # A line that leads all its groups waits for no other.
+        stay = groups.groupBy("member").agg(F.min("leader").alias("leader")).where("leader = member").select("leader").checkpoint()
+        go = groups.where("member <> leader").join(small_side(stay), "leader").select(F.col("member").alias("first")).distinct().checkpoint()
+        gone = gone.union(go)
+        decided = stay.select(F.col("leader").alias("member")).union(go.select("first"))
+        groups = groups.drop("leader").join(small_side(decided), "member", "left_anti")
+
+
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int = 5) -> DataFrame:
-    """(at, mark, line_no) of every line that repeats an earlier line, exactly or but for one word.
+    """(at, mark, line_no) of every line that repeats an earlier line that stays, exactly or but for one word.
 
     `at` is the document's id and `mark` tells different texts with the same id
     apart.  Earlier means a smaller id, then mark, then line number.  Exact repeats
@@ -127,28 +186,14 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     shared = halved.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     suspects = halved.join(shared, "half", "left_semi").select("a", "b").distinct().checkpoint()
     texts = (
-        lines.select("at", "spot", F.split("line", " ").alias("words"))
+        lines.select("at", "spot", "line", *halves)
         .withColumn("first", _place())
         .join(small_side(distinct.join(suspects, ["a", "b"]).select("first").checkpoint()), "first")
-        .select("first", "words")
+        .select("first", F.split("line", " ").alias("words"), *[e.alias(k) for k, e in keys.items()])
         .dropDuplicates(["first"])
         .checkpoint()
     )
-    variants = _variants(texts)
-    least = lambda role: F.min(F.when(F.col("role") == role, F.col("first")))
-    earliest = variants.groupBy("key").agg(
-        least("replace").alias("replaced"), least("longer").alias("longer"), least("shorter").alias("shorter"), F.count(F.lit(1)).alias("n")
-    ).where("n > 1").checkpoint()
-    partner = F.when(F.col("role") == "replace", F.col("replaced")).when(F.col("role") == "longer", F.col("shorter")).otherwise(F.col("longer"))
-    pairs = variants.join(small_side(earliest), "key").withColumn("partner", partner).where("partner < first").select("first", "partner").distinct()
-    near = (
-        pairs.join(texts.select("first", "words"), "first")
-        .join(texts.select(F.col("first").alias("partner"), F.col("words").alias("theirs")), "partner")
-        .where(_one_word_apart("words", "theirs"))
-        .select("first")
-        .distinct()
-        .withColumn("near", F.lit(True))
-    )
+    near = _near_repeats(_alike(texts)).withColumn("near", F.lit(True))
     repeats = distinct.select("a", "b", "first", "n").join(near, "first", "left").where("n > 1 or near").select("a", "b", "first", "near")
     return (
         known.select("at", "spot", "a", "b")
@@ -158,14 +203,17 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     )
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, id_col: str, text_col: str, min_words: int = 5, counts: tuple[str, str] = ("n_lines", "n_removed")
+) -> DataFrame:
     """The documents with repeated lines taken out of their text, the earliest of each kept.
 
-    Adds `n_lines` and `n_removed`.  Null texts stay null (with no lines) and
-    other columns are unchanged.  Rows that repeat both id and text count as one
+    Adds the number of lines and of removed lines under the names in `counts`, in
+    place of columns of those names.  Null texts stay null (with no lines) and other
+    columns are unchanged.  Rows that repeat both id and text count as one
     document; other texts with that id, or without one, are documents of their own.
     """
-    names = docs.columns
+    names = [c for c in docs.columns if c not in counts]
     removed = (
         repeated_lines(docs, id_col, text_col, min_words).distinct().groupBy("at", "mark").agg(F.collect_list("line_no").alias("removed")).checkpoint()
     )
@@ -178,6 +226,6 @@ def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words:
     row = F.col("row")
     return joined.select(
         *[(left if c == text_col else row.getField(c)).alias(c) for c in names],
-        "n_lines",
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+        F.col("n_lines").alias(counts[0]),
+        F.coalesce(F.size("removed"), F.lit(0)).alias(counts[1]),
     )

@@ -95,7 +95,12 @@ def test_repeated_lines_match_brute_force(spark):
             return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
         return len(a) == len(b) + 1 and any(a[:k] + a[k + 1 :] == b for k in range(len(a)))
 
-    want = {place for j, (place, line) in enumerate(lines) if any(near(lines[i][1], line) for i in range(j))}
+    stay, want = [], set()
+    for place, line in lines:
+        if any(near(other, line) for other in stay):
+            want.add(place)
+        else:
+            stay.append(line)
     assert {(r.at, r.line_no) for r in repeated_lines(docs(spark, texts), "doc_id", "text").collect()} == want
     cleaned = {r.doc_id: r for r in drop_repeated_lines(docs(spark, texts), "doc_id", "text").collect()}
     for k, t in texts:
@@ -109,6 +114,13 @@ def test_short_and_unspaced_lines_repeat_exactly(spark):
     assert cleaned == {1: texts[0][1], 2: "new\n\n \nAll rights waived."}
 
 
+def test_only_a_line_that_stays_removes_another(spark):
+    lines = ["the red fox saw one hen", "the blue fox saw one hen", "the blue fox saw two hen", "the blue cat saw two hen", "a blue cat saw two hen"]
+    table = docs(spark, [(1, "\n".join(lines))]).withColumn("n_lines", F.lit("theirs"))
+    cleaned = drop_repeated_lines(table, "doc_id", "text")
+    assert [(r.text.split("\n"), r.n_lines, r.n_removed) for r in cleaned.collect()] == [(lines[::2], 5, 2)]
+
+
 def test_repeated_lines_of_texts_that_share_an_id(spark):
     lines = ["one two three four five", "six seven eight nine ten", "red green blue white black", "north south east west up"]
     texts = [(1, lines[0]), (5, lines[0]), (5, lines[1]), (5, lines[1]), (None, lines[0] + "\n" + lines[2]), (None, lines[3] + "\n" + lines[1])]
