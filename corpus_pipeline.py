@@ -36,8 +36,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated lines out of the texts, and drop documents of which nothing else is left."""
     shared_folder(spark)
-    cleaned = drop_repeated_lines(docs, "doc_id", "text")
-    return cleaned.where("n_removed = 0 or trim(text) <> ''").drop("n_lines", "n_removed").withColumn("n_chars", F.length("text").cast("long"))
+    counts = "lines before", "lines removed"
+    cleaned = drop_repeated_lines(docs, "doc_id", "text", counts=counts)
+    left = cleaned.where("`lines removed` = 0 or trim(text) <> ''").drop(*counts)
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
