@@ -24,7 +24,8 @@ from .frames import column
 from .labelled import labelled_sample
 from .words import NOT_ALPHANUMERIC, WordHasher, mix, shingles
 
-STEM_BYTES = 4
+#: First characters that the rare forms of one word share.
+STEM_CHARACTERS = 4
 #: Labelled documents the lexicon is learnt from, at most about so many.
 SAMPLE_ROWS = 40_000
 #: Texts from which a word is judged by itself and not by its stem.
@@ -53,7 +54,7 @@ class Lexicon:
 
 
 def _hashers() -> tuple[WordHasher, WordHasher]:
-    return WordHasher(NOT_ALPHANUMERIC), WordHasher(NOT_ALPHANUMERIC, stem=STEM_BYTES)
+    return WordHasher(NOT_ALPHANUMERIC), WordHasher(NOT_ALPHANUMERIC, stem=STEM_CHARACTERS)
 
 
 def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

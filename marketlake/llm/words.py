@@ -54,7 +54,7 @@ _POWERS = _Powers()
 class WordHasher:
     """Hashes of the words between separators.
 
-    A-Z are read as a-z when `fold` is set; `stem` limits a word to its first bytes.
+    A-Z are read as a-z when `fold` is set; `stem` limits a word to its first characters.
     """
 
     def __init__(self, separators: bytes = WHITE_SPACE, fold: bool = True, stem: int | None = None):
@@ -94,9 +94,14 @@ class WordHasher:
         before[edges], after[edges - 1] = False, False
         starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
         if self.stem:
-            ends = np.minimum(ends, starts + self.stem)
+            ends = self._stem_ends(data, starts, ends)
         return self.spans(data, starts, ends), np.searchsorted(starts, offsets)
 
+    def _stem_ends(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where each word's stem ends; continuation bytes of UTF-8 begin no character."""
+        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), np.full(self.stem, len(data)))
+        return np.minimum(ends, characters[np.searchsorted(characters, starts) + self.stem])
+
     def spans(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the byte ranges from `starts` to `ends`."""
         n = len(data)

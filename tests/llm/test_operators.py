@@ -251,6 +251,15 @@ def test_classifiers_on_held_out_labels(spark, job, label, threshold):
     assert scored.agg(right).first()[0] > threshold
 
 
+def test_words_that_share_two_letters_are_no_family(spark):
+    # Made-up documents: only the first word of the toxic ones is an insult.
+    rows = [(k, " ".join([f"{k}a", f"{k}b", "дурак" if k % 2 else "мир", *(f"{k}{c}" for c in "cdefgh")])) for k in range(200)]
+    labels = spark.createDataFrame([(k, k % 2) for k, _ in rows], "doc_id long, label int")
+    lexicon = fit_toxicity(docs(spark, rows), labels, "doc_id", "text", "label")
+    scored = score_toxicity(docs(spark, [(1, "дубы, душа и дуэт"), (2, "ты дурак и дураки вы все")]), "doc_id", "text", lexicon)
+    assert {r.doc_id: r.score > 0.5 for r in scored.collect()} == {1: False, 2: True}
+
+
 def test_fingerprints_of_edits_and_merges(spark):
     rng = random.Random(6)
     texts = [(k, " ".join(words_of(rng, rng.choice([3, 40, 900])))) for k in range(40)] + [(50, None), (51, "é" * 7), (52, "é" * 7)]
