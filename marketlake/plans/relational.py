@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from ..functions import conversions as C
 from ..operators.integrity import key_occurrences
 from ..operators.keys import assign_surrogate_keys
-from ..sources.files import committed, exists
+from ..sources.files import commit_time, committed
 from .together import run_together
 
 RULES = ("type", "max_length", "not_null", "primary_key", "unique", "foreign_key", "lowercase", "non_negative", "range")
@@ -457,27 +457,37 @@ def validate(sources: Mapping[str, DataFrame], tables=None) -> dict[str, DataFra
     return checked
 
 
-def relational_path(root: str, table: str) -> str:
-    """The folder of a stored table, with its valid and its rejected rows in partitions of their own."""
-    return f"{root.rstrip('/')}/relational/{table}"
+def _folders(spark: SparkSession, root: str, table: str) -> list[str]:
+    """A table's two folders, that of the last committed load first."""
+    path = f"{root.rstrip('/')}/relational/{table}"
+    return sorted([path, f"{path}-alternate"], key=lambda folder: -commit_time(spark, folder))
+
+
+def relational_path(spark: SparkSession, root: str, table: str) -> str:
+    """The folder of a stored table, with its valid and its rejected rows in partitions of their own.
+
+    Loads take turns between two folders, so a table stays readable while it is
+    replaced, and after a load that stopped.
+    """
+    return _folders(spark, root, table)[0]
 
 
 def stored_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The valid rows of a stored table."""
     contract = CONTRACTS[table]
     schema = T.StructType([*contract.schema.fields, T.StructField("valid", T.BooleanType())])
-    return spark.read.schema(schema).parquet(relational_path(root, table)).where("valid").drop("valid")
+    return spark.read.schema(schema).parquet(relational_path(spark, root, table)).where("valid").drop("valid")
 
 
 def _stored_codes(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """Ids and texts of a code table as last loaded, rejected codes included; None if it is not stored."""
-    path = relational_path(root, table)
+    path = relational_path(spark, root, table)
     if not committed(spark, path):
         return None
     ident, code = (c.name for c in CONTRACTS[table].columns[:2])
     source = T.StructType([T.StructField(ident, T.IntegerType()), T.StructField(code, T.StringType())])
     rows = spark.read.schema(T.StructType([T.StructField("source", source)])).parquet(path)
-    # The table is replaced while this is in use, so it needs a copy.
+    # Two loads later the folder is replaced, and this may still be in use.
     return rows.select(f"source.{ident}", f"source.{code}").checkpoint()
 
 
@@ -505,7 +515,7 @@ def _plan_reload(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
                 renumbered.add(name)
         more = {
             n for n, c in CONTRACTS.items()
-            if any(fk.parent in renumbered for fk in c.foreign_keys) and exists(spark, relational_path(root, n))
+            if any(fk.parent in renumbered for fk in c.foreign_keys) and committed(spark, relational_path(spark, root, n))
         }
         outdated = outdated | more
     return wanted, known, outdated
@@ -522,7 +532,7 @@ def run_validation(
 ) -> dict[str, DataFrame]:
     """Check and write ``tables`` (default: all) and their parents, parents first.
 
-    Each table is written once, replacing the old one: its valid rows in one
+    Each table is written once, and replaces the old one when it is complete: its valid rows in one
     partition, its rejected rows with their raw values and failed rule names in
     another.  Children are then checked against the stored valid rows of their
     parents, which keeps every plan's lineage one level deep; tables of one
@@ -538,7 +548,8 @@ def run_validation(
     stored: dict[str, DataFrame] = {}
 
     def load(name: str) -> None:
-        path = relational_path(root, name)
+        current, other = _folders(spark, root, name)
+        path = other if committed(spark, current) else current
         checked = check(CONTRACTS[name], cands[name], valid).withColumn("valid", F.size("failed_rules") == 0)
         checked.write.mode("overwrite").partitionBy("valid").parquet(path)
         stored[name] = spark.read.schema(checked.schema).parquet(path)

@@ -15,3 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether the last write to a folder was committed as a whole."""
     return exists(spark, f"{path}/_SUCCESS")
+
+
+def commit_time(spark: SparkSession, path: str) -> int:
+    """When the last write to a folder was committed as a whole, in milliseconds; 0 if it was not."""
+    if not committed(spark, path):
+        return 0
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).getModificationTime()

@@ -185,6 +185,18 @@ def test_reload_keeps_known_codes_and_reports_new_ones(spark, tmp_path):
     assert ids() == first and not any(r.is_new for r in again.collect())
 
 
+def test_a_load_that_stops_leaves_the_last_table(spark, tmp_path):
+    def load(city):
+        point = spark.createDataFrame([(1, "01", 0.0, 0.0, "x", "sp")], X.EXPORT_SCHEMAS["geo_points"])
+        sources = _all_sources(spark, []) | {"geo_points": point.withColumn("city", city)}
+        return [r.city for r in REL.load_table(spark, sources, str(tmp_path), "location").select("city").collect()]
+
+    assert [load(F.lit(city)) for city in ("first", "second", "third")] == [["first"], ["second"], ["third"]]
+    with pytest.raises(Exception, match="stopped"):
+        load(F.when(F.col("lat") == 0, F.raise_error(F.lit("stopped")).cast("string")))
+    assert REL.stored_rows(spark, str(tmp_path), "location").first().city == "third"
+
+
 def test_repair_lets_rows_load_that_only_case_or_spaces_spoilt(spark, tmp_path):
     raw = _all_sources(spark, [("o1", " Shipped"), ("o2", "shipped"), ("o3", None)])
     raw["geo_points"] = spark.createDataFrame([(1, "01", 0.0, 0.0, "S\u00c3O  PAULO ", "SP")], X.EXPORT_SCHEMAS["geo_points"])

@@ -77,7 +77,7 @@ def test_stream_validate_orders_matches_batch_contract(spark, split_source, one_
     batch = jobs.contract_orders(spark, split_source)
     # Status ids are assigned as codes first appear, so compare through the codes.
     root = spark.conf.get("marketlake.lake.root")
-    codes = spark.read.parquet(REL.relational_path(root, "order_status_type")).select(
+    codes = spark.read.parquet(REL.relational_path(spark, root, "order_status_type")).select(
         F.col("source.order_status_type_id").alias("status_id"), F.col("source.order_status_type_code").alias("code"))
 
     def with_code(df, code_table):
