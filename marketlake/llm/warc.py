@@ -70,7 +70,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str, url_col: str, payload_c
         F.lit("WARC/1.1\r\n"),
         header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         header("WARC-Record-ID", uri(F.col("id"))),
-        header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         header("WARC-Target-URI", _header_value(F.col("url"))),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha)),
         F.when(

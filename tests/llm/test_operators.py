@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -313,6 +314,17 @@ def test_warc_round_trip(spark, tmp_path):
     assert [r.record_id for r in only.collect()] == ["1"]
 
 
+def test_warc_dates_are_in_utc(spark, tmp_path):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        write_warc(spark.createDataFrame([(1, "a", "b")], "page_id long, url string, html string"), str(tmp_path / "w"), "page_id", "url", "html")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    lines = spark.read.text(str(tmp_path / "w")).where("value like 'WARC-Date: %'").first().value
+    written = datetime.strptime(lines.strip(), "WARC-Date: %Y-%m-%dT%H:%M:%SZ").replace(tzinfo=UTC)
+    assert abs((datetime.now(UTC) - written).total_seconds()) < 600
+
+
 def test_odd_rows_and_empty_tables(spark):
     labels = spark.createDataFrame([(1, 1), (2, 0), (4, None), (7, 1), (None, 1), (8, 0), (8, 1)], "doc_id long, label int")
     for given in (ODD, []):
