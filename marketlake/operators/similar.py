@@ -30,7 +30,7 @@ def similar_texts(left: DataFrame, right: DataFrame, within: Sequence[str], text
     """
     def described(df: DataFrame, name: str) -> DataFrame:
         # Ordering by hash puts no frequent ending or beginning first.
-        ordered = F.array_sort(F.transform(sequences(F.col(text)), lambda s: F.struct(F.xxhash64(s).alias("h"), s.alias("s"))))
+        ordered = F.array_sort(F.transform(sequences(F.col(text)), lambda s: F.struct(F.xxhash64(s).alias("h"), s.alias("s"))))["s"]
         return df.select(*within, text).where(F.col(text).isNotNull()).distinct().select(*within, F.col(text).alias(name), ordered.alias(f"{name}_set"))
 
     def keyed(df: DataFrame, name: str) -> DataFrame:
@@ -39,7 +39,9 @@ def similar_texts(left: DataFrame, right: DataFrame, within: Sequence[str], text
         return df.select("*", F.explode(F.slice(f"{name}_set", 1, F.least(first, n))).alias("shared"))
 
     pairs = keyed(described(left, "text"), "text").join(keyed(described(right, "other"), "other"), [*within, "shared"]).drop("shared")
+    sizes = F.size("text_set"), F.size("other_set")
     both = F.size(F.array_intersect("text_set", "other_set"))
-    either = F.size("text_set") + F.size("other_set") - both
-    close = pairs.where(both * 100 >= either * percent)
+    either = sizes[0] + sizes[1] - both
+    # Sets of too different sizes need no look inside.
+    close = pairs.where(F.least(*sizes) * 100 >= F.greatest(*sizes) * percent).where(both * 100 >= either * percent)
     return close.select(*within, "text", "other", (both / either).alias("share")).distinct()

@@ -62,24 +62,38 @@ def unknown_locations(tables: Mapping[str, DataFrame], points: DataFrame) -> Dat
     return parts[0].unionByName(parts[1]).distinct()
 
 
+#: Cities are looked for at these shares in turn, in percent; what is found at one is not looked for at the next.
+SHARES = (100, 80, 65, 50)
+
+
 def match_locations(wanted: DataFrame, points: DataFrame) -> DataFrame:
     """``wanted`` with ``found_location_id``, the best location in the same state with a similar city.
 
     The same zip prefix counts most, then the similarity, then the smaller id; null
-    if no city is similar.  Cities are compared once each, and locations are reduced
-    to the smallest id per city, and per city and zip prefix, before they are joined.
+    if no city is similar.  So cities are first compared within their zip prefix.
+    Only those without a match there are compared with the whole state, and the most
+    similar ones are looked for first: few cities are left for the wide search, which
+    compares many.  Locations are reduced to the smallest id per city, and per city
+    and zip prefix, before they are joined.
     """
-    wanted = wanted.withColumns({"text": _tidy("city"), "_state": _tidy("state")})
+    wanted = wanted.withColumns({"text": _tidy("city"), "_state": _tidy("state"), "_zip": F.col("zip_code_prefix")})
     places = points.select(_tidy("state").alias("_state"), _tidy("city").alias("text"), F.col("zip_code_prefix").alias("_zip"), "location_id")
-    similar = similar_texts(wanted, places, ["_state"], "text").checkpoint()
-    by_city = places.groupBy("_state", F.col("text").alias("other")).agg(F.min("location_id").alias("id"))
-    by_zip = places.groupBy("_state", F.col("text").alias("other"), "_zip").agg(F.min("location_id").alias("id"))
-    best = F.min(F.struct((-F.col("share")).alias("less"), "id"))["id"]
-    anywhere = similar.join(by_city, ["_state", "other"]).groupBy("_state", "text").agg(best.alias("anywhere"))
-    # Only the zip prefixes that are asked for.
-    asked = wanted.select("_state", "text", F.col("zip_code_prefix").alias("_zip")).distinct()
-    nearby = similar.join(asked, ["_state", "text"]).join(by_zip, ["_state", "other", "_zip"]).groupBy("_state", "text", "_zip").agg(best.alias("nearby"))
-    found = wanted.withColumn("_zip", F.col("zip_code_prefix")).join(nearby, ["_state", "text", "_zip"], "left").join(anywhere, ["_state", "text"], "left")
+
+    def best(left: DataFrame, place: list[str], percent: int, name: str) -> DataFrame:
+        ids = places.groupBy(*place, F.col("text").alias("other")).agg(F.min("location_id").alias("id"))
+        first = F.min(F.struct((-F.col("share")).alias("less"), "id"))["id"]
+        return similar_texts(left, places, place, "text", percent).join(ids, [*place, "other"]).groupBy(*place, "text").agg(first.alias(name)).checkpoint()
+
+    nearby = best(wanted, ["_state", "_zip"], SHARES[-1], "nearby")
+    left = wanted.join(nearby, ["_state", "_zip", "text"], "left_anti").select("_state", "text").distinct().checkpoint()
+    anywhere = left.select("_state", "text", F.lit(None).cast(points.schema["location_id"].dataType).alias("anywhere")).limit(0)
+    for percent in SHARES:
+        if left.isEmpty():
+            break
+        found = best(left, ["_state"], percent, "anywhere")
+        anywhere = anywhere.unionByName(found)
+        left = left.join(found, ["_state", "text"], "left_anti").checkpoint()
+    found = wanted.join(nearby, ["_state", "text", "_zip"], "left").join(anywhere, ["_state", "text"], "left")
     return found.select("party", "party_id", "zip_code_prefix", "city", "state", F.coalesce("nearby", "anywhere").alias("found_location_id"))
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from marketlake import jobs
 from marketlake.operators.similar import similar_texts
+from marketlake.plans import places
 from marketlake.plans.places import location_spellings, match_locations, unknown_locations
 
 from .conftest import data_dir
@@ -90,3 +91,18 @@ def test_parties_without_any_similar_city(spark):
     }
     found = match_locations(unknown_locations(tables, points), points).collect()
     assert {(r["party"], r["party_id"], r["found_location_id"]) for r in found} == {("customer", 1, 1), ("customer", 2, None), ("seller", 1, None)}
+
+
+def test_only_cities_without_a_match_in_their_zip_are_compared_with_the_state(spark, monkeypatch):
+    points = spark.createDataFrame([(1, "01000", "santos", "sp"), (2, "02000", "santo", "sp"), (3, "02000", "olinda", "sp")], "location_id long, zip_code_prefix string, city string, state string")
+    wanted = [("customer", 1, "02000", "santos", "sp"), ("customer", 2, "01000", "santos", "sp"), ("customer", 3, "09000", "olindas", "sp")]
+    searched = []
+
+    def recorded(left, right, within, text, percent):
+        searched.append((tuple(within), sorted(r[text] for r in left.select(text).distinct().collect())))
+        return similar_texts(left, right, within, text, percent)
+
+    monkeypatch.setattr(places, "similar_texts", recorded)
+    find = lambda rows: {r["party_id"]: r["found_location_id"] for r in match_locations(spark.createDataFrame(rows, "party string, party_id long, zip_code_prefix string, city string, state string"), points).collect()}
+    assert find(wanted) == {1: 2, 2: 1, 3: 3}
+    assert {s for within, texts in searched if within == ("_state",) for s in texts} == {"olindas"}
