@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+from pathlib import Path
 
 import duckdb
 
@@ -61,3 +62,12 @@ def assert_same_multiset(got, want, label=""):
         extra = list((cg - cw).items())[:5]
         missing = list((cw - cg).items())[:5]
         raise AssertionError(f"{label}: {len(got)} rows vs {len(want)} expected; extra {extra}; missing {missing}")
+
+
+def shuffled_bytes(spark, job):
+    """Bytes of shuffle files that a job leaves on this machine."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    found = lambda: {str(f): f.stat().st_size for d in folders for f in Path(d).rglob("shuffle_*.data")}
+    before = found()
+    job()
+    return sum(size for f, size in found().items() if f not in before)

@@ -5,11 +5,13 @@ from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake import jobs
 from marketlake.plans.discovery import find_references, minimal_keys
 from marketlake.sources.exports import EXPORT_SCHEMAS
 
+from .compare import shuffled_bytes
 from .conftest import data_dir
 
 
@@ -61,3 +63,13 @@ def test_references_need_values_of_one_type(spark):
     a = spark.createDataFrame([(1, 0.0, None), (2, -0.0, None)], "n long, d double, none string")
     b = spark.createDataFrame([("1", 0.0), ("2", 5.0)], "n string, d double")
     assert [tuple(r) for r in find_references({"a": a, "b": b}).collect()] == [("a", "d", "b", "d", 1, 0)]
+
+
+def test_keys_are_counted_without_dealing_out_the_texts(spark):
+    part = lambda c, values: F.sha2(F.concat(F.lit(c), F.pmod(F.xxhash64("id", F.lit(c)), F.lit(values)).cast("string")), 256).alias(c)
+    rows = spark.range(4000).select(F.sha2(F.col("id").cast("string"), 256).alias("key"), *[part(c, 2000) for c in "abcde"]).localCheckpoint()
+    once = shuffled_bytes(spark, rows.repartition(4).distinct().count)
+    found = []
+    used = shuffled_bytes(spark, lambda: found.extend(minimal_keys(rows)))
+    assert used < 3 * once
+    assert (("key",), 0) in found
