@@ -9,9 +9,10 @@ them into ``valid`` rows (converted to the declared types) and ``rejected`` rows
 ``type``, ``max_length``, ``not_null``, ``primary_key``, ``unique``,
 ``foreign_key``, ``lowercase``, ``non_negative``, ``range``.
 
-All row-level rules are evaluated in a single projection.  Keys cost one
-pre-aggregated shuffle each and foreign keys one join each, always against the
-parent's *valid* rows, so a rejected parent rejects its children in turn.
+All row-level rules are evaluated in a single projection.  Candidates are dealt
+out once by the first column of their key, which serves to merge repeated rows and
+to count keys.  Foreign keys cost one join each, always against the parent's
+*valid* rows, so a rejected parent rejects its children in turn.
 Tables are processed level by level through the reference chain.
 """
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -236,6 +237,19 @@ def order_step_candidates(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", F.inline(F.concat(reached, own))).distinct()
 
 
+def _different(rows: DataFrame, name: str) -> DataFrame:
+    """A table's different candidates, dealt out once by the first column of its key.
+
+    ``_by`` holds that column as it is stored, so counting keys and joining a parent
+    on the same column need no further shuffle.
+    """
+    key = next(c for c in CONTRACTS[name].columns if c.name == CONTRACTS[name].key[0])
+    by = F.col(key.name)
+    if key.max_length is not None:
+        by = C.to_varchar(by.cast("string"), key.max_length)
+    return rows.withColumn("_by", by).repartition("_by").distinct()
+
+
 class Candidates:
     """Builds every table's candidate rows from the raw exports, with generated ids.
 
@@ -260,70 +274,68 @@ class Candidates:
         self._cache[name] = stored.select("source.*")
 
     def _location(self):
+        # Most of these rows repeat one another, so they are merged before they are dealt out.
         return self.s["geo_points"].select("location_id", "city", "state").distinct()
 
     def _customer(self):
-        return self.s["buyers"].select("customer_id", "location_id").distinct()
+        return self.s["buyers"].select("customer_id", "location_id").transform(_different, "customer")
 
     def _seller(self):
-        return self.s["merchants"].select("seller_id", "location_id").distinct()
+        return self.s["merchants"].select("seller_id", "location_id").transform(_different, "seller")
 
     def _product(self):
-        p = self.s["catalog_products"].distinct()
-        p = _mapped(p, "product_category_name", self["product_category"], "product_category_name",
+        p = _mapped(self.s["catalog_products"], "product_category_name", self["product_category"], "product_category_name",
                     "product_category_id", "product_category_id")
         return p.select(
             "product_id", "product_category_id",
             *[F.col(f"product_{n}").alias(n) for n in (
                 "name_length", "description_length", "photos_qty", "weight_g", "length_cm", "height_cm", "width_cm")],
-        )
+        ).transform(_different, "product")
 
     def _marketing_qualified_lead(self):
-        leads = self.s["lead_contacts"].select("mql_id", "first_contact_date", "landing_page_id", "origin").distinct()
+        leads = self.s["lead_contacts"].select("mql_id", "first_contact_date", "landing_page_id", "origin")
         leads = _mapped(leads, "origin", self["origin"], "origin_code", "origin_id", "origin_id")
-        return leads.select("mql_id", "first_contact_date", "landing_page_id", "origin_id")
+        return leads.select("mql_id", "first_contact_date", "landing_page_id", "origin_id").transform(_different, "marketing_qualified_lead")
 
     def _orders(self):
         o = self.s["shop_orders"].select(
             "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_estimated_delivery_date"
-        ).distinct()
+        )
         o = _mapped(o, "order_status", self["order_status_type"], "order_status_type_code",
                     "order_status_type_id", "status_id")
         return o.select(
             "order_id", "customer_id", "status_id",
             F.col("order_purchase_timestamp").alias("purchase_timestamp"),
             F.col("order_estimated_delivery_date").alias("estimated_delivery_date"),
-        )
+        ).transform(_different, "orders")
 
     def _closed_deal(self):
-        d = self.s["won_deals"].select("mql_id", "seller_id", "lead_type", "business_segment", "won_date").distinct()
+        d = self.s["won_deals"].select("mql_id", "seller_id", "lead_type", "business_segment", "won_date")
         d = _mapped(d, "lead_type", self["lead_type"], "lead_type_code", "lead_type_id", "lead_type_id")
-        return d.select("mql_id", "lead_type_id", "seller_id", "won_date", "business_segment")
+        return d.select("mql_id", "lead_type_id", "seller_id", "won_date", "business_segment").transform(_different, "closed_deal")
 
     def _order_item(self):
         return self.s["order_items"].select(
-            "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"
-        ).distinct().select(
             "order_id", F.col("order_item_id").alias("item_id"), "product_id", "seller_id",
             "shipping_limit_date", "price", "freight_value",
-        )
+        ).transform(_different, "order_item")
 
     def _order_payment(self):
         p = self.s["order_payments"].select(
             "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"
-        ).distinct()
+        )
         p = _mapped(p, "payment_type", self["payment_type"], "payment_type_code", "payment_type_id", "payment_type_id")
         return p.select(
             "order_id", F.col("payment_sequential").alias("payment_seq"),
             F.lit(None).cast("int").alias("order_item_id"), "payment_type_id",
             F.col("payment_installments").alias("installments"), F.col("payment_value").alias("value"),
-        )
+        ).transform(_different, "order_payment")
 
     def _order_review(self):
         return self.s["order_reviews"].select(
             "review_id", "order_id", F.col("review_score").alias("score"),
             F.col("review_creation_date").alias("creation_date"),
-        ).distinct()
+        ).transform(_different, "order_review")
 
     def _order_step(self):
         steps = order_step_candidates(self.s["shop_orders"])
@@ -381,36 +393,32 @@ def check(contract: Contract, candidates: DataFrame, parents: Mapping[str, DataF
             flags["range"].append(F.coalesce(~converted[c.name].between(lo, hi), F.lit(False)))
     for k in contract.key:
         flags["primary_key"].append(raw[k].isNull())
-    # Row-level rules read the raw candidate values, so they are evaluated in the
-    # same projection that converts them.
-    row_rules = [r for r in RULES if flags[r]]
-    out = candidates.select(
-        *[converted[c.name].alias(c.name) for c in contract.columns],
-        F.struct(*[raw[c.name].alias(c.name) for c in contract.columns]).alias("source"),
-        *[_any(flags[r]).alias(f"_rule_{r}") for r in row_rules],
-    )
-    set_rules: dict[str, list] = {r: [F.col(f"_rule_{r}")] for r in row_rules}
+    # Only the raw values pass through the shuffles of keys and parents; they are
+    # converted and judged in the last projection.
+    out = candidates
+    by = ["_by"] if "_by" in candidates.columns else []
     if contract.key:
-        keyed = out.select("*", *[F.col(f"source.`{k}`").alias(f"_pk_{k}") for k in contract.key])
-        keyed = key_occurrences(keyed, [f"_pk_{k}" for k in contract.key])
-        out = keyed.withColumnRenamed("_occ", "_pk_occ").drop(*[f"_pk_{k}" for k in contract.key])
-        set_rules.setdefault("primary_key", []).append(F.coalesce(F.col("_pk_occ") > 1, F.lit(False)))
+        out = out.withColumn("_pk_occ", F.count(F.lit(1)).over(Window.partitionBy(*by, *contract.key)))
+        flags["primary_key"].append(~_any([raw[k].isNull() for k in contract.key]) & (F.col("_pk_occ") > 1))
     for u in contract.unique:
-        out = out.withColumn(f"_uq_{u}", F.col(f"source.`{u}`"))
-        out = key_occurrences(out, [f"_uq_{u}"]).withColumnRenamed("_occ", f"_uq_occ_{u}").drop(f"_uq_{u}")
-        set_rules.setdefault("unique", []).append(F.coalesce(F.col(f"_uq_occ_{u}") > 1, F.lit(False)))
+        out = key_occurrences(out, [u]).withColumnRenamed("_occ", f"_uq_occ_{u}")
+        flags["unique"].append(F.coalesce(F.col(f"_uq_occ_{u}") > 1, F.lit(False)))
     if parents is not None:
-        for i, fk in enumerate(contract.foreign_keys):
+        # A parent on the column that the candidates are dealt out by comes first.
+        for i, fk in sorted(enumerate(contract.foreign_keys), key=lambda x: x[1].column != contract.key[0]):
             # Valid parent rows have unique keys (shared keys are rejected), so this
             # join never multiplies candidates.
             keys = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_fk{i}"))
             keys = keys.withColumn(f"_fk_hit{i}", F.lit(True))
-            out = out.join(keys, F.col(fk.column) == F.col(f"_fk{i}"), "left").drop(f"_fk{i}")
-            set_rules.setdefault("foreign_key", []).append(F.col(f"source.`{fk.column}`").isNotNull() & F.col(f"_fk_hit{i}").isNull())
-    failed = F.array_compact(F.array(*[
-        F.when(_any(set_rules[r]), F.lit(r)) for r in RULES if r in set_rules
-    ]))
-    return out.select(*[c.name for c in contract.columns], "source", failed.alias("failed_rules"))
+            value = F.col("_by") if by and fk.column == contract.key[0] else converted[fk.column]
+            out = out.join(keys, value == F.col(f"_fk{i}"), "left").drop(f"_fk{i}")
+            flags["foreign_key"].append(raw[fk.column].isNotNull() & F.col(f"_fk_hit{i}").isNull())
+    failed = F.array_compact(F.array(*[F.when(_any(flags[r]), F.lit(r)) for r in RULES if flags[r]]))
+    return out.select(
+        *[converted[c.name].alias(c.name) for c in contract.columns],
+        F.struct(*[raw[c.name].alias(c.name) for c in contract.columns]).alias("source"),
+        failed.alias("failed_rules"),
+    )
 
 
 def _any(conds):
