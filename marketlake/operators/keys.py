@@ -25,17 +25,19 @@ def assign_surrogate_keys(
     order_by: Sequence[str],
     start_after: int | DataFrame = 0,
     partitions: int | None = None,
+    dealt_out: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows 1.. (after ``start_after``) in ``order_by`` order.
 
     ``start_after`` is the largest id already in use, or a DataFrame with one
     column holding the existing ids (its maximum is used; 0 when empty).
     ``order_by`` should make rows distinct for the numbering to be reproducible.
+    ``dealt_out`` says that the rows are already range-partitioned on its first column.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = (df if dealt_out else df.repartitionByRange(n, *order)).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _POS_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))

@@ -338,11 +338,12 @@ class Candidates:
         ).transform(_different, "order_review")
 
     def _order_step(self):
-        steps = order_step_candidates(self.s["shop_orders"])
-        steps = _mapped(steps, "order_status", self["order_status_type"], "order_status_type_code",
-                        "order_status_type_id", "order_status_type_id")
-        steps = steps.select("order_id", "order_status_type_id", "creation_date", "order_status")
-        numbered = assign_surrogate_keys(steps, "order_step_id", ["order_id", "order_status", "creation_date"])
+        # Orders are dealt out before each is written out as several steps.
+        orders = self.s["shop_orders"].select("order_id", "order_status", *MILESTONES).repartitionByRange(F.col("order_id").asc_nulls_first())
+        numbered = assign_surrogate_keys(
+            order_step_candidates(orders), "order_step_id", ["order_id", "order_status", "creation_date"], dealt_out=True)
+        numbered = _mapped(numbered, "order_status", self["order_status_type"], "order_status_type_code",
+                           "order_status_type_id", "order_status_type_id")
         return numbered.select(
             "order_step_id", "order_id", "order_status_type_id", "creation_date",
             F.lit(None).cast("string").alias("comment"),

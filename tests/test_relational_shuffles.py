@@ -34,3 +34,17 @@ def test_order_lines_are_dealt_out_once_for_their_key_and_order(spark, no_broadc
     used = shuffled_bytes(spark, lambda: checked.write.format("noop").mode("overwrite").save())
     assert used < 4.5 * once
     assert {tuple(r) for r in checked.groupBy("failed_rules").count().collect() for r in [(tuple(r[0]), r[1])]} == {((), 2), (("foreign_key",), 7998)}
+
+
+def test_orders_are_dealt_out_before_their_steps(spark, no_broadcast):
+    day = F.date_add(F.lit("2022-01-01").cast("date"), (F.col("id") % 900).cast("int")).cast("string")
+    orders = spark.range(8000).select(code("id").alias("order_id"), F.lit("delivered").alias("order_status"), *[F.concat(day, F.lit(f" 0{k}:00:00")).alias(c) for k, c in enumerate(REL.MILESTONES)])
+    once = shuffled_bytes(spark, lambda: orders.distinct().write.format("noop").mode("overwrite").save())
+    texts = spark.createDataFrame([(k, s) for k, s in enumerate(REL.MILESTONES.values())], "order_status_type_id int, order_status_type_code string")
+    candidates = REL.Candidates({"shop_orders": orders})
+    candidates._cache["order_status_type"] = texts
+    steps = []
+    # Only the numbering runs here; the codes are joined later.
+    used = shuffled_bytes(spark, lambda: steps.append(candidates["order_step"]))
+    assert used < 1.5 * once
+    assert steps[0].agg(F.count_distinct("order_step_id"), F.max("order_step_id")).first() == (32000, 32000)
