@@ -560,6 +560,9 @@ def run_validation(
         current, other = _folders(spark, root, name)
         path = other if committed(spark, current) else current
         checked = check(CONTRACTS[name], cands[name], valid).withColumn("valid", F.size("failed_rules") == 0)
+        if name not in CODE_TEXTS:
+            # Raw values are kept where they differ from the table's: in rejected rows.
+            checked = checked.withColumn("source", F.when(~F.col("valid"), F.col("source")))
         checked.write.mode("overwrite").partitionBy("valid").parquet(path)
         stored[name] = spark.read.schema(checked.schema).parquet(path)
         if name in CODE_TEXTS:

@@ -48,3 +48,9 @@ def test_orders_are_dealt_out_before_their_steps(spark, no_broadcast):
     used = shuffled_bytes(spark, lambda: steps.append(candidates["order_step"]))
     assert used < 1.5 * once
     assert steps[0].agg(F.count_distinct("order_step_id"), F.max("order_step_id")).first() == (32000, 32000)
+
+
+def test_raw_values_are_stored_for_rejected_rows_only(spark, tmp_path):
+    points = spark.createDataFrame([(1, "santos", "sp"), (2, "Olinda", "pe")], "location_id long, city string, state string")
+    stored = REL.run_validation(spark, {"geo_points": points}, str(tmp_path), ["location"])["location"]
+    assert {(r["location_id"], r["source"] and r["source"]["city"]) for r in stored.collect()} == {(1, None), (2, "Olinda")}
