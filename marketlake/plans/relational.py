@@ -563,7 +563,7 @@ def run_validation(
         if name not in CODE_TEXTS:
             # Raw values are kept where they differ from the table's: in rejected rows.
             checked = checked.withColumn("source", F.when(~F.col("valid"), F.col("source")))
-        checked.write.mode("overwrite").partitionBy("valid").parquet(path)
+        checked.write.mode("overwrite").option("compression", "zstd").partitionBy("valid").parquet(path)
         stored[name] = spark.read.schema(checked.schema).parquet(path)
         if name in CODE_TEXTS:
             cands.use_stored(name, stored[name])

@@ -54,3 +54,10 @@ def test_raw_values_are_stored_for_rejected_rows_only(spark, tmp_path):
     points = spark.createDataFrame([(1, "santos", "sp"), (2, "Olinda", "pe")], "location_id long, city string, state string")
     stored = REL.run_validation(spark, {"geo_points": points}, str(tmp_path), ["location"])["location"]
     assert {(r["location_id"], r["source"] and r["source"]["city"]) for r in stored.collect()} == {(1, None), (2, "Olinda")}
+
+
+def test_tables_are_stored_with_strong_compression(spark, tmp_path):
+    points = spark.createDataFrame([(1, "santos", "sp")], "location_id long, city string, state string")
+    REL.run_validation(spark, {"geo_points": points}, str(tmp_path), ["location"])
+    files = list(tmp_path.rglob("*.parquet"))
+    assert files and all(".zstd." in f.name for f in files)
