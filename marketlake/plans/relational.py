@@ -398,7 +398,8 @@ def check(contract: Contract, candidates: DataFrame, parents: Mapping[str, DataF
     # converted and judged in the last projection.
     out = candidates
     by = ["_by"] if "_by" in candidates.columns else []
-    if contract.key:
+    # Generated ids are different by construction.
+    if contract.key and contract.key != (contract.generated,):
         out = out.withColumn("_pk_occ", F.count(F.lit(1)).over(Window.partitionBy(*by, *contract.key)))
         flags["primary_key"].append(~_any([raw[k].isNull() for k in contract.key]) & (F.col("_pk_occ") > 1))
     for u in contract.unique:

@@ -50,6 +50,12 @@ def test_orders_are_dealt_out_before_their_steps(spark, no_broadcast):
     assert steps[0].agg(F.count_distinct("order_step_id"), F.max("order_step_id")).first() == (32000, 32000)
 
 
+def test_generated_ids_are_not_counted(spark):
+    rows = spark.createDataFrame([(1, "a", 1, None, None)], "order_step_id int, order_id string, order_status_type_id int, creation_date string, comment string")
+    plan = REL.check(REL.CONTRACTS["order_step"], rows, None)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Aggregate" not in plan
+
+
 def test_raw_values_are_stored_for_rejected_rows_only(spark, tmp_path):
     points = spark.createDataFrame([(1, "santos", "sp"), (2, "Olinda", "pe")], "location_id long, city string, state string")
     stored = REL.run_validation(spark, {"geo_points": points}, str(tmp_path), ["location"])["location"]
