@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -253,13 +253,16 @@ def _different(rows: DataFrame, name: str) -> DataFrame:
 class Candidates:
     """Builds every table's candidate rows from the raw exports, with generated ids.
 
-    ``known`` holds codes of earlier loads whose ids stay as they are.
+    ``known`` holds codes of earlier loads whose ids stay as they are, ``ready``
+    candidates that were built before.
     """
 
-    def __init__(self, sources: Mapping[str, DataFrame], known: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self, sources: Mapping[str, DataFrame], known: Mapping[str, DataFrame] | None = None, ready: Mapping[str, DataFrame] | None = None
+    ):
         self.s = sources
         self._known = known or {}
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(ready or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -538,7 +541,8 @@ def _note_outdated(spark: SparkSession, root: str, tables) -> None:
 
 
 def run_validation(
-    spark: SparkSession, sources: Mapping[str, DataFrame], root: str, tables=None
+    spark: SparkSession, sources: Mapping[str, DataFrame], root: str, tables=None, counts: dict[str, dict[str, int]] | None = None,
+    ready: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Check and write ``tables`` (default: all) and their parents, parents first.
 
@@ -548,12 +552,14 @@ def run_validation(
     parents, which keeps every plan's lineage one level deep; tables of one
     level are loaded at the same time.  Codes keep the ids of earlier loads;
     where they cannot, the stored tables that use them are loaded again too.
-    Returns the stored rows per table, valid and rejected.
+    Returns the stored rows per table, valid and rejected.  ``counts`` receives each
+    table's ``input_rows`` and ``valid_rows``, counted while they are written.
+    ``ready`` holds candidates that were built before.
     """
     wanted, known, outdated = _plan_reload(spark, sources, root, tables or TABLE_ORDER)
     if outdated:
         _note_outdated(spark, root, outdated)
-    cands = Candidates(sources, known)
+    cands = Candidates(sources, known, ready)
     valid: dict[str, DataFrame] = {}
     stored: dict[str, DataFrame] = {}
 
@@ -564,7 +570,12 @@ def run_validation(
         if name not in CODE_TEXTS:
             # Raw values are kept where they differ from the table's: in rejected rows.
             checked = checked.withColumn("source", F.when(~F.col("valid"), F.col("source")))
+        if counts is not None:
+            written = Observation()
+            checked = checked.observe(written, F.count(F.lit(1)).alias("input_rows"), F.count_if("valid").alias("valid_rows"))
         checked.write.mode("overwrite").option("compression", "zstd").partitionBy("valid").parquet(path)
+        if counts is not None:
+            counts[name] = written.get
         stored[name] = spark.read.schema(checked.schema).parquet(path)
         if name in CODE_TEXTS:
             cands.use_stored(name, stored[name])
@@ -590,16 +601,14 @@ def _union(parts):
     return out
 
 
-def validate_relational_model(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
+def validate_relational_model(
+    spark: SparkSession, sources: Mapping[str, DataFrame], root: str, ready: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Load all 17 tables; returns ``input_rows``, ``valid_rows`` and ``rejected_rows`` per table."""
-    stored = run_validation(spark, sources, root)
-    return _union([
-        c.agg(
-            F.count(F.lit(1)).alias("input_rows"), F.count(F.when(F.col("valid"), 1)).alias("valid_rows"),
-            F.count(F.when(~F.col("valid"), 1)).alias("rejected_rows"),
-        ).select(F.lit(n).alias("table_name"), "input_rows", "valid_rows", "rejected_rows")
-        for n, c in stored.items()
-    ])
+    counts: dict[str, dict[str, int]] = {}
+    stored = run_validation(spark, sources, root, counts=counts, ready=ready)
+    rows = [(n, counts[n]["input_rows"], counts[n]["valid_rows"], counts[n]["input_rows"] - counts[n]["valid_rows"]) for n in stored]
+    return spark.createDataFrame(rows, "table_name string, input_rows bigint, valid_rows bigint, rejected_rows bigint")
 
 
 def rejected_rows_by_rule(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
@@ -682,8 +691,10 @@ def repair_exports(spark: SparkSession, sources: Mapping[str, DataFrame], root:
         return spark.read.schema(sources[name].schema).parquet(path)
 
     clean = dict(zip(sources, run_together(spark, repaired, list(sources)), strict=True))
-    before = validate_relational_model(spark, sources, f"{root.rstrip('/')}/from-raw")
-    after = validate_relational_model(spark, clean, f"{root.rstrip('/')}/from-repaired")
+    # Messages hold no repaired text, so they are numbered once for both loads.
+    ready = {"review_message": Candidates(sources)["review_message"]}
+    before = validate_relational_model(spark, sources, f"{root.rstrip('/')}/from-raw", ready)
+    after = validate_relational_model(spark, clean, f"{root.rstrip('/')}/from-repaired", ready)
     counts = _union([
         before.select("table_name", F.col("valid_rows").alias("valid_before"), F.lit(0).alias("valid_after")),
         after.select("table_name", F.lit(0).alias("valid_before"), F.col("valid_rows").alias("valid_after")),

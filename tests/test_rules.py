@@ -208,6 +208,25 @@ def test_repair_lets_rows_load_that_only_case_or_spaces_spoilt(spark, tmp_path):
     assert (stored.city, stored.state) == ("s\u00e3o  paulo", "sp")
 
 
+def test_repair_counts_rows_as_they_are_written_and_numbers_messages_once(spark, tmp_path, monkeypatch):
+    numbered = []
+    assign = REL.assign_surrogate_keys
+    monkeypatch.setattr(REL, "assign_surrogate_keys", lambda df, ident, *a, **b: numbered.append(ident) or assign(df, ident, *a, **b))
+    raw = _all_sources(spark, [("o1", "shipped"), ("o1", "shipped"), (None, "shipped"), ("o2", "SHIPPED ")])
+    raw["geo_points"] = spark.createDataFrame([(1, "01", 0.0, 0.0, "santos", "sp")], X.EXPORT_SCHEMAS["geo_points"])
+    # Reviews made up for this test: one comes twice, one has no id, one no order.
+    reviews = [("r1", "o1", "good"), ("r1", "o1", "good"), (None, "o1", "bad"), ("r2", None, "fine"), ("r3", "o2", None), ("r4", "o2", "")]
+    raw["order_reviews"] = spark.createDataFrame([(r, o, 5, None, text, None, None) for r, o, text in reviews], X.EXPORT_SCHEMAS["order_reviews"])
+    counts = REL.repair_exports(spark, raw, str(tmp_path))
+    assert "FileScan" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert numbered.count("review_message_id") == 1
+    for table, before, after in counts.collect():
+        stored = [REL.stored_rows(spark, str(tmp_path / folder), table).count() for folder in ("from-raw", "from-repaired")]
+        assert stored == [before, after], table
+        if table in ("orders", "order_review", "review_message"):
+            assert stored == {"orders": [1, 2], "order_review": [1, 3], "review_message": [1, 2]}[table]
+
+
 def test_order_steps_tell_the_history_of_an_order(spark):
     times = ["2020-01-01 10:00:00", "2020-01-01 11:00:00", "2020-01-02 09:00:00", "2020-01-05 15:00:00"]
     orders = spark.createDataFrame([
