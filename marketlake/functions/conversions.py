@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
-_TS_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+_TS_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"
 
 
 def to_int(c: Column, source: T.DataType) -> Column:
@@ -51,15 +51,8 @@ def to_timestamp(c: Column, source: T.DataType) -> Column:
         return c
     if isinstance(source, T.TimestampType):
         return c.cast("timestamp_ntz")
-    parts = [F.regexp_extract(c, _TS_PATTERN, i) for i in range(1, 7)]
-    ok = c.rlike(_TS_PATTERN) & (parts[5].cast("int") < 60)
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(
-            parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int"),
-            parts[3].cast("int"), parts[4].cast("int"), parts[5].cast("decimal(16,6)"),
-        ),
-    )
+    # The cast takes other forms too, such as a date alone; what has this form is cast only if it is a real time.
+    return F.when(c.rlike(_TS_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def to_varchar(c: Column, n: int) -> Column:
@@ -84,11 +77,11 @@ def convert(c: Column, kind: str, source: T.DataType) -> Column:
     raise ValueError(f"unknown declared type {kind!r}")
 
 
-def type_violation(c: Column, kind: str, source: T.DataType) -> Column:
-    """True for a non-null value that does not convert to ``kind``."""
+def type_violation(c: Column, kind: str, source: T.DataType, converted: Column | None = None) -> Column:
+    """True for a non-null value that does not convert to ``kind``; ``converted`` is its conversion, if there is one already."""
     if kind.startswith("varchar") or kind == "text":
         return F.lit(False)
-    return c.isNotNull() & convert(c, kind, source).isNull()
+    return c.isNotNull() & (convert(c, kind, source) if converted is None else converted).isNull()
 
 
 def spark_type(kind: str) -> T.DataType:

@@ -375,32 +375,12 @@ def check(contract: Contract, candidates: DataFrame, parents: Mapping[str, DataF
     """
     schema = candidates.schema
     raw = {c.name: F.col(f"`{c.name}`") for c in contract.columns}
+    # Only the raw values pass through the shuffles of keys and parents.
+    out = candidates
+    by = ["_by"] if "_by" in candidates.columns else []
     flags: dict[str, list] = {r: [] for r in RULES}
-    converted = {}
-    for c in contract.columns:
-        src_type = schema[c.name].dataType
-        value = C.convert(raw[c.name], c.kind, src_type)
-        n = c.max_length
-        if n is not None:
-            flags["max_length"].append(C.varchar_too_long(raw[c.name], n))
-            value = C.to_varchar(value, n)
-        converted[c.name] = value.cast(C.spark_type(c.kind))
-        flags["type"].append(C.type_violation(raw[c.name], c.kind, src_type))
-        if c.required:
-            flags["not_null"].append(raw[c.name].isNull())
-        if c.lowercase:
-            flags["lowercase"].append(F.coalesce(raw[c.name] != F.lower(raw[c.name]), F.lit(False)))
-        if c.non_negative:
-            flags["non_negative"].append(F.coalesce(converted[c.name] < 0, F.lit(False)))
-        if c.range is not None:
-            lo, hi = c.range
-            flags["range"].append(F.coalesce(~converted[c.name].between(lo, hi), F.lit(False)))
     for k in contract.key:
         flags["primary_key"].append(raw[k].isNull())
-    # Only the raw values pass through the shuffles of keys and parents; they are
-    # converted and judged in the last projection.
-    out = candidates
-    by = ["_by"] if "_by" in candidates.columns else []
     # Generated ids are different by construction.
     if contract.key and contract.key != (contract.generated,):
         out = out.withColumn("_pk_occ", F.count(F.lit(1)).over(Window.partitionBy(*by, *contract.key)))
@@ -408,6 +388,12 @@ def check(contract: Contract, candidates: DataFrame, parents: Mapping[str, DataF
     for u in contract.unique:
         out = key_occurrences(out, [u]).withColumnRenamed("_occ", f"_uq_occ_{u}")
         flags["unique"].append(F.coalesce(F.col(f"_uq_occ_{u}") > 1, F.lit(False)))
+    values = {}
+    for c in contract.columns:
+        value = C.convert(raw[c.name], c.kind, schema[c.name].dataType)
+        if c.max_length is not None:
+            value = C.to_varchar(value, c.max_length)
+        values[c.name] = value.cast(C.spark_type(c.kind))
     if parents is not None:
         # A parent on the column that the candidates are dealt out by comes first.
         for i, fk in sorted(enumerate(contract.foreign_keys), key=lambda x: x[1].column != contract.key[0]):
@@ -415,9 +401,25 @@ def check(contract: Contract, candidates: DataFrame, parents: Mapping[str, DataF
             # join never multiplies candidates.
             keys = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_fk{i}"))
             keys = keys.withColumn(f"_fk_hit{i}", F.lit(True))
-            value = F.col("_by") if by and fk.column == contract.key[0] else converted[fk.column]
+            value = F.col("_by") if by and fk.column == contract.key[0] else values[fk.column]
             out = out.join(keys, value == F.col(f"_fk{i}"), "left").drop(f"_fk{i}")
             flags["foreign_key"].append(raw[fk.column].isNotNull() & F.col(f"_fk_hit{i}").isNull())
+    # Values are converted once, for the table and for all of the rules.
+    out = out.withColumns({f"_as_{name}": value for name, value in values.items()})
+    converted = {name: F.col(f"_as_{name}") for name in values}
+    for c in contract.columns:
+        if c.max_length is not None:
+            flags["max_length"].append(C.varchar_too_long(raw[c.name], c.max_length))
+        flags["type"].append(C.type_violation(raw[c.name], c.kind, schema[c.name].dataType, converted[c.name]))
+        if c.required:
+            flags["not_null"].append(raw[c.name].isNull())
+        if c.lowercase:
+            flags["lowercase"].append(F.coalesce(raw[c.name] != F.lower(raw[c.name]), F.lit(False)))
+        if c.non_negative:
+            flags["non_negative"].append(F.coalesce(converted[c.name] < 0, F.lit(False)))
+        if c.range is not None:
+            lo, hi = c.range
+            flags["range"].append(F.coalesce(~converted[c.name].between(lo, hi), F.lit(False)))
     failed = F.array_compact(F.array(*[F.when(_any(flags[r]), F.lit(r)) for r in RULES if flags[r]]))
     return out.select(
         *[converted[c.name].alias(c.name) for c in contract.columns],

@@ -67,3 +67,12 @@ def test_tables_are_stored_with_strong_compression(spark, tmp_path):
     REL.run_validation(spark, {"geo_points": points}, str(tmp_path), ["location"])
     files = list(tmp_path.rglob("*.parquet"))
     assert files and all(".zstd." in f.name for f in files)
+
+
+def test_values_are_converted_once(spark):
+    rows = spark.createDataFrame([("r1", "o1", 5, "2022-01-01 1:02:03"), ("r2", "o1", 6, "2022-02-30 00:00:00"), ("r3", None, None, None)],
+                                 "review_id string, order_id string, score int, creation_date string")
+    checked = REL.check(REL.CONTRACTS["order_review"], rows, None)
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("try_cast(creation_date") == 1
+    assert {r.review_id: (str(r.creation_date), r.failed_rules) for r in checked.collect()} == {
+        "r1": ("2022-01-01 01:02:03", []), "r2": ("None", ["type", "range"]), "r3": ("None", ["not_null"])}
