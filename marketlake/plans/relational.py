reload_relational_model: look up code texts and stored codes once

Symptom: A reload read the exports twice for the texts of its five code tables, and read the stored codes twice.
Evidence: The texts were looked up to see whether a known code had vanished and again to number new codes: ten passes over the exports instead of five.
Fix: The different texts are kept from the first look, and the load is given the stored codes that were read for the report.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3832 -> 2822 s, shuffle 7.80 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.31 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 16400 -> 10423 s, shuffle 48.25 -> 48.25 GB, spill 0.00 -> 0.00 GB, read 19.84 -> 19.74 GB, longest task 51 -> 22 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 3891 -> 2740 s, shuffle 7.80 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.32 GB, longest task 56 -> 24 s, peak JVM execution memory of a task 875 -> 875 MB.

@@ -254,20 +254,23 @@ class Candidates:
     """Builds every table's candidate rows from the raw exports, with generated ids.
 
     ``known`` holds codes of earlier loads whose ids stay as they are, ``ready``
-    candidates that were built before.
+    candidates that were built before, ``texts`` the texts of code tables that were.
     """
 
     def __init__(
-        self, sources: Mapping[str, DataFrame], known: Mapping[str, DataFrame] | None = None, ready: Mapping[str, DataFrame] | None = None
+        self, sources: Mapping[str, DataFrame], known: Mapping[str, DataFrame] | None = None, ready: Mapping[str, DataFrame] | None = None,
+        texts: Mapping[str, DataFrame] | None = None,
     ):
         self.s = sources
         self._known = known or {}
+        self._texts = texts or {}
         self._cache: dict[str, DataFrame] = dict(ready or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             if name in CODE_TEXTS:
-                self._cache[name] = _codes(_code_texts(self.s, name), CONTRACTS[name], self._known.get(name))
+                texts = self._texts[name] if name in self._texts else _code_texts(self.s, name)
+                self._cache[name] = _codes(texts, CONTRACTS[name], self._known.get(name))
             else:
                 self._cache[name] = getattr(self, f"_{name}")()
         return self._cache[name]
@@ -506,11 +509,16 @@ def _stored_codes(spark: SparkSession, root: str, table: str) -> DataFrame | Non
     return rows.select(f"source.{ident}", f"source.{code}").checkpoint()
 
 
-def _plan_reload(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, tables) -> tuple[set[str], dict[str, DataFrame], set[str]]:
+def _plan_reload(
+    spark: SparkSession, sources: Mapping[str, DataFrame], root: str, tables, texts: dict[str, DataFrame],
+    stored: Mapping[str, DataFrame | None],
+) -> tuple[set[str], dict[str, DataFrame], set[str]]:
     """The tables to load for ``tables``, the codes that keep their ids, and the tables that must follow new ids.
 
     A code that vanished leaves a gap, so its table is numbered anew; then every
-    stored table that refers to it has to be loaded again as well.
+    stored table that refers to it has to be loaded again as well.  ``texts``
+    receives the code texts that were looked up, which the load needs again;
+    ``stored`` are the stored codes that were read before.
     """
     wanted: set[str] = set()
     known: dict[str, DataFrame] = {}
@@ -523,8 +531,10 @@ def _plan_reload(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
         new = {n for t in more for n in needed_tables(t)} - wanted
         wanted |= new
         for name in new & CODE_TEXTS.keys():
-            codes = _stored_codes(spark, root, name)
-            if codes is not None and codes.join(_code_texts(sources, name), CONTRACTS[name].columns[1].name, "left_anti").isEmpty():
+            codes = stored[name] if name in stored else _stored_codes(spark, root, name)
+            if codes is not None and name not in texts:
+                texts[name] = _code_texts(sources, name).checkpoint()
+            if codes is not None and codes.join(texts[name], CONTRACTS[name].columns[1].name, "left_anti").isEmpty():
                 known[name] = codes
             else:
                 renumbered.add(name)
@@ -544,7 +554,8 @@ def _note_outdated(spark: SparkSession, root: str, tables) -> None:
 
 def run_validation(
     spark: SparkSession, sources: Mapping[str, DataFrame], root: str, tables=None, counts: dict[str, dict[str, int]] | None = None,
-    ready: Mapping[str, DataFrame] | None = None,
+    ready: Mapping[str, DataFrame] | None = None, texts: Mapping[str, DataFrame] | None = None,
+    stored_codes: Mapping[str, DataFrame | None] | None = None,
 ) -> dict[str, DataFrame]:
     """Check and write ``tables`` (default: all) and their parents, parents first.
 
@@ -556,12 +567,14 @@ def run_validation(
     where they cannot, the stored tables that use them are loaded again too.
     Returns the stored rows per table, valid and rejected.  ``counts`` receives each
     table's ``input_rows`` and ``valid_rows``, counted while they are written.
-    ``ready`` holds candidates that were built before.
+    ``ready`` holds candidates that were built before, ``texts`` the different
+    texts of code tables that were, ``stored_codes`` what ``_stored_codes`` gave for them.
     """
-    wanted, known, outdated = _plan_reload(spark, sources, root, tables or TABLE_ORDER)
+    texts = dict(texts or {})
+    wanted, known, outdated = _plan_reload(spark, sources, root, tables or TABLE_ORDER, texts, stored_codes or {})
     if outdated:
         _note_outdated(spark, root, outdated)
-    cands = Candidates(sources, known, ready)
+    cands = Candidates(sources, known, ready, texts)
     valid: dict[str, DataFrame] = {}
     stored: dict[str, DataFrame] = {}
 
@@ -652,7 +665,7 @@ def reload_relational_model(spark: SparkSession, sources: Mapping[str, DataFrame
     from the tables before this load (``is_new``).
     """
     before = {n: _stored_codes(spark, root, n) for n in CODE_TEXTS}
-    run_validation(spark, sources, root)
+    run_validation(spark, sources, root, stored_codes=before)
     parts = []
     for name in TABLE_ORDER:
         for fk in CONTRACTS[name].foreign_keys:

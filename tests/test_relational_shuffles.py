@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.plans import relational as REL
+from marketlake.sources import exports as X
 
 from .compare import shuffled_bytes
 
@@ -76,3 +77,26 @@ def test_values_are_converted_once(spark):
     assert checked._jdf.queryExecution().optimizedPlan().toString().count("try_cast(creation_date") == 1
     assert {r.review_id: (str(r.creation_date), r.failed_rules) for r in checked.collect()} == {
         "r1": ("2022-01-01 01:02:03", []), "r2": ("None", ["type", "range"]), "r3": ("None", ["not_null"])}
+
+
+@pytest.fixture
+def looked_up(monkeypatch):
+    """The code tables whose texts were looked up in the exports."""
+    tables, texts = [], REL._code_texts
+    monkeypatch.setattr(REL, "_code_texts", lambda sources, table: tables.append(table) or texts(sources, table))
+    return tables
+
+
+def exports_with_statuses(spark, statuses):
+    empty = {t: spark.createDataFrame([], schema) for t, schema in X.EXPORT_SCHEMAS.items()}
+    orders = spark.createDataFrame([(f"o{k}", s) for k, s in enumerate(statuses)], "order_id string, order_status string")
+    return empty | {"shop_orders": X.conform_export(orders.withColumns({c: F.lit(None) for c in ("customer_id", "order_purchase_timestamp")}), "shop_orders")}
+
+
+def test_reload_looks_up_code_texts_and_stored_codes_once(spark, tmp_path, looked_up, monkeypatch):
+    REL.run_validation(spark, exports_with_statuses(spark, ["shipped", None]), str(tmp_path))
+    looked_up.clear()
+    read, stored = [], REL._stored_codes
+    monkeypatch.setattr(REL, "_stored_codes", lambda spark, root, table: read.append(table) or stored(spark, root, table))
+    REL.reload_relational_model(spark, exports_with_statuses(spark, ["shipped", "approved", None]), str(tmp_path))
+    assert sorted(looked_up) == sorted(read) == sorted(REL.CODE_TEXTS)
