@@ -617,11 +617,12 @@ def _union(parts):
 
 
 def validate_relational_model(
-    spark: SparkSession, sources: Mapping[str, DataFrame], root: str, ready: Mapping[str, DataFrame] | None = None
+    spark: SparkSession, sources: Mapping[str, DataFrame], root: str, ready: Mapping[str, DataFrame] | None = None,
+    texts: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Load all 17 tables; returns ``input_rows``, ``valid_rows`` and ``rejected_rows`` per table."""
     counts: dict[str, dict[str, int]] = {}
-    stored = run_validation(spark, sources, root, counts=counts, ready=ready)
+    stored = run_validation(spark, sources, root, counts=counts, ready=ready, texts=texts)
     rows = [(n, counts[n]["input_rows"], counts[n]["valid_rows"], counts[n]["input_rows"] - counts[n]["valid_rows"]) for n in stored]
     return spark.createDataFrame(rows, "table_name string, input_rows bigint, valid_rows bigint, rejected_rows bigint")
 
@@ -693,6 +694,12 @@ def repair_texts(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.trim(F.lower(c)) for c in REPAIRED_COLUMNS if c in df.columns})
 
 
+def _repaired_code_texts(texts: DataFrame, table: str) -> DataFrame:
+    """The different texts of a code table as they are in the repaired exports."""
+    code, text = CONTRACTS[table].columns[1].name, CODE_TEXTS[table][1]
+    return repair_texts(texts.withColumnRenamed(code, text)).distinct().withColumnRenamed(text, code)
+
+
 def repair_exports(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Write repaired copies of the exports and load the model from both.
 
@@ -708,8 +715,11 @@ def repair_exports(spark: SparkSession, sources: Mapping[str, DataFrame], root:
     clean = dict(zip(sources, run_together(spark, repaired, list(sources)), strict=True))
     # Messages hold no repaired text, so they are numbered once for both loads.
     ready = {"review_message": Candidates(sources)["review_message"]}
-    before = validate_relational_model(spark, sources, f"{root.rstrip('/')}/from-raw", ready)
-    after = validate_relational_model(spark, clean, f"{root.rstrip('/')}/from-repaired", ready)
+    # Codes are few: those of the repaired exports are told from the raw ones without another look at the rows.
+    texts = dict(zip(CODE_TEXTS, run_together(spark, lambda name: _code_texts(sources, name).checkpoint(), CODE_TEXTS), strict=True))
+    clean_texts = {name: _repaired_code_texts(raw, name) for name, raw in texts.items()}
+    before = validate_relational_model(spark, sources, f"{root.rstrip('/')}/from-raw", ready, texts)
+    after = validate_relational_model(spark, clean, f"{root.rstrip('/')}/from-repaired", ready, clean_texts)
     counts = _union([
         before.select("table_name", F.col("valid_rows").alias("valid_before"), F.lit(0).alias("valid_after")),
         after.select("table_name", F.lit(0).alias("valid_before"), F.col("valid_rows").alias("valid_after")),

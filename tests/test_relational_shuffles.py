@@ -93,6 +93,15 @@ def exports_with_statuses(spark, statuses):
     return empty | {"shop_orders": X.conform_export(orders.withColumns({c: F.lit(None) for c in ("customer_id", "order_purchase_timestamp")}), "shop_orders")}
 
 
+def test_repair_looks_up_code_texts_once_for_both_loads(spark, tmp_path, looked_up):
+    raw = exports_with_statuses(spark, ["shipped", "Shipped ", None, "", "  ", "shipped"])
+    REL.repair_exports(spark, raw, str(tmp_path))
+    assert sorted(looked_up) == sorted(REL.CODE_TEXTS)
+    codes = {folder: sorted(r.order_status_type_code for r in REL._stored_codes(spark, str(tmp_path / folder), "order_status_type").collect())
+             for folder in ("from-raw", "from-repaired")}
+    assert codes == {"from-raw": ["", "  ", "Shipped ", "shipped"], "from-repaired": ["", "shipped"]}
+
+
 def test_reload_looks_up_code_texts_and_stored_codes_once(spark, tmp_path, looked_up, monkeypatch):
     REL.run_validation(spark, exports_with_statuses(spark, ["shipped", None]), str(tmp_path))
     looked_up.clear()
